@@ -7,6 +7,7 @@ fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    On a cluster the setting is required. A local-mode session without it (a developer
+    machine, a test) gets a fresh folder of its own, recorded in the session.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or checkpoints need a "
-            "shared folder named there")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables or checkpoints need a "
+                "shared folder named there")
+        root = tempfile.mkdtemp(prefix="eventide-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
