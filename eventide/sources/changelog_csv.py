@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.changelog import kind_to_op
 from eventide.functions.times import local_text_to_instant
-from eventide.sources.tables import Parsed
+from eventide.sources.tables import Parsed, split_on_reason
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
 
@@ -49,11 +49,8 @@ def parse_changelog_lines(raw: DataFrame, fields: list[tuple[str, str]], keep: l
     reason = F.lit(None).cast("string")
     for cond, why in reversed(checks):
         reason = F.when(cond, why).otherwise(reason)
-    typed = typed.withColumn("_reason", reason)
-    rows = typed.where(F.col("_reason").isNull()).select(*keep, "op", *[name for name, _ in fields])
-    quarantine = typed.where(F.col("_reason").isNotNull()).select(
-        *keep, F.col("_reason").alias("reason"), F.col("_line").alias("line"))
-    return Parsed(rows, quarantine)
+    return split_on_reason(typed, reason, [*keep, "op", *[name for name, _ in fields]],
+                           [*keep, F.col("_line").alias("line")])
 
 
 def parse_seat_price_log(raw: DataFrame, offset: str = "+08:00") -> Parsed:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.times import LOCAL_FRACTION_RE, local_text_to_instant
-from eventide.sources.tables import Parsed
+from eventide.sources.tables import Parsed, split_on_reason
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
 
@@ -30,9 +30,6 @@ def parse_search_log(raw: DataFrame, offset: str = "+08:00") -> Parsed:
               .when(~F.col("_t").rlike(LOCAL_FRACTION_RE), F.lit("bad time text"))
               .when(F.col("search_time").isNull(), F.lit("impossible time"))
               .when(F.col("user_id").isNull(), F.lit("bad user id")))
-    typed = typed.withColumn("_reason", reason)
-    rows = typed.where(F.col("_reason").isNull()).select(
-        "kafka_partition", "kafka_offset", "received_at", "search_time", "user_id", "word")
-    quarantine = typed.where(F.col("_reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", F.col("_reason").alias("reason"), "line")
-    return Parsed(rows, quarantine)
+    return split_on_reason(typed, reason,
+                           ["kafka_partition", "kafka_offset", "received_at", "search_time", "user_id", "word"],
+                           ["kafka_partition", "kafka_offset"] + [F.col("line")])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -18,3 +19,28 @@ class Parsed:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as parquet under ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def pick_rows(df: DataFrame, cond: Column, packed: Column) -> DataFrame:
+    """The fields of struct ``packed`` for the rows of ``df`` where ``cond`` holds.
+
+    A plain filter on a derived column is pushed below the projection that derives it, and
+    the parsing expressions (JSON decoding, splitting, regex checks) are then inlined into
+    the condition once per reference. Selecting with ``inline_outer`` and filtering on a
+    generated marker keeps the filter above the projection, so each row is parsed once.
+    """
+    marked = F.struct(F.lit(True).alias("_picked"), packed.alias("_row"))
+    return (df.select(F.inline_outer(F.when(cond, F.array(marked))))
+            .where(F.col("_picked").isNotNull()).select("_row.*"))
+
+
+def split_on_reason(typed: DataFrame, reason: Column, row_cols: list[Column | str],
+                    bad_cols: list[Column | str]) -> Parsed:
+    """Rows whose ``reason`` is null go to ``rows``; the others, with ``reason``, to quarantine."""
+    def pack(cols: list[Column | str]) -> Column:
+        return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+
+    staged = typed.withColumn("_reason", reason)
+    rows = pick_rows(staged, F.col("_reason").isNull(), pack(row_cols))
+    quarantine = pick_rows(staged, F.col("_reason").isNotNull(), pack([*bad_cols, F.col("_reason").alias("reason")]))
+    return Parsed(rows, quarantine)
