@@ -262,6 +262,10 @@ SCORE_CHANGELOG_PARSE_SQL = PARSED_SCORES
 SCORE_CHANGELOG_TOTALS_SQL = f"""SELECT name, sum(CASE WHEN op IN ('+I', '+U') THEN 1 ELSE -1 END * score)::BIGINT AS total,
     sum(CASE WHEN op IN ('+I', '+U') THEN 1 ELSE -1 END)::BIGINT AS live FROM ({PARSED_SCORES}) GROUP BY name HAVING live > 0"""
 
+SCORE_CHANGELOG_SNAPSHOT_SQL = f"""SELECT name, score FROM (
+    SELECT name, score, sum(CASE WHEN op IN ('+I', '+U') THEN 1 ELSE -1 END) AS n FROM ({PARSED_SCORES}) GROUP BY ALL)
+    CROSS JOIN LATERAL generate_series(1, n::BIGINT) WHERE n > 0"""
+
 USER_ACTIONS_CLEAN_SQL = CLEAN_ACTIONS
 
 USER_RUNNING_VALUE_SUM_SQL = f"""SELECT action_id, user_id, value,

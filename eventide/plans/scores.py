@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.aggregates import changelog_totals, totals_changelog
+from eventide.operators.changelog import snapshot
 from eventide.operators.scan import seq_bucket
 from eventide.sources.changelog_csv import parse_score_changes
 from eventide.sources.tables import Parsed, read_table
@@ -31,3 +32,13 @@ def score_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = parsed_scores(spark, data_dir).rows
     out = totals_changelog(rows, ["name"], "score", ["line_no"], seq_bucket("line_no", LINE_NO_BUCKET), "line_no")
     return out.select("line_no", F.col("sub").cast("int").alias("sub"), "op", "name", "total")
+
+
+def score_changelog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (name, score) rows the changelog leaves live, as a keyless table.
+
+    Each distinct row counts +1 per insert or update-after and -1 per delete or
+    update-before; it appears as many times as its count is positive.
+    """
+    rows = parsed_scores(spark, data_dir).rows.select("line_no", "op", "name", "score")
+    return snapshot(rows, None, ["line_no"])
