@@ -102,22 +102,31 @@ UNION ALL
 SELECT kafka_partition, kafka_offset, received_at, 0, '-D', b_cur, b_rate, b_time, version_time FROM ok WHERE op = 'd' AND b_ok
 """
 
-RATE_INTERVALS = f"""
-WITH d AS ({DECODED_RATES}),
+def rate_intervals(decoded: str) -> str:
+    """Currency versions with their validity intervals, from decoded change rows."""
+    return f"""
+WITH d AS ({decoded}),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY currency, version_time
                 ORDER BY received_at DESC, kafka_partition DESC, kafka_offset DESC, sub DESC) AS rn FROM d) WHERE rn = 1),
 n AS (SELECT *, lead(version_time) OVER (PARTITION BY currency ORDER BY version_time) AS valid_to FROM last)
 SELECT currency, conversion_rate, update_time, version_time AS valid_from, valid_to FROM n WHERE op IN ('+I', '+U')
 """
 
-VALUED_ORDERS_LEFT = f"""
-WITH o AS ({FIRST_ORDERS}), v AS ({RATE_INTERVALS})
+
+def valued_orders_left(decoded: str) -> str:
+    """First arrivals of the shop orders valued at the version valid at their order time."""
+    return f"""
+WITH o AS ({FIRST_ORDERS}), v AS ({rate_intervals(decoded)})
 SELECT o.order_id, o.user_id, o.currency, o.amount, o.order_time, v.conversion_rate, v.valid_from AS version_time,
        CAST(o.amount * v.conversion_rate AS DECIMAL(38,2)) AS value
 FROM o LEFT JOIN v ON o.currency = v.currency AND v.valid_from <= o.order_time
                   AND (v.valid_to IS NULL OR o.order_time < v.valid_to)
 """
 
+
+RATE_INTERVALS = rate_intervals(DECODED_RATES)
+VALUED_ORDERS_LEFT = valued_orders_left(DECODED_RATES)
+
 ORDER_VALUE_ASOF_CDC = f"SELECT * FROM ({VALUED_ORDERS_LEFT}) WHERE version_time IS NOT NULL"
 
 WATERMARKED_ACTIONS = f"""
@@ -129,8 +138,10 @@ FROM (SELECT *, max(event_time) OVER (ORDER BY action_id ROWS BETWEEN UNBOUNDED
       FROM ({CLEAN_ACTIONS}))
 """
 
-PRICED_TICKETS = f"""
-WITH p AS ({PARSED_PRICES}),
+def priced_tickets(prices: str) -> str:
+    """Ticket orders with the last price change of their order id at or before the order time."""
+    return f"""
+WITH p AS ({prices}),
 m AS (SELECT t.order_id, t.movie_id, t.user_id, t.order_time, p.op, p.seat_price, p.price_time,
              row_number() OVER (PARTITION BY t.order_id ORDER BY p.price_time DESC, p.line_no DESC) AS rn
       FROM ticket_orders t LEFT JOIN p ON p.order_id = t.order_id AND p.price_time <= t.order_time)
@@ -140,6 +151,9 @@ SELECT order_id, movie_id, user_id, order_time,
 FROM m WHERE rn = 1
 """
 
+
+PRICED_TICKETS = priced_tickets(PARSED_PRICES)
+
 PRICE_RECORDS = f"SELECT order_id AS price_order_id, line_no, seat_price, price_time FROM ({PARSED_PRICES}) WHERE op IN ('+I', '+U')"
 
 RATE_CDC_DECODE_SQL = f"""SELECT kafka_partition, kafka_offset, sub, op, currency, conversion_rate, update_time, version_time
@@ -348,3 +362,30 @@ BLOCKED_USER_PURCHASE_IMPACT_SQL = f"""WITH r AS (SELECT user_id, min(rule_seq)
            count(p.action_id) FILTER (WHERE p.action_id > r.since) AS blocked_purchases,
            coalesce(sum(p.value) FILTER (WHERE p.action_id > r.since), 0)::BIGINT AS blocked_value
     FROM r LEFT JOIN p ON p.user_id = r.user_id GROUP BY r.user_id, r.since"""
+
+# Streaming jobs that judge each record against the watermark before it: W is the greatest
+# event time of all earlier valid records (in arrival order) minus the delay.
+
+STREAM_SEARCH_WINDOW_COUNTS_SQL = f"""SELECT user_id, window_end, count(*) AS cnt FROM (
+    SELECT user_id, {epoch_floor('search_time', 10)} + INTERVAL 10 SECOND AS window_end,
+           max(search_time) OVER (ORDER BY received_at, kafka_partition, kafka_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+    FROM ({PARSED_SEARCHES})) WHERE w IS NULL OR window_end > w GROUP BY ALL"""
+
+ON_TIME_PRICES = f"""SELECT * EXCLUDE (w) FROM (
+    SELECT *, max(price_time) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 3 SECOND AS w FROM ({PARSED_PRICES})) WHERE w IS NULL OR price_time > w"""
+
+STREAM_TICKET_PRICE_ASOF_SQL = priced_tickets(ON_TIME_PRICES)
+
+ON_TIME_RATES = f"""WITH d AS ({DECODED_RATES}),
+    k AS (SELECT kafka_partition, kafka_offset FROM (
+        SELECT kafka_partition, kafka_offset, version_time,
+               max(version_time) OVER (ORDER BY received_at, kafka_partition, kafka_offset
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 SECOND AS w
+        FROM d WHERE sub = 0) WHERE w IS NULL OR version_time > w)
+    SELECT d.* FROM d JOIN k USING (kafka_partition, kafka_offset)"""
+
+STREAM_ORDER_VALUE_ASOF_SQL = valued_orders_left(ON_TIME_RATES)
+
+STREAM_ORDERS_DEDUPE_SQL = FIRST_ORDERS
