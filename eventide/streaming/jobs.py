@@ -46,6 +46,9 @@ from eventide.streaming.runtime import (
 cloudpickle.register_pickle_by_value(processors)
 
 ARRIVAL_BUCKET_SECONDS = 6 * 3600.0
+# Redelivered activity records arrive shortly after the original; their dedupe state is
+# kept for this long in arrival time.
+REDELIVERY_WINDOW = "1 hour"
 SEQ_BUCKET = 1 << 20
 
 
@@ -152,12 +155,14 @@ def inactivity_stream(spark: SparkSession, source: str, schema: T.StructType, ou
     Rows behind the watermark are dropped by Spark before they reach the timers.
     """
     rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).select(
-        "user_id", "action_id", "event_time", F.unix_millis("event_time").alias("event_ms"))
-    alerts = rows.withWatermark("event_time", f"{int(delay_seconds)} seconds").groupBy("user_id") \
+        "user_id", "action_id", "event_time", F.unix_micros("event_time").alias("event_us"))
+    # copies of a record share its event time, so the watermark also bounds their dedupe state
+    alerts = rows.withWatermark("event_time", f"{int(delay_seconds)} seconds") \
+        .dropDuplicatesWithinWatermark(["action_id"]).groupBy("user_id") \
         .transformWithStateInPandas(
-            statefulProcessor=InactivityTimer("user_id", "event_ms", "action_id", int(timeout_seconds * 1000)),
-            outputStructType="user_id long, alert_ms long, count long", outputMode="Append", timeMode="EventTime")
-    typed = alerts.select("user_id", F.timestamp_millis("alert_ms").alias("alert_time"), "count")
+            statefulProcessor=InactivityTimer("user_id", "event_us", "action_id", int(timeout_seconds * 1_000_000)),
+            outputStructType="user_id long, alert_us long, count long", outputMode="Append", timeMode="EventTime")
+    typed = alerts.select("user_id", F.timestamp_micros("alert_us").alias("alert_time"), "count")
     return append_to_parquet(typed, out, checkpoint)
 
 
@@ -461,10 +466,10 @@ def late_split_stream(spark: SparkSession, source: str, schema: T.StructType, ro
     On-time and late rows go to separate targets.
     """
     ledger = BatchLedger(spark, root)
-    raw = read_stream(spark, source, schema, max_files_per_trigger)
+    raw = once_per_action(read_stream(spark, source, schema, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _usable_actions(batch).dropDuplicates(["action_id"]).select(
+        rows = _usable_actions(batch).select(
             "action_id", "user_id", "event_time", *window_bounds(F.col("event_time"), window_seconds)).persist()
         prev = _carried_max(ledger, batch_id)
         wm = plus_seconds(F.lit(prev).cast("timestamp"), -delay_seconds)
@@ -508,7 +513,7 @@ def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructTyp
     the input has ended. Without ``send``, chunks are written under ``<root>/chunks``.
     """
     ledger = BatchLedger(spark, root)
-    raw = read_stream(spark, source, schema, max_files_per_trigger)
+    raw = once_per_action(read_stream(spark, source, schema, max_files_per_trigger))
     count_schema = T.StructType([T.StructField("sent", T.LongType())])
 
     def deliver(df: DataFrame, chunk_id: str) -> None:
@@ -518,7 +523,7 @@ def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructTyp
             df.write.mode("overwrite").parquet(f"{root}/chunks/chunk={chunk_id}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _usable_actions(batch).dropDuplicates(["action_id"]).select(*EXPORT_SCHEMA.fieldNames())
+        rows = _usable_actions(batch).select(*EXPORT_SCHEMA.fieldNames())
         waiting = ledger.read_batch("remainder", batch_id - 1, EXPORT_SCHEMA)
         sent_rows = ledger.read_batch("sent", batch_id - 1, count_schema).collect()
         sent = sent_rows[0]["sent"] if sent_rows else 0
@@ -561,3 +566,8 @@ def buffered_action_export(spark: SparkSession, data_dir: str) -> DataFrame:
                                       table_schema(spark, data_dir, "user_actions"), root, 1000))
     flush_export(spark, root)
     return spark.read.parquet(f"{root}/chunks")
+
+
+def once_per_action(raw: DataFrame) -> DataFrame:
+    """Drop redelivered copies of activity records across micro-batches, with bounded state."""
+    return raw.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["action_id"])

@@ -156,36 +156,39 @@ class TopN(StatefulProcessor):
 
 class InactivityTimer(StatefulProcessor):
     """Event-time inactivity alerts: a timer ``timeout`` after a key's latest row fires an
-    alert with the key's running count, unless a newer row moved the timer first."""
+    alert with the key's running count, unless a newer row moved the timer first.
 
-    def __init__(self, key: str, time_ms: str, seq: str, timeout_ms: int):
-        self.key, self.time_ms, self.seq, self.timeout_ms = key, time_ms, seq, timeout_ms
+    Times are microseconds; alerts carry the exact time, timers the next whole millisecond.
+    """
+
+    def __init__(self, key: str, time_us: str, seq: str, timeout_us: int):
+        self.key, self.time_us, self.seq, self.timeout_us = key, time_us, seq, timeout_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("activity", "count long, last_ms long, timer_ms long")
+        self.state = handle.getValueState("activity", "count long, last_us long, timer_ms long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values([self.time_ms, self.seq], kind="stable")
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values([self.time_us, self.seq], kind="stable")
         count, last, timer = self.state.get() if self.state.exists() else (0, None, None)
         out = []
-        for t in pdf[self.time_ms].tolist():
-            if last is not None and t > last + self.timeout_ms:
-                out.append((key[0], last + self.timeout_ms, count))
+        for t in pdf[self.time_us].tolist():
+            if last is not None and t > last + self.timeout_us:
+                out.append((key[0], last + self.timeout_us, count))
             count += 1
             last = t if last is None else max(last, t)
         if timer is not None:
             self.handle.deleteTimer(timer)
-        timer = last + self.timeout_ms
+        timer = -(-(last + self.timeout_us) // 1000)
         self.handle.registerTimer(timer)
         self.state.update((count, last, timer))
-        yield pd.DataFrame(out, columns=[self.key, "alert_ms", "count"], dtype="int64")
+        yield pd.DataFrame(out, columns=[self.key, "alert_us", "count"], dtype="int64")
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         count, last, timer = self.state.get()
         self.state.update((count, last, None))
-        yield pd.DataFrame([(key[0], expiredTimerInfo.getExpiryTimeInMs(), count)],
-                           columns=[self.key, "alert_ms", "count"], dtype="int64")
+        yield pd.DataFrame([(key[0], last + self.timeout_us, count)],
+                           columns=[self.key, "alert_us", "count"], dtype="int64")
 
     def close(self) -> None:
         pass
