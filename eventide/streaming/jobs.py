@@ -189,19 +189,30 @@ def stream_orders_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_tick_interval_stream(spark: SparkSession, orders_source: str, orders_schema: T.StructType,
                                ticks_source: str, ticks_schema: T.StructType, out: str, checkpoint: str,
-                               minutes: float = 45.0, delay: str = "2 hours") -> StreamingQuery:
+                               minutes: float = 45.0, delay: str = "2 hours",
+                               bucket_seconds: float = 3600.0) -> StreamingQuery:
     """Stream-stream interval join of orders with ticks in [order_time, order_time + minutes].
 
     Watermarks on both sides bound the join state: an order waits at most ``minutes`` plus
     the delay for its ticks, and ticks are kept only while an order could still match.
+
+    A handful of currencies would make the join state a few huge keys, each scanned for
+    every arriving row. The join key is therefore (currency, hour bucket): a tick belongs to
+    the bucket of its update time, and an order is copied into each bucket its range
+    reaches (one or two), so every pair is found once, in the tick's bucket.
     """
+    width = int(bucket_seconds * 1_000_000)
     orders = read_stream(spark, orders_source, orders_schema).withWatermark("order_time", delay) \
         .dropDuplicatesWithinWatermark(["order_id"]).select("order_id", "currency", "amount", "order_time")
+    first = F.floor(F.unix_micros("order_time") / width)
+    last = F.floor(F.unix_micros(plus_seconds(F.col("order_time"), minutes * 60)) / width)
+    orders = orders.withColumn("_bucket", F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"))))
     ticks = read_stream(spark, ticks_source, ticks_schema).withWatermark("update_time", delay).select(
-        F.col("currency").alias("_tick_currency"), "tick_id", "conversion_rate", "update_time")
-    cond = (F.col("currency") == F.col("_tick_currency")) & F.col("update_time").between(
-        F.col("order_time"), plus_seconds(F.col("order_time"), minutes * 60))
-    joined = orders.join(ticks, cond, "inner").drop("_tick_currency")
+        F.col("currency").alias("_tick_currency"), "tick_id", "conversion_rate", "update_time",
+        F.floor(F.unix_micros("update_time") / width).cast("bigint").alias("_tick_bucket"))
+    cond = ((F.col("currency") == F.col("_tick_currency")) & (F.col("_bucket") == F.col("_tick_bucket"))
+            & F.col("update_time").between(F.col("order_time"), plus_seconds(F.col("order_time"), minutes * 60)))
+    joined = orders.join(ticks, cond, "inner").drop("_tick_currency", "_bucket", "_tick_bucket")
     return append_to_parquet(joined, out, checkpoint)
 
 
@@ -502,40 +513,34 @@ EXPORT_SCHEMA = T.StructType([T.StructField("action_id", T.LongType()), T.Struct
 
 
 def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, chunk_rows: int,
-                           send: Callable[[DataFrame, str], None] | None = None,
+                           send: Callable[[str, list], None] | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Export cleaned actions to a receiver in chunks of exactly ``chunk_rows`` rows.
 
     Rows are numbered in action_id order across batches (the count sent so far is carried in
-    the ledger); every complete chunk is handed to ``send`` under a stable chunk id, so a
-    retried batch re-sends the same chunks and an idempotent receiver keeps one copy. The
-    incomplete tail waits in the ledger for the next batch; ``flush_export`` sends it when
-    the input has ended. Without ``send``, chunks are written under ``<root>/chunks``.
+    the ledger). All complete chunks of a batch go out in one distributed step: without
+    ``send`` they are written as partitions ``chunk=<id>`` of ``<root>/chunks``, replacing
+    only their own partitions; with ``send``, each executor calls ``send(chunk_id, rows)``
+    for the chunks it holds. Chunk ids are stable, so a retried batch re-sends the same
+    chunks and an idempotent receiver keeps one copy. The incomplete tail waits in the
+    ledger for the next batch; ``flush_export`` sends it when the input has ended.
     """
     ledger = BatchLedger(spark, root)
     raw = once_per_action(read_stream(spark, source, schema, max_files_per_trigger))
     count_schema = T.StructType([T.StructField("sent", T.LongType())])
 
-    def deliver(df: DataFrame, chunk_id: str) -> None:
-        if send is not None:
-            send(df, chunk_id)
-        else:
-            df.write.mode("overwrite").parquet(f"{root}/chunks/chunk={chunk_id}")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _usable_actions(batch).select(*EXPORT_SCHEMA.fieldNames())
         waiting = ledger.read_batch("remainder", batch_id - 1, EXPORT_SCHEMA)
         sent_rows = ledger.read_batch("sent", batch_id - 1, count_schema).collect()
         sent = sent_rows[0]["sent"] if sent_rows else 0
         pool = rows.unionByName(waiting).dropDuplicates(["action_id"])
-        numbered = running_position(pool).withColumn("_chunk", F.floor((F.col("_pos") - 1 + sent) / chunk_rows))
-        numbered = numbered.persist()
+        numbered = running_position(pool).withColumn(
+            "chunk", F.floor((F.col("_pos") - 1 + sent) / chunk_rows).cast("bigint")).drop("_pos").persist()
         total = numbered.count()
         full = (sent + total) // chunk_rows
-        first = sent // chunk_rows
-        for chunk in range(first, full):
-            deliver(numbered.where(F.col("_chunk") == chunk).drop("_pos", "_chunk"), str(chunk))
-        ledger.write(numbered.where(F.col("_chunk") >= full).drop("_pos", "_chunk"), "remainder", batch_id)
+        deliver_chunks(spark, numbered.where(F.col("chunk") < full), root, send)
+        ledger.write(numbered.where(F.col("chunk") >= full).drop("chunk"), "remainder", batch_id)
         ledger.write(spark.createDataFrame([(full * chunk_rows,)], count_schema), "sent", batch_id)
         numbered.unpersist()
 
@@ -543,20 +548,39 @@ def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructTyp
             .trigger(availableNow=True).start())
 
 
+def deliver_chunks(spark: SparkSession, chunks: DataFrame, root: str,
+                   send: Callable[[str, list], None] | None) -> None:
+    """Hand every chunk (rows carrying a ``chunk`` id) to the receiver in one distributed step."""
+    if send is None:
+        (chunks.withColumn("chunk", F.col("chunk").cast("string")).repartition("chunk").write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk")
+         .parquet(f"{root}/chunks"))
+        return
+
+    def send_partition(rows) -> None:
+        current, buffer = None, []
+        for row in rows:
+            if row["chunk"] != current and buffer:
+                send(str(current), buffer)
+                buffer = []
+            current = row["chunk"]
+            buffer.append(row)
+        if buffer:
+            send(str(current), buffer)
+
+    chunks.repartition("chunk").sortWithinPartitions("chunk", "action_id").foreachPartition(send_partition)
+
+
 def running_position(df: DataFrame) -> DataFrame:
     """1-based position of each row in action_id order, computed per id range."""
     return keyed_scan(df, [], ["action_id"], seq_bucket("action_id", SEQ_BUCKET), [Scan("_pos", "count", F.lit(1))])
 
 
-def flush_export(spark: SparkSession, root: str, send: Callable[[DataFrame, str], None] | None = None) -> None:
-    """Send the incomplete last chunk once the input has ended."""
+def flush_export(spark: SparkSession, root: str, send: Callable[[str, list], None] | None = None) -> None:
+    """Send the incomplete last chunk, as chunk ``final``, once the input has ended."""
     ledger = BatchLedger(spark, root)
-    last = ledger.last_batch("remainder")
-    tail = ledger.read_batch("remainder", last, EXPORT_SCHEMA)
-    if send is not None:
-        send(tail, "final")
-    else:
-        tail.write.mode("overwrite").parquet(f"{root}/chunks/chunk=final")
+    tail = ledger.read_batch("remainder", ledger.last_batch("remainder"), EXPORT_SCHEMA)
+    deliver_chunks(spark, tail.withColumn("chunk", F.lit("final")), root, send)
 
 
 def buffered_action_export(spark: SparkSession, data_dir: str) -> DataFrame:
