@@ -389,3 +389,65 @@ ON_TIME_RATES = f"""WITH d AS ({DECODED_RATES}),
 STREAM_ORDER_VALUE_ASOF_SQL = valued_orders_left(ON_TIME_RATES)
 
 STREAM_ORDERS_DEDUPE_SQL = FIRST_ORDERS
+
+ACTION_VALUE_ARGMAX_WINDOW_SQL = f"""SELECT action, window_end, action_id, user_id, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY action, window_end ORDER BY value DESC, action_id DESC) AS rn FROM (
+      SELECT action, {epoch_floor('received_at', 15)} + INTERVAL 15 SECOND AS window_end, action_id, user_id, value
+      FROM ({CLEAN_ACTIONS}) WHERE value IS NOT NULL)) WHERE rn = 1"""
+
+USER_EXPIRING_VALUE_SUM_SQL = f"""WITH v AS (
+      SELECT action_id, user_id, value, received_at,
+             lag(received_at) OVER (PARTITION BY user_id ORDER BY action_id) AS prev
+      FROM ({CLEAN_ACTIONS}) WHERE value IS NOT NULL),
+    s AS (SELECT *, sum(CASE WHEN prev IS NULL OR received_at >= prev + INTERVAL 10 SECOND THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY user_id ORDER BY action_id ROWS UNBOUNDED PRECEDING) AS seg FROM v)
+    SELECT action_id, user_id, value,
+           sum(value) OVER (PARTITION BY user_id, seg ORDER BY action_id ROWS UNBOUNDED PRECEDING)::BIGINT AS expiring_sum
+    FROM s"""
+
+SEARCH_COUNT_CHANGELOG_IDLE_SQL = f"""WITH l AS (
+      SELECT *, lag(received_at) OVER (PARTITION BY user_id ORDER BY received_at, kafka_partition, kafka_offset) AS prev
+      FROM ({PARSED_SEARCHES})),
+    s AS (SELECT *, sum(CASE WHEN prev IS NULL OR received_at >= prev + INTERVAL 10 SECOND THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY user_id ORDER BY received_at, kafka_partition, kafka_offset
+                          ROWS UNBOUNDED PRECEDING) AS seg FROM l),
+    c AS (SELECT *, row_number() OVER (PARTITION BY user_id, seg
+                                       ORDER BY received_at, kafka_partition, kafka_offset) AS cnt FROM s)
+    SELECT kafka_partition AS trigger_partition, kafka_offset AS trigger_offset, 0 AS sub, user_id, '+I' AS op, cnt
+    FROM c WHERE cnt = 1
+    UNION ALL SELECT kafka_partition, kafka_offset, 0, user_id, '-U', cnt - 1 FROM c WHERE cnt > 1
+    UNION ALL SELECT kafka_partition, kafka_offset, 1, user_id, '+U', cnt FROM c WHERE cnt > 1"""
+
+SCORE_TOTALS_CHANGELOG_SQL = f"""WITH w AS (
+      SELECT *, CASE WHEN op IN ('+I', '+U') THEN 1 ELSE -1 END AS wt FROM ({PARSED_SCORES})),
+    r AS (SELECT *, sum(wt) OVER x AS live, sum(wt * score) OVER x AS total FROM w
+          WINDOW x AS (PARTITION BY name ORDER BY line_no ROWS UNBOUNDED PRECEDING)),
+    b AS (SELECT *, live - wt AS live0, total - wt * score AS total0 FROM r)
+    SELECT line_no, 0 AS sub, '+I' AS op, name, total::BIGINT AS total FROM b WHERE live0 <= 0 AND live > 0
+    UNION ALL SELECT line_no, 0, '-U', name, total0::BIGINT FROM b WHERE live0 > 0 AND live > 0
+    UNION ALL SELECT line_no, 1, '+U', name, total::BIGINT FROM b WHERE live0 > 0 AND live > 0
+    UNION ALL SELECT line_no, 0, '-D', name, total0::BIGINT FROM b WHERE live0 > 0 AND live <= 0"""
+
+RATE_TICKS_LATEST_CHANGELOG_SQL = """WITH a AS (
+      SELECT *, max(update_time) OVER (PARTITION BY currency ORDER BY tick_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM rate_ticks),
+    p AS (SELECT *, lag(tick_id) OVER w AS p_id, lag(conversion_rate) OVER w AS p_rate, lag(update_time) OVER w AS p_time
+          FROM a WHERE mb IS NULL OR update_time >= mb WINDOW w AS (PARTITION BY currency ORDER BY tick_id))
+    SELECT tick_id AS trigger_id, '+I' AS op, tick_id, currency, conversion_rate, update_time FROM p WHERE p_id IS NULL
+    UNION ALL SELECT tick_id, '-U', p_id, currency, p_rate, p_time FROM p WHERE p_id IS NOT NULL
+    UNION ALL SELECT tick_id, '+U', tick_id, currency, conversion_rate, update_time FROM p WHERE p_id IS NOT NULL"""
+
+WINDOW_REFIRINGS_WITH_LATENESS_SQL = f"""WITH c AS (
+      SELECT user_id, window_start, action_id,
+             CASE WHEN watermark_before IS NULL OR window_end > watermark_before THEN 'on'
+                  WHEN watermark_before < window_end + INTERVAL 3 SECOND THEN 're' END AS kind
+      FROM ({WATERMARKED_ACTIONS})),
+    k AS (SELECT user_id, window_start, max(CASE WHEN kind = 'on' THEN 1 ELSE 0 END) AS has_on FROM c GROUP BY ALL),
+    f AS (SELECT c.user_id, c.window_start, c.action_id AS f_id,
+                 k.has_on + row_number() OVER (PARTITION BY c.user_id, c.window_start ORDER BY c.action_id) AS firing
+          FROM c JOIN k USING (user_id, window_start) WHERE c.kind = 're')
+    SELECT user_id, window_start, 1 AS firing, action_id FROM c WHERE kind = 'on'
+    UNION ALL
+    SELECT f.user_id, f.window_start, f.firing, c.action_id FROM f JOIN c
+      ON c.user_id = f.user_id AND c.window_start = f.window_start
+     AND (c.kind = 'on' OR (c.kind = 're' AND c.action_id <= f.f_id))"""
