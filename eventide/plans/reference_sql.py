@@ -451,3 +451,15 @@ WINDOW_REFIRINGS_WITH_LATENESS_SQL = f"""WITH c AS (
     SELECT f.user_id, f.window_start, f.firing, c.action_id FROM f JOIN c
       ON c.user_id = f.user_id AND c.window_start = f.window_start
      AND (c.kind = 'on' OR (c.kind = 're' AND c.action_id <= f.f_id))"""
+
+VIEW_PURCHASE_SESSION_JOIN_SQL = f"""WITH r AS (
+      SELECT action_id, user_id, action, event_time, value FROM ({CLEAN_ACTIONS}) WHERE action IN ('view', 'purchase')),
+    l AS (SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, action_id) AS prev FROM r),
+    s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time > prev + INTERVAL 5 SECOND THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY user_id ORDER BY event_time, action_id ROWS UNBOUNDED PRECEDING) AS seg FROM l),
+    b AS (SELECT user_id, seg, min(event_time) AS session_start, max(event_time) + INTERVAL 5 SECOND AS session_end
+          FROM s GROUP BY ALL)
+    SELECT v.user_id, b.session_start, b.session_end, v.action_id AS view_id, v.event_time AS view_time,
+           p.action_id AS purchase_id, p.event_time AS purchase_time, p.value AS purchase_value
+    FROM s v JOIN s p ON v.user_id = p.user_id AND v.seg = p.seg AND v.action = 'view' AND p.action = 'purchase'
+    JOIN b ON b.user_id = v.user_id AND b.seg = v.seg"""
