@@ -13,8 +13,9 @@ keyless running value (such as a watermark over all rows) runs in one task outri
    it (or after it, for look-ahead values) - one row per bucket, so this stays small;
 4. a join on (key, bucket) adds the inherited part to each row.
 
-The big input is shuffled once, by (key, bucket); the summary and the grouping that builds
-it reuse that partitioning. Keys are packed in one struct column, so null key values form
+The big input is shuffled once, by (key, bucket), for the windows; the summaries are a
+partial aggregation of the same input, so their shuffle carries one row per key, bucket
+and task. Keys are packed in one struct column, so null key values form
 their own group as they would in ``GROUP BY``.
 """
 
@@ -150,7 +151,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column | str], bucket
     local = staged.select("*", *[_local(s, F.col(v), local_w).alias(f"{v}_local")
                                  for s, v in zip(scans, values)])
 
-    summary = local.groupBy(KEY, BUCKET).agg(
+    # Bucket summaries come from the staged rows, not the windowed ones: the grouping then
+    # combines map-side, and only one row per (key, bucket) and task crosses the network.
+    summary = staged.groupBy(KEY, BUCKET).agg(
         *[_bucket_total(s, F.col(v), order_struct).alias(f"{v}_total") for s, v in zip(scans, values)])
     carry_w = Window.partitionBy(KEY).orderBy(BUCKET)
     carry = summary.select(KEY, BUCKET, *[_carry(s, F.col(f"{v}_total"), carry_w).alias(f"{v}_carry")
