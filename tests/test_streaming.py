@@ -175,3 +175,31 @@ def test_stream_alerts_are_batch_alerts_up_to_the_watermark(spark, data_dir):
     due = rows_of(batch.where(F.col("alert_time") <= F.lit(last) - F.expr("INTERVAL 10 SECONDS")))
     assert not stream - rows_of(batch)
     assert not due - stream
+
+
+def test_buffered_export_calls_the_receiver_per_chunk(spark, data_dir):
+    folder, staged = split_into_runs(spark, data_dir, "user_actions", "action_id", 2)
+    schema = table_schema(spark, data_dir, "user_actions")
+    feed, root, received = f"{folder}/feed", f"{folder}/export", f"{folder}/received"
+    os.makedirs(received)
+
+    def send(chunk_id, rows):
+        # an idempotent receiver: one file per chunk id, replaced if the chunk is sent again
+        with open(os.path.join(received, f"{chunk_id}.txt"), "w") as fh:
+            fh.write("\n".join(str(r["action_id"]) for r in rows))
+
+    for part, path in staged:
+        land(spark, part, path, feed)
+        await_done(jobs.buffered_export_stream(spark, feed, schema, root, 11, send=send))
+    jobs.flush_export(spark, root, send=send)
+    chunks = {}
+    for name in os.listdir(received):
+        with open(os.path.join(received, name)) as fh:
+            chunks[name[:-4]] = [int(x) for x in fh.read().split("\n") if x]
+    assert all(len(ids) == 11 for c, ids in chunks.items() if c != "final")
+    assert len(chunks.get("final", [])) < 11
+    sent = sorted(i for ids in chunks.values() for i in ids)
+    assert sent == sorted(r.action_id for r in activity.actions(spark, data_dir).select("action_id").collect())
+    numbered = sorted((int(c), ids) for c, ids in chunks.items() if c != "final")
+    flat = [i for _, ids in numbered for i in ids] + sorted(chunks.get("final", []))
+    assert flat == sorted(flat)
