@@ -7,7 +7,7 @@ all-against-all or processed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import floor_time, plus_seconds, time_bucket
@@ -162,15 +162,35 @@ def session_ids(df: DataFrame, keys: list[str], time: str, gap_seconds: float, o
 
     A gap larger than ``gap_seconds`` between consecutive rows (by time) starts a new
     session; ``session_start`` is the session's first time, which identifies it per key.
+
+    One window pass per (key, time bucket) finds the starts inside each bucket. A summary
+    row per bucket (first and last time, last inner start) then tells, over the buckets of a
+    key in order, whether a bucket's first row starts a session and which start is carried
+    into it; joined back, that completes every row. Hot keys stay spread over their buckets.
     """
-    order_cols = [time] + list(order or [])
-    bucket = time_bucket(F.col(time), bucket_seconds)
-    with_prev = keyed_scan(df, keys, order_cols, bucket, [Scan("_prev_t", "last_before", F.col(time))])
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev_t").isNull()
-                         | (F.col(time) > plus_seconds(F.col("_prev_t"), gap_seconds)), F.col(time)))
-    sessions = keyed_scan(starts, keys, order_cols, bucket, [Scan("session_start", "last", F.col("_start"))])
-    return sessions.drop("_prev_t", "_start")
+    order_cols = [F.col(c) for c in [time] + list(order or [])]
+    key = F.struct(*[F.col(k) for k in keys])
+    staged = df.withColumn("_skey", key).withColumn("_sbucket", time_bucket(F.col(time), bucket_seconds))
+    w = Window.partitionBy("_skey", "_sbucket").orderBy(*order_cols)
+    prev = F.lag(time).over(w)
+    local = staged.withColumn("_prev", prev).withColumn(
+        "_inner_start", F.when(F.col("_prev").isNotNull() & (F.col(time) > plus_seconds(F.col("_prev"), gap_seconds)),
+                               F.col(time)))
+    local = local.withColumn("_local_start", F.last("_inner_start", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    summary = local.groupBy("_skey", "_sbucket").agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_inner_start").alias("_last_inner"))
+    kw = Window.partitionBy("_skey").orderBy("_sbucket")
+    prev_last = F.lag("_last").over(kw)
+    edge = F.when(prev_last.isNull() | (F.col("_first") > plus_seconds(prev_last, gap_seconds)), F.col("_first"))
+    summary = summary.withColumn("_edge", edge).withColumn("_bucket_last_start", F.coalesce("_last_inner", "_edge"))
+    summary = summary.withColumn("_carry", F.last("_bucket_last_start", ignorenulls=True).over(
+        kw.rowsBetween(Window.unboundedPreceding, -1)))
+    entry = summary.select("_skey", "_sbucket", F.coalesce("_edge", "_carry").alias("_entry_start"))
+
+    joined = local.join(entry, ["_skey", "_sbucket"], "left")
+    return joined.select(*df.columns, F.coalesce("_local_start", "_entry_start").alias("session_start"))
 
 
 def session_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,

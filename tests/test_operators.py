@@ -86,3 +86,28 @@ def test_broadcast_only_below_the_limit(spark):
         "Broadcast" in small._jdf.queryExecution().optimizedPlan().toString()
     assert small.count() == sum(1 for i in range(50) if i % 12 < 10)
     assert broadcast_if_small(dim, 9) is dim
+
+
+def test_session_ids_across_buckets(spark):
+    import datetime as dt
+
+    from eventide.operators.joins import session_ids
+
+    rng = random.Random(11)
+    base = dt.datetime(2025, 3, 1)
+    rows, t = [], 0.0
+    for i in range(400):
+        t += rng.choice([0.0, 1.0, 4.0, 5.0, 5.5, 12.0, 40.0])
+        rows.append((rng.choice([1, 1, 1, 2, None]), i, base + dt.timedelta(seconds=t)))
+    df = spark.createDataFrame(rows, "k int, seq long, ts timestamp")
+    got = {r.seq: r.session_start for r in session_ids(df, ["k"], "ts", 5.0, ["seq"], bucket_seconds=20.0).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1]))
+        start, prev = None, None
+        for _, seq, ts in mine:
+            if prev is None or ts > prev + dt.timedelta(seconds=5):
+                start = ts
+            expected[seq] = start
+            prev = ts
+    assert got == expected
