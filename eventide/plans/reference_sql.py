@@ -463,3 +463,8 @@ VIEW_PURCHASE_SESSION_JOIN_SQL = f"""WITH r AS (
            p.action_id AS purchase_id, p.event_time AS purchase_time, p.value AS purchase_value
     FROM s v JOIN s p ON v.user_id = p.user_id AND v.seg = p.seg AND v.action = 'view' AND p.action = 'purchase'
     JOIN b ON b.user_id = v.user_id AND b.seg = v.seg"""
+
+# Streaming forms whose result, over a feed delivered in one batch, is their batch form's.
+STREAM_ORDER_CURRENT_RATE_LOOKUP_SQL = ORDER_CURRENT_RATE_LOOKUP_SQL
+STREAM_CLICK_SEARCH_WINDOW_JOIN_SQL = CLICK_SEARCH_WINDOW_JOIN_SQL
+STREAM_ACTION_SIDE_ROUTING_SQL = ACTION_SIDE_ROUTING_SQL

@@ -21,15 +21,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import cloudpickle
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.times import plus_seconds, time_bucket, window_bounds
+from eventide.functions.times import floor_time, plus_seconds, time_bucket, window_bounds
+from eventide.operators.keyed import route
 from eventide.operators.scan import Scan, keyed_scan, seq_bucket
-from eventide.plans.rates import first_orders, value_orders, version_intervals
+from eventide.plans.rates import current_rate_lookup, first_orders, value_orders, version_intervals
 from eventide.plans.tickets import price_at_order_time
 from eventide.session import job_folder
 from eventide.sources.actions import normalise_action
@@ -595,3 +596,106 @@ def buffered_action_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def once_per_action(raw: DataFrame) -> DataFrame:
     """Drop redelivered copies of activity records across micro-batches, with bounded state."""
     return raw.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["action_id"])
+
+
+# ---- lookup, window join and routing on streams -------------------------------------------
+
+LOOKUP_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("currency", T.StringType()),
+                              T.StructField("amount", T.IntegerType()), T.StructField("order_time", T.TimestampType()),
+                              T.StructField("conversion_rate", T.FloatType()),
+                              T.StructField("update_time", T.TimestampType()), T.StructField("value", T.DoubleType())])
+
+
+def rate_lookup_stream(spark: SparkSession, orders_source: str, orders_schema: T.StructType, rates_path: str,
+                       root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Enrich each order, once per order id, with the rate table as it stands when its batch runs.
+
+    The rate table is read again in every micro-batch, so updates to it apply to later
+    orders; it is broadcast only after its size check passes.
+    """
+    ledger = BatchLedger(spark, root)
+    orders = read_stream(spark, orders_source, orders_schema, max_files_per_trigger).dropDuplicates(["order_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rates_now = spark.read.parquet(rates_path)
+        ledger.write(current_rate_lookup(batch, rates_now), "out", batch_id)
+
+    return (orders.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+def stream_order_current_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_folder(spark, "stream_order_current_rate_lookup")
+    await_done(rate_lookup_stream(spark, table_source(data_dir, "currency_orders"),
+                                  table_schema(spark, data_dir, "currency_orders"),
+                                  f"{data_dir.rstrip('/')}/latest_rates.parquet", root))
+    return BatchLedger(spark, root).read_all("out", LOOKUP_SCHEMA)
+
+
+def click_search_window_stream(spark: SparkSession, actions_source: str, actions_schema: T.StructType,
+                               searches_source: str, searches_schema: T.StructType, out: str, checkpoint: str,
+                               window_seconds: float = 10.0, delay: str = "1 hour") -> StreamingQuery:
+    """Pair each user's clicks and searches in the same tumbling event-time window, as they arrive.
+
+    Both sides carry watermarks, and the join condition bounds the time distance by the
+    window size, so Spark evicts rows from the join state once no partner can still come.
+    Rows behind a watermark on arrival are dropped, as a streaming join must.
+    """
+    clicks = (_usable_actions(read_stream(spark, actions_source, actions_schema))
+              .where(F.col("action") == "click")
+              .select("user_id", "action_id", F.col("event_time").alias("click_time"))
+              .withWatermark("click_time", delay).dropDuplicatesWithinWatermark(["action_id"])
+              .select("*", *window_bounds(F.col("click_time"), window_seconds)))
+    searches = (parse_search_log(read_stream(spark, searches_source, searches_schema)).rows
+                .select(F.col("user_id").alias("_search_user"), "kafka_partition", "kafka_offset", "search_time",
+                        "word", floor_time(F.col("search_time"), window_seconds).alias("_search_window"))
+                .withWatermark("search_time", delay))
+    cond = ((F.col("user_id") == F.col("_search_user")) & (F.col("window_start") == F.col("_search_window"))
+            & F.col("search_time").between(plus_seconds(F.col("click_time"), -window_seconds),
+                                           plus_seconds(F.col("click_time"), window_seconds)))
+    joined = clicks.join(searches, cond, "inner").select(
+        "user_id", "window_start", "window_end", "action_id", "click_time", "kafka_partition", "kafka_offset",
+        "search_time", "word")
+    return append_to_parquet(joined, out, checkpoint)
+
+
+def stream_click_search_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_click_search_window_join", lambda out, ck: click_search_window_stream(
+        spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"),
+        table_source(data_dir, "search_log"), table_schema(spark, data_dir, "search_log"), out, ck))
+    return spark.read.parquet(f"{folder}/out")
+
+
+ROUTED_SCHEMA = T.StructType([T.StructField("route", T.StringType()), T.StructField("action_id", T.LongType()),
+                              T.StructField("user_id", T.LongType()), T.StructField("action", T.StringType()),
+                              T.StructField("label", T.StringType())])
+
+
+def routing_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Route every cleaned action to the main output and errors also to a labelled side output.
+
+    Each micro-batch is read once and both outputs are written from it, each replacing only
+    its own batch folder, so a retried batch does not duplicate either output.
+    """
+    ledger = BatchLedger(spark, root)
+    raw = once_per_action(read_stream(spark, source, schema, max_files_per_trigger))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _usable_actions(batch).select("action_id", "user_id", "action").persist()
+        label = F.concat(F.lit("sideout-"), F.col("action_id").cast("string"))
+        routed = route(rows, [("main", F.lit(True), F.lit(None)), ("side", F.col("action") == "error", label)])
+        for name in ("main", "side"):
+            ledger.write(routed.where(F.col("route") == name).select(*ROUTED_SCHEMA.fieldNames()), name, batch_id)
+        rows.unpersist()
+
+    return (raw.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+def stream_action_side_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_folder(spark, "stream_action_side_routing")
+    await_done(routing_stream(spark, table_source(data_dir, "user_actions"),
+                              table_schema(spark, data_dir, "user_actions"), root))
+    ledger = BatchLedger(spark, root)
+    return ledger.read_all("main", ROUTED_SCHEMA).unionByName(ledger.read_all("side", ROUTED_SCHEMA))
