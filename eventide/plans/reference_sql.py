@@ -468,3 +468,6 @@ VIEW_PURCHASE_SESSION_JOIN_SQL = f"""WITH r AS (
 STREAM_ORDER_CURRENT_RATE_LOOKUP_SQL = ORDER_CURRENT_RATE_LOOKUP_SQL
 STREAM_CLICK_SEARCH_WINDOW_JOIN_SQL = CLICK_SEARCH_WINDOW_JOIN_SQL
 STREAM_ACTION_SIDE_ROUTING_SQL = ACTION_SIDE_ROUTING_SQL
+STREAM_BLOCKED_USER_ACTIONS_FILTER_SQL = BLOCKED_USER_ACTIONS_FILTER_SQL
+STREAM_WATCHED_USER_ACTION_PAIRS_SQL = WATCHED_USER_ACTION_PAIRS_SQL
+STREAM_PURCHASE_FIRST_SIGNUP_ENRICH_SQL = PURCHASE_FIRST_SIGNUP_ENRICH_SQL

@@ -38,7 +38,8 @@ from eventide.sources.cdc import decode_rate_changelog
 from eventide.sources.changelog_csv import parse_seat_price_log
 from eventide.sources.search_log import parse_search_log
 from eventide.streaming import processors
-from eventide.streaming.processors import InactivityTimer, LatestVersion, PairMean, RunningCount, TopN
+from eventide.streaming.processors import (
+    BlockGate, FirstSourceEnrich, InactivityTimer, LatestVersion, PairMean, RunningCount, TopN, WatchPairs)
 from eventide.streaming.runtime import (
     BatchLedger, append_to_parquet, await_done, read_stream, table_schema, table_source)
 
@@ -699,3 +700,86 @@ def stream_action_side_routing(spark: SparkSession, data_dir: str) -> DataFrame:
                               table_schema(spark, data_dir, "user_actions"), root))
     ledger = BatchLedger(spark, root)
     return ledger.read_all("main", ROUTED_SCHEMA).unionByName(ledger.read_all("side", ROUTED_SCHEMA))
+
+
+# ---- control feeds and first-source enrichment with keyed state ---------------------------
+
+TAGGED_COLUMNS = ["user_id", "seq", "is_control", "action_id", "action", "event_time", "value", "city"]
+
+
+def _tag(df: DataFrame, seq: str, control: F.Column) -> DataFrame:
+    """Shape rows of either feed alike: key, shared sequence, control flag and payload."""
+    payload = {"action_id": F.col(seq), "action": F.lit(None).cast("string"),
+               "event_time": F.lit(None).cast("timestamp"), "value": F.lit(None).cast("bigint"),
+               "city": F.lit(None).cast("string")}
+    cols = {c: (F.col(c) if c in df.columns and c != "action_id" else v) for c, v in payload.items()}
+    return df.select(F.col("user_id"), F.col(seq).alias("seq"), control.alias("is_control"),
+                     *[cols[c].alias(c) for c in ["action_id", "action", "event_time", "value", "city"]])
+
+
+def _stream_actions(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    return _usable_actions(once_per_action(read_stream(spark, source, schema)))
+
+
+def _rule_stream(spark: SparkSession, source: str, schema: T.StructType, kind: str) -> DataFrame:
+    rules = read_stream(spark, source, schema).where((F.lower(F.col("kind")) == kind) & F.col("user_id").isNotNull())
+    return _tag(rules, "rule_seq", F.lit(True))
+
+
+def control_stream(spark: SparkSession, actions_source: str, actions_schema: T.StructType, rules_source: str,
+                   rules_schema: T.StructType, kind: str, out: str, checkpoint: str) -> StreamingQuery:
+    """Apply ``block`` or ``watch`` rules to the activity stream, keyed by user.
+
+    Rules and actions share one arrival sequence; each user's rows of a micro-batch are
+    taken in that order, and the user's first rule sequence (plus, for watching, the
+    previous action) is kept in checkpointed state.
+    """
+    tagged = _rule_stream(spark, rules_source, rules_schema, kind).unionByName(
+        _tag(_stream_actions(spark, actions_source, actions_schema), "action_id", F.lit(False)))
+    if kind == "block":
+        columns = ["action_id", "user_id", "action", "event_time", "value"]
+        result = tagged.groupBy("user_id").transformWithStateInPandas(
+            statefulProcessor=BlockGate(columns),
+            outputStructType="action_id long, user_id long, action string, event_time timestamp, value long",
+            outputMode="Append", timeMode="None")
+    elif kind == "watch":
+        result = tagged.groupBy("user_id").transformWithStateInPandas(
+            statefulProcessor=WatchPairs(),
+            outputStructType="user_id long, prev_action_id long, prev_action string, action_id long, action string",
+            outputMode="Append", timeMode="None")
+    else:
+        raise ValueError(f"unknown rule kind {kind}")
+    return append_to_parquet(result, out, checkpoint)
+
+
+def stream_blocked_user_actions_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_blocked_user_actions_filter", lambda out, ck: control_stream(
+        spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"),
+        table_source(data_dir, "control_rules"), table_schema(spark, data_dir, "control_rules"), "block", out, ck))
+    return spark.read.parquet(f"{folder}/out")
+
+
+def stream_watched_user_action_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_watched_user_action_pairs", lambda out, ck: control_stream(
+        spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"),
+        table_source(data_dir, "control_rules"), table_schema(spark, data_dir, "control_rules"), "watch", out, ck))
+    return spark.read.parquet(f"{folder}/out")
+
+
+def first_signup_stream(spark: SparkSession, source: str, schema: T.StructType, out: str,
+                        checkpoint: str) -> StreamingQuery:
+    """Enrich purchases with the user's first signup, kept in state, for purchases after it."""
+    rows = _stream_actions(spark, source, schema).where(F.col("action").isin("signup", "purchase"))
+    tagged = _tag(rows, "action_id", F.col("action") == "signup")
+    result = tagged.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=FirstSourceEnrich(),
+        outputStructType="user_id long, signup_id long, signup_city string, purchase_id long, "
+                         "purchase_time timestamp, value long",
+        outputMode="Append", timeMode="None")
+    return append_to_parquet(result, out, checkpoint)
+
+
+def stream_purchase_first_signup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_purchase_first_signup_enrich", lambda out, ck: first_signup_stream(
+        spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"), out, ck))
+    return spark.read.parquet(f"{folder}/out")

@@ -192,3 +192,96 @@ class InactivityTimer(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+def _in_sequence(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """A key's rows of one batch from a tagged two-feed stream, in shared sequence order."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    return pdf.sort_values(["seq", "is_control"], kind="stable").drop_duplicates(subset=["seq", "is_control"])
+
+
+class BlockGate(StatefulProcessor):
+    """Pass a key's data rows until its first rule; later rows are dropped for good.
+
+    State holds the smallest rule sequence seen; a data row passes when its sequence is
+    below it. Output: the data row's ``columns``.
+    """
+
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("blocked_from", "seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _in_sequence(rows)
+        since = self.state.get()[0] if self.state.exists() else None
+        keep = []
+        for i, (seq, is_control) in enumerate(zip(pdf["seq"].tolist(), pdf["is_control"].tolist())):
+            if is_control:
+                since = seq if since is None else min(since, seq)
+            elif since is None or seq < since:
+                keep.append(i)
+        if since is not None:
+            self.state.update((int(since),))
+        yield pdf.iloc[keep][self.columns]
+
+    def close(self) -> None:
+        pass
+
+
+class WatchPairs(StatefulProcessor):
+    """Once a key has a rule, pair each later data row with the data row before it.
+
+    Rows before the rule are not kept; each row after it becomes the previous row of the
+    next one, so rows a, b, c give (a, b) and (b, c).
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("watch", "since long, prev_id long, prev_action string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _in_sequence(rows)
+        since, prev_id, prev_action = self.state.get() if self.state.exists() else (None, None, None)
+        out = []
+        for seq, is_control, action in zip(pdf["seq"].tolist(), pdf["is_control"].tolist(), pdf["action"].tolist()):
+            if is_control:
+                since = seq if since is None else min(since, seq)
+            elif since is not None and seq > since:
+                if prev_id is not None:
+                    out.append((key[0], int(prev_id), prev_action, int(seq), action))
+                prev_id, prev_action = seq, action
+        if since is not None:
+            self.state.update((int(since), None if prev_id is None else int(prev_id), prev_action))
+        yield pd.DataFrame(out, columns=["user_id", "prev_action_id", "prev_action", "action_id", "action"])
+
+    def close(self) -> None:
+        pass
+
+
+class FirstSourceEnrich(StatefulProcessor):
+    """Keep a key's first source row; each later probe row is emitted with it.
+
+    Source rows are those marked ``is_control``; probes before the first source row, in
+    sequence order, are not emitted.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("first", "source_id long, source_city string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _in_sequence(rows)
+        first_id, first_city = self.state.get() if self.state.exists() else (None, None)
+        out = []
+        for row in pdf.itertuples(index=False):
+            if row.is_control:
+                if first_id is None or row.seq < first_id:
+                    first_id, first_city = int(row.seq), row.city
+            elif first_id is not None and row.seq > first_id:
+                out.append((key[0], first_id, first_city, int(row.seq), row.event_time, row.value))
+        if first_id is not None:
+            self.state.update((first_id, first_city))
+        yield pd.DataFrame(out, columns=["user_id", "signup_id", "signup_city", "purchase_id", "purchase_time", "value"])
+
+    def close(self) -> None:
+        pass
