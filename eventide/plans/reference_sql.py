@@ -471,3 +471,6 @@ STREAM_ACTION_SIDE_ROUTING_SQL = ACTION_SIDE_ROUTING_SQL
 STREAM_BLOCKED_USER_ACTIONS_FILTER_SQL = BLOCKED_USER_ACTIONS_FILTER_SQL
 STREAM_WATCHED_USER_ACTION_PAIRS_SQL = WATCHED_USER_ACTION_PAIRS_SQL
 STREAM_PURCHASE_FIRST_SIGNUP_ENRICH_SQL = PURCHASE_FIRST_SIGNUP_ENRICH_SQL
+STREAM_USER_RUNNING_VALUE_SUM_SQL = USER_RUNNING_VALUE_SUM_SQL
+STREAM_USER_EXPIRING_VALUE_SUM_SQL = USER_EXPIRING_VALUE_SUM_SQL
+STREAM_SCORE_TOTALS_CHANGELOG_SQL = SCORE_TOTALS_CHANGELOG_SQL

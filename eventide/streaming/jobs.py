@@ -35,11 +35,12 @@ from eventide.plans.tickets import price_at_order_time
 from eventide.session import job_folder
 from eventide.sources.actions import normalise_action
 from eventide.sources.cdc import decode_rate_changelog
-from eventide.sources.changelog_csv import parse_seat_price_log
+from eventide.sources.changelog_csv import parse_score_changes, parse_seat_price_log
 from eventide.sources.search_log import parse_search_log
 from eventide.streaming import processors
 from eventide.streaming.processors import (
-    BlockGate, FirstSourceEnrich, InactivityTimer, LatestVersion, PairMean, RunningCount, TopN, WatchPairs)
+    BlockGate, FirstSourceEnrich, InactivityTimer, LatestVersion, PairMean, RunningCount, RunningSum, TopN,
+    TotalsChangelog, WatchPairs)
 from eventide.streaming.runtime import (
     BatchLedger, append_to_parquet, await_done, read_stream, table_schema, table_source)
 
@@ -783,3 +784,53 @@ def stream_purchase_first_signup_enrich(spark: SparkSession, data_dir: str) -> D
     folder = _run(spark, "stream_purchase_first_signup_enrich", lambda out, ck: first_signup_stream(
         spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"), out, ck))
     return spark.read.parquet(f"{folder}/out")
+
+
+# ---- running folds per key ----------------------------------------------------------------
+
+def running_sum_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
+                       ttl_seconds: float | None = None) -> StreamingQuery:
+    """Per-user running value sum in action_id order; with ``ttl_seconds``, a sum expires when
+    the user's next valued action arrives (by received_at) that long after the previous one."""
+    rows = _usable_actions(read_stream(spark, source, schema))
+    if ttl_seconds is not None:
+        rows = rows.where(F.col("value").isNotNull())
+    rows = rows.select("action_id", "user_id", "value", F.unix_micros("received_at").alias("clock_us"))
+    name = "running_sum" if ttl_seconds is None else "expiring_sum"
+    processor = RunningSum("action_id", "user_id", "value", name,
+                           clock="clock_us", ttl_us=None if ttl_seconds is None else int(ttl_seconds * 1_000_000))
+    sums = rows.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=f"action_id long, user_id long, value long, {name} long",
+        outputMode="Append", timeMode="None")
+    return append_to_parquet(sums, out, checkpoint)
+
+
+def stream_user_running_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_user_running_value_sum", lambda out, ck: running_sum_stream(
+        spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"), out, ck))
+    return spark.read.parquet(f"{folder}/out")
+
+
+def stream_user_expiring_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_user_expiring_value_sum", lambda out, ck: running_sum_stream(
+        spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"), out, ck,
+        ttl_seconds=10.0))
+    return spark.read.parquet(f"{folder}/out")
+
+
+def score_totals_stream(spark: SparkSession, source: str, schema: T.StructType, out: str,
+                        checkpoint: str) -> StreamingQuery:
+    """Per-player score totals as an updating changelog while score lines arrive; bad lines are
+    set aside by the parser and never reach the totals."""
+    changes = parse_score_changes(read_stream(spark, source, schema)).rows.select("line_no", "op", "name", "score")
+    log = changes.groupBy("name").transformWithStateInPandas(
+        statefulProcessor=TotalsChangelog("line_no", "score"),
+        outputStructType="line_no long, sub long, op string, name string, total long",
+        outputMode="Append", timeMode="None")
+    return append_to_parquet(log.withColumn("sub", F.col("sub").cast("int")), out, checkpoint)
+
+
+def stream_score_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_score_totals_changelog", lambda out, ck: score_totals_stream(
+        spark, table_source(data_dir, "score_changes"), table_schema(spark, data_dir, "score_changes"), out, ck))
+    return spark.read.parquet(f"{folder}/out")

@@ -285,3 +285,90 @@ class FirstSourceEnrich(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+def _nullable(values: list) -> pd.arrays.IntegerArray:
+    return pd.array(values, dtype="Int64")
+
+
+class RunningSum(StatefulProcessor):
+    """Running sum of ``value`` per key in ``seq`` order, one output row per input row.
+
+    Null values leave the sum unchanged; the sum is null until a non-null value is seen.
+    With ``clock`` and ``ttl_us``, a row whose clock is at least ``ttl_us`` after the key's
+    previous row starts a fresh sum: the state has expired.
+    """
+
+    def __init__(self, seq: str, key: str, value: str, out: str, clock: str | None = None,
+                 ttl_us: int | None = None):
+        self.seq, self.key, self.value, self.out, self.clock, self.ttl_us = seq, key, value, out, clock, ttl_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("sum", "total long, has_total boolean, last_seq long, last_clock long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, [self.seq])
+        total, has, last_seq, last_clock = self.state.get() if self.state.exists() else (0, False, None, None)
+        if last_seq is not None:
+            pdf = pdf[pdf[self.seq] > last_seq]
+        clocks = pdf[self.clock].tolist() if self.clock else [None] * len(pdf)
+        values, sums = [], []
+        for value, clock in zip(pdf[self.value].tolist(), clocks):
+            if self.ttl_us is not None and last_clock is not None and clock >= last_clock + self.ttl_us:
+                total, has = 0, False
+            if clock is not None:
+                last_clock = int(clock)
+            if value is not None and not pd.isna(value):
+                total, has = total + int(value), True
+                values.append(int(value))
+            else:
+                values.append(None)
+            sums.append(total if has else None)
+        if len(pdf):
+            last_seq = int(pdf[self.seq].iloc[-1])
+            self.state.update((int(total), bool(has), last_seq, last_clock))
+        yield pd.DataFrame({self.seq: pdf[self.seq].astype("int64").to_numpy(),
+                            self.key: [int(key[0])] * len(pdf),
+                            self.value: _nullable(values), self.out: _nullable(sums)})
+
+    def close(self) -> None:
+        pass
+
+
+class TotalsChangelog(StatefulProcessor):
+    """Per-key live count and total of a changelog, emitted as an updating changelog.
+
+    Each change adds (+I, +U) or retracts (-U, -D) one row of ``value``. A key coming alive
+    emits ``+I`` of its total, a change to a live key ``-U`` of the old and ``+U`` of the
+    new total, and a key whose rows are all retracted ``-D`` of its old total.
+    """
+
+    def __init__(self, seq: str, value: str):
+        self.seq, self.value = seq, value
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("totals", "live long, total long, last_seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, [self.seq])
+        live, total, last_seq = self.state.get() if self.state.exists() else (0, 0, None)
+        if last_seq is not None:
+            pdf = pdf[pdf[self.seq] > last_seq]
+        out = []
+        for seq, op, value in zip(pdf[self.seq].tolist(), pdf["op"].tolist(), pdf[self.value].tolist()):
+            weight = 1 if op in ("+I", "+U") else -1
+            new_live, new_total = live + weight, total + weight * int(value)
+            if live <= 0 < new_live:
+                out.append((int(seq), 0, "+I", key[0], new_total))
+            elif live > 0 and new_live > 0:
+                out.append((int(seq), 0, "-U", key[0], total))
+                out.append((int(seq), 1, "+U", key[0], new_total))
+            elif live > 0 >= new_live:
+                out.append((int(seq), 0, "-D", key[0], total))
+            live, total, last_seq = new_live, new_total, int(seq)
+        if last_seq is not None:
+            self.state.update((live, total, last_seq))
+        yield pd.DataFrame(out, columns=[self.seq, "sub", "op", "name", "total"])
+
+    def close(self) -> None:
+        pass
