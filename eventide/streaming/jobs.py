@@ -834,3 +834,30 @@ def stream_score_totals_changelog(spark: SparkSession, data_dir: str) -> DataFra
     folder = _run(spark, "stream_score_totals_changelog", lambda out, ck: score_totals_stream(
         spark, table_source(data_dir, "score_changes"), table_schema(spark, data_dir, "score_changes"), out, ck))
     return spark.read.parquet(f"{folder}/out")
+
+
+# ---- built-in windowed aggregation --------------------------------------------------------
+
+def tumbling_amount_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
+                           window_seconds: float = 10.0, delay: str = "10 seconds") -> StreamingQuery:
+    """Order amount per currency and tumbling window of order time, appended as windows close.
+
+    Redelivered orders are dropped within the watermark (copies share their order time), and
+    a window is written once the watermark - the greatest order time minus ``delay`` - has
+    passed its end; orders behind the watermark on arrival are dropped. Windows still open
+    when a run ends stay in the checkpointed state and are written by a later run.
+    """
+    orders = (read_stream(spark, source, schema).withWatermark("order_time", delay)
+              .dropDuplicatesWithinWatermark(["order_id"]).where(F.col("currency").isNotNull()))
+    size = f"{int(window_seconds)} seconds"
+    sums = orders.groupBy("currency", F.window("order_time", size)).agg(
+        F.sum(F.col("amount").cast("bigint")).alias("total_amount"), F.count(F.lit(1)).alias("n_orders"))
+    return append_to_parquet(sums.select("currency", F.col("window.start").alias("window_start"),
+                                         F.col("window.end").alias("window_end"), "total_amount", "n_orders"),
+                             out, checkpoint)
+
+
+def stream_currency_amount_tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_currency_amount_tumbling_sum", lambda out, ck: tumbling_amount_stream(
+        spark, table_source(data_dir, "currency_orders"), table_schema(spark, data_dir, "currency_orders"), out, ck))
+    return spark.read.parquet(f"{folder}/out")

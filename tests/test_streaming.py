@@ -203,3 +203,11 @@ def test_buffered_export_calls_the_receiver_per_chunk(spark, data_dir):
     numbered = sorted((int(c), ids) for c, ids in chunks.items() if c != "final")
     flat = [i for _, ids in numbered for i in ids] + sorted(chunks.get("final", []))
     assert flat == sorted(flat)
+
+
+def test_tumbling_stream_writes_the_windows_its_watermark_closed(spark, data_dir):
+    got = jobs.stream_currency_amount_tumbling_sum(spark, data_dir)
+    batch = rates.currency_amount_tumbling_sum(spark, data_dir)
+    last = rates.currency_orders_first_arrival(spark, data_dir).agg(F.max("order_time")).first()[0]
+    closed = batch.where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 10 SECONDS"))
+    same(got, closed, ["currency", "window_start", "window_end", "total_amount", "n_orders"])
