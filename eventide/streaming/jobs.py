@@ -861,3 +861,22 @@ def stream_currency_amount_tumbling_sum(spark: SparkSession, data_dir: str) -> D
     folder = _run(spark, "stream_currency_amount_tumbling_sum", lambda out, ck: tumbling_amount_stream(
         spark, table_source(data_dir, "currency_orders"), table_schema(spark, data_dir, "currency_orders"), out, ck))
     return spark.read.parquet(f"{folder}/out")
+
+
+def latest_action_window_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
+                                window_seconds: float = 14.0, delay: str = "10 seconds") -> StreamingQuery:
+    """Per user and tumbling event-time window, the action with the latest event time (ties: the
+    earlier arrival), appended once the watermark closes the window."""
+    rows = (_usable_actions(read_stream(spark, source, schema)).withWatermark("event_time", delay)
+            .dropDuplicatesWithinWatermark(["action_id"]))
+    best = rows.groupBy("user_id", F.window("event_time", f"{int(window_seconds)} seconds")).agg(F.max_by(
+        F.struct("action_id", "action", "event_time"), F.struct("event_time", -F.col("action_id"))).alias("a"))
+    return append_to_parquet(best.select("user_id", F.col("window.start").alias("window_start"),
+                                         F.col("window.end").alias("window_end"),
+                                         "a.action_id", "a.action", "a.event_time"), out, checkpoint)
+
+
+def stream_user_latest_action_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _run(spark, "stream_user_latest_action_window", lambda out, ck: latest_action_window_stream(
+        spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"), out, ck))
+    return spark.read.parquet(f"{folder}/out")

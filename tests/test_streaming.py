@@ -211,3 +211,11 @@ def test_tumbling_stream_writes_the_windows_its_watermark_closed(spark, data_dir
     last = rates.currency_orders_first_arrival(spark, data_dir).agg(F.max("order_time")).first()[0]
     closed = batch.where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 10 SECONDS"))
     same(got, closed, ["currency", "window_start", "window_end", "total_amount", "n_orders"])
+
+
+def test_latest_action_stream_writes_closed_windows(spark, data_dir):
+    got = jobs.stream_user_latest_action_window(spark, data_dir)
+    batch = activity.user_latest_action_window(spark, data_dir)
+    last = activity.actions(spark, data_dir).agg(F.max("event_time")).first()[0]
+    closed = batch.where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 10 SECONDS"))
+    same(got, closed, ["user_id", "window_start", "window_end", "action_id", "action", "event_time"])
