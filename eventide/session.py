@@ -1,13 +1,11 @@
 """Session set-up and the shared work folder.
 
 Jobs that write tables or keep streaming checkpoints need a folder that every executor can
-reach. Spark names it in ``spark.checkpoint.dir``; jobs read it from the session and never
-fall back to a machine-local temporary folder.
+reach. Spark names it in ``spark.checkpoint.dir``; jobs read it from the session.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,18 +40,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
-    On a cluster the setting is required. A local-mode session without it (a developer
-    machine, a test) gets a fresh folder of its own, recorded in the session.
+    A session without either keeps its work beside its tables, in the warehouse folder, which
+    every executor can reach too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs that write tables or checkpoints need a "
-                "shared folder named there")
-        root = tempfile.mkdtemp(prefix="eventide-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
