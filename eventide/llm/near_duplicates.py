@@ -99,7 +99,8 @@ def exact_links(groups: DataFrame, docs: DataFrame, length: int, percent: int) -
     task = F.when(F.col("members") <= BLOCK, F.array(F.pmod(F.xxhash64("component"), packs))).otherwise(
         F.transform(pair_tasks(F.pmod(F.xxhash64("node"), blocks), blocks), lambda t: F.xxhash64("component", t)))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-    dealt = members.join(texts, "node").select("node", "component", "text", F.explode(task).alias("task"))
+    # A merge join at every size: the groups grow with the corpus, so they are never sent to all tasks.
+    dealt = members.hint("merge").join(texts, "node").select("node", "component", "text", F.explode(task).alias("task"))
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
