@@ -15,6 +15,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -98,14 +99,25 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     shared = sizes.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     order = [F.col("page_id").asc_nulls_first(), F.col("digest")]
     placed = with_running_totals(sizes, order, {"upto": F.col("bytes")}, "archive-order").join(shared, "digest", "left").select(
-        F.col("page_id").alias("id"), F.col("digest").alias("of"), F.floor((F.col("upto") - F.col("bytes")) / shard_bytes).alias("shard"),
+        "page_id", "digest", F.floor((F.col("upto") - F.col("bytes")) / shard_bytes).alias("shard"),
         F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("first"))
-    dealt = rows.join(placed, F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of"))).select(
-        "shard", "page_id", "url", "payload", "digest", "first").repartition("shard").sortWithinPartitions("shard", *order, "url")
+    placed = staged(placed, "archive-places")
+    # The first page of each shard: one number for SHARD_BYTES of payload.
+    opening = np.sort(placed.where("page_id IS NOT NULL").groupBy("shard").agg(F.min("page_id").alias("id")).toPandas()["id"].to_numpy("int64"))
+
+    @F.pandas_udf("bigint")
+    def shard_of(page_id: pd.Series) -> pd.Series:
+        known = page_id.notna().to_numpy()
+        return pd.Series(np.where(known, np.maximum(np.searchsorted(opening, page_id.fillna(0).to_numpy("int64"), "right") - 1, 0), 0))
+
+    # What a page refers to travels ahead of the page, so payloads move once and are never joined.
+    notes = placed.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "first")
+    dealt = rows.withColumn("first", F.lit(None).cast("bigint")).unionByName(notes).withColumn("shard", shard_of("page_id")).repartition(
+        "shard").sortWithinPartitions("shard", *order, F.col("payload").isNotNull(), "url")
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1], recursive=True)
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        done, out = [], None
+        done, out, first = [], None, None
         for batch in batches:
             batch = batch.astype({"page_id": "Int64", "first": "Int64"})
             for row in batch.itertuples(index=False):
@@ -114,7 +126,10 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
                     out = RollingFile(folder, row.shard, file_bytes)
                 elif out.full():
                     done += out.close()
-                page_id, first = (None if pd.isna(x) else int(x) for x in (row.page_id, row.first))
+                if row.payload is None:
+                    first = None if pd.isna(row.first) else int(row.first)
+                    continue
+                page_id = None if pd.isna(row.page_id) else int(row.page_id)
                 out.write(record(page_id, row.url, bytes(row.payload), row.digest, first, date))
         done += out.close() if out else ()
         yield pd.DataFrame(done, columns=["file", "shard", "records", "bytes", "sha256"])
