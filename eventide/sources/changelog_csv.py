@@ -17,7 +17,7 @@ from eventide.functions.changelog import kind_to_op
 from eventide.functions.times import local_text_to_instant
 from eventide.sources.tables import Parsed, split_on_reason
 
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def _typed(text: Column, kind: str, offset: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.times import LOCAL_FRACTION_RE, local_text_to_instant
 from eventide.sources.tables import Parsed, split_on_reason
 
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def parse_search_log(raw: DataFrame, offset: str = "+08:00") -> Parsed:

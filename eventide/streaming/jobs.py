@@ -71,7 +71,8 @@ def _run(spark: SparkSession, job: str, start: Callable[[str, str], StreamingQue
 def running_count_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-user running count of cleaned actions in action_id order, written exactly once."""
-    rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).select("action_id", "user_id")
+    rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).select(
+        "action_id", "user_id").dropDuplicates(["action_id"])
     counted = rows.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=RunningCount("action_id", "user_id"),
         outputStructType="action_id long, user_id long, running_count long",
@@ -90,7 +91,7 @@ def pair_mean_stream(spark: SparkSession, source: str, schema: T.StructType, out
     """Per-user integer mean of each consecutive pair of valued actions; the unpaired half
     waits in state."""
     rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).where(
-        F.col("value").isNotNull()).select("action_id", "user_id", "value")
+        F.col("value").isNotNull()).select("action_id", "user_id", "value").dropDuplicates(["action_id"])
     means = rows.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=PairMean("action_id", "user_id", "value"),
         outputStructType="user_id long, pair_end_id long, mean long", outputMode="Append", timeMode="None")
@@ -795,7 +796,7 @@ def running_sum_stream(spark: SparkSession, source: str, schema: T.StructType, o
     rows = _usable_actions(read_stream(spark, source, schema))
     if ttl_seconds is not None:
         rows = rows.where(F.col("value").isNotNull())
-    rows = rows.select("action_id", "user_id", "value", F.unix_micros("received_at").alias("clock_us"))
+    rows = rows.select("action_id", "user_id", "value", F.unix_micros("received_at").alias("clock_us")).dropDuplicates(["action_id"])
     name = "running_sum" if ttl_seconds is None else "expiring_sum"
     processor = RunningSum("action_id", "user_id", "value", name,
                            clock="clock_us", ttl_us=None if ttl_seconds is None else int(ttl_seconds * 1_000_000))
@@ -822,7 +823,7 @@ def score_totals_stream(spark: SparkSession, source: str, schema: T.StructType,
                         checkpoint: str) -> StreamingQuery:
     """Per-player score totals as an updating changelog while score lines arrive; bad lines are
     set aside by the parser and never reach the totals."""
-    changes = parse_score_changes(read_stream(spark, source, schema)).rows.select("line_no", "op", "name", "score")
+    changes = parse_score_changes(read_stream(spark, source, schema)).rows.select("line_no", "op", "name", "score").dropDuplicates(["line_no"])
     log = changes.groupBy("name").transformWithStateInPandas(
         statefulProcessor=TotalsChangelog("line_no", "score"),
         outputStructType="line_no long, sub long, op string, name string, total long",

@@ -3,7 +3,8 @@
 Each processor keeps a small value per key in the checkpointed state store and handles one
 micro-batch of a key's rows at a time. Rows of a batch reach a key in no particular order,
 so every processor sorts them by the arrival sequence first; order between batches is the
-order in which the feed delivered them.
+order in which the feed delivered them. Copies are removed before the state, by id, so a
+processor takes every row it gets, also one with a lower sequence than an earlier batch had.
 """
 
 from __future__ import annotations
@@ -25,22 +26,20 @@ def _half_toward_zero(total: int) -> int:
 
 
 class RunningCount(StatefulProcessor):
-    """Running row count per key in ``seq`` order; rows at or below the last seen seq are copies."""
+    """Running row count per key in ``seq`` order."""
 
     def __init__(self, seq: str, key: str, out: str = "running_count"):
         self.seq, self.key, self.out = seq, key, out
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("running", "count long, last_seq long")
+        self.state = handle.getValueState("running", "count long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, [self.seq])
-        count, last = self.state.get() if self.state.exists() else (0, None)
-        if last is not None:
-            pdf = pdf[pdf[self.seq] > last]
+        (count,) = self.state.get() if self.state.exists() else (0,)
         if len(pdf):
             counts = pd.RangeIndex(count + 1, count + 1 + len(pdf))
-            self.state.update((int(counts[-1]), int(pdf[self.seq].iloc[-1])))
+            self.state.update((int(counts[-1]),))
             yield pd.DataFrame({self.seq: pdf[self.seq].astype("int64").to_numpy(),
                                 self.key: pdf[self.key].astype("int64").to_numpy(),
                                 self.out: counts.to_numpy(dtype="int64")})
@@ -60,21 +59,18 @@ class PairMean(StatefulProcessor):
         self.seq, self.key, self.value = seq, key, value
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("pending", "pending_count long, pending_sum long, last_seq long")
+        self.state = handle.getValueState("pending", "pending_count long, pending_sum long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, [self.seq])
-        cnt, total, last = self.state.get() if self.state.exists() else (0, 0, None)
-        if last is not None:
-            pdf = pdf[pdf[self.seq] > last]
+        cnt, total = self.state.get() if self.state.exists() else (0, 0)
         out = []
         for seq, value in zip(pdf[self.seq].tolist(), pdf[self.value].tolist()):
-            cnt, total, last = cnt + 1, total + int(value), int(seq)
+            cnt, total = cnt + 1, total + int(value)
             if cnt == 2:
-                out.append((int(key[0]), last, _half_toward_zero(total)))
+                out.append((int(key[0]), int(seq), _half_toward_zero(total)))
                 cnt, total = 0, 0
-        if last is not None:
-            self.state.update((cnt, total, last))
+        self.state.update((cnt, total))
         yield pd.DataFrame(out, columns=[self.key, "pair_end_id", "mean"], dtype="int64")
 
     def close(self) -> None:
@@ -172,15 +168,18 @@ class InactivityTimer(StatefulProcessor):
         pdf = pd.concat(list(rows), ignore_index=True).sort_values([self.time_us, self.seq], kind="stable")
         count, last, timer = self.state.get() if self.state.exists() else (0, None, None)
         out = []
+        pending = timer is not None  # whether the alert for the latest row is still to come
         for t in pdf[self.time_us].tolist():
-            if last is not None and t > last + self.timeout_us:
+            if pending and t > last + self.timeout_us:
                 out.append((key[0], last + self.timeout_us, count))
             count += 1
-            last = t if last is None else max(last, t)
+            if last is None or t > last:
+                last, pending = t, True
         if timer is not None:
             self.handle.deleteTimer(timer)
-        timer = -(-(last + self.timeout_us) // 1000)
-        self.handle.registerTimer(timer)
+        timer = -(-(last + self.timeout_us) // 1000) if pending else None
+        if pending:
+            self.handle.registerTimer(timer)
         self.state.update((count, last, timer))
         yield pd.DataFrame(out, columns=[self.key, "alert_us", "count"], dtype="int64")
 
@@ -304,13 +303,11 @@ class RunningSum(StatefulProcessor):
         self.seq, self.key, self.value, self.out, self.clock, self.ttl_us = seq, key, value, out, clock, ttl_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("sum", "total long, has_total boolean, last_seq long, last_clock long")
+        self.state = handle.getValueState("sum", "total long, has_total boolean, last_clock long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, [self.seq])
-        total, has, last_seq, last_clock = self.state.get() if self.state.exists() else (0, False, None, None)
-        if last_seq is not None:
-            pdf = pdf[pdf[self.seq] > last_seq]
+        total, has, last_clock = self.state.get() if self.state.exists() else (0, False, None)
         clocks = pdf[self.clock].tolist() if self.clock else [None] * len(pdf)
         values, sums = [], []
         for value, clock in zip(pdf[self.value].tolist(), clocks):
@@ -324,9 +321,7 @@ class RunningSum(StatefulProcessor):
             else:
                 values.append(None)
             sums.append(total if has else None)
-        if len(pdf):
-            last_seq = int(pdf[self.seq].iloc[-1])
-            self.state.update((int(total), bool(has), last_seq, last_clock))
+        self.state.update((int(total), bool(has), last_clock))
         yield pd.DataFrame({self.seq: pdf[self.seq].astype("int64").to_numpy(),
                             self.key: [int(key[0])] * len(pdf),
                             self.value: _nullable(values), self.out: _nullable(sums)})
@@ -347,13 +342,11 @@ class TotalsChangelog(StatefulProcessor):
         self.seq, self.value = seq, value
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("totals", "live long, total long, last_seq long")
+        self.state = handle.getValueState("totals", "live long, total long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, [self.seq])
-        live, total, last_seq = self.state.get() if self.state.exists() else (0, 0, None)
-        if last_seq is not None:
-            pdf = pdf[pdf[self.seq] > last_seq]
+        live, total = self.state.get() if self.state.exists() else (0, 0)
         out = []
         for seq, op, value in zip(pdf[self.seq].tolist(), pdf["op"].tolist(), pdf[self.value].tolist()):
             weight = 1 if op in ("+I", "+U") else -1
@@ -365,9 +358,8 @@ class TotalsChangelog(StatefulProcessor):
                 out.append((int(seq), 1, "+U", key[0], new_total))
             elif live > 0 >= new_live:
                 out.append((int(seq), 0, "-D", key[0], total))
-            live, total, last_seq = new_live, new_total, int(seq)
-        if last_seq is not None:
-            self.state.update((live, total, last_seq))
+            live, total = new_live, new_total
+        self.state.update((live, total))
         yield pd.DataFrame(out, columns=[self.seq, "sub", "op", "name", "total"])
 
     def close(self) -> None:

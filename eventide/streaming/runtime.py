@@ -8,12 +8,16 @@ batch retried after a failure replaces its own earlier attempt.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_SECONDS = 900
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_source(data_dir: str, name: str) -> str:
@@ -34,14 +38,26 @@ def table_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
 
 
-def await_done(query: StreamingQuery, timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query to drain its input; stop it and fail on timeout."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_seconds}s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def await_done(query: StreamingQuery) -> None:
+    """Wait until an ``availableNow`` query has drained its input; its failure is raised here."""
+    query.awaitTermination()
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Start streams inside with the RocksDB state store, which keyed processors need.
+
+    A stream copies the session's settings when it starts, so they are put back afterwards.
+    """
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def append_to_parquet(df: DataFrame, out: str, checkpoint: str, name: str | None = None,
@@ -53,7 +69,8 @@ def append_to_parquet(df: DataFrame, out: str, checkpoint: str, name: str | None
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with keyed_state(df.sparkSession):
+        return writer.start()
 
 
 class BatchLedger:
