@@ -62,7 +62,8 @@ def learn(labelled: DataFrame, per_language: int = 500) -> tuple[list[str], np.n
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("text", F.lit(29)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    drawn = rows.join(counts, "lang").where(draw * F.col("n") < per_language).select("text", "lang")
+    drawn = rows.join(F.broadcast(counts), "lang").where(  # a row for each language
+        draw * F.col("n") < per_language).select("text", "lang")
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
