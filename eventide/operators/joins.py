@@ -221,25 +221,13 @@ def session_join(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
                         *[F.col(f"_r.{n}") for n in right_cols.values()])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned unchanged and
-    joined with a shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup_join(df: DataFrame, dim: DataFrame, on: list[tuple[str, str]], how: str = "inner",
-                max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def lookup_join(df: DataFrame, dim: DataFrame, on: list[tuple[str, str]], how: str = "inner") -> DataFrame:
     """Join rows to a dimension table as it stands when the job runs.
 
-    The dimension is broadcast when its size check passes, so the large side is not
-    shuffled; a dimension over the limit falls back to a shuffle join.
+    Spark broadcasts the dimension if its measured size in bytes allows
+    (``spark.sql.autoBroadcastJoinThreshold``), and shuffles both sides otherwise.
     """
-    small = broadcast_if_small(dim, max_broadcast_rows)
-    return df.join(small, _cond(df, small, on), how)
+    return df.join(dim, _cond(df, dim, on), how)
 
 
 def enrich_first(probe: DataFrame, source: DataFrame, key: str, source_order: str, probe_order: str,

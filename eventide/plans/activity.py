@@ -22,12 +22,12 @@ from eventide.operators.lateness import on_time_window_sums, watermark_audit, wi
 from eventide.operators.scan import seq_bucket
 from eventide.plans.search import parsed_searches
 from eventide.sources.actions import clean_actions
-from eventide.sources.tables import Parsed, read_table
+from eventide.sources.tables import Parsed, read_table, store_parsed
 
 # Ranges of the arrival sequence scanned as one unit; bounds the rows of one window task.
 ACTION_ID_BUCKET = 1 << 20
 # Width of event-time buckets for per-user scans ordered by event time.
-EVENT_BUCKET_SECONDS = 6 * 3600.0
+EVENT_BUCKET_SECONDS = 600.0
 # Watermark delay, window size and allowed lateness of the lateness jobs.
 WATERMARK_DELAY_SECONDS = 3.0
 LATENESS_WINDOW_SECONDS = 10.0
@@ -47,8 +47,8 @@ def id_bucket() -> F.Column:
 
 
 def user_actions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned activity log (unusable rows go to the quarantine)."""
-    return actions(spark, data_dir)
+    """The cleaned activity log and the unusable rows, each written as a table; returns the log."""
+    return store_parsed(spark, cleaned(spark, data_dir), "actions").rows
 
 
 def user_running_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.changelog import ADDING, DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE
@@ -20,10 +22,10 @@ from eventide.operators.joins import asof_join, interval_join, lookup_join
 from eventide.operators.scan import Scan, keyed_scan, seq_bucket
 from eventide.sources.cdc import decode_rate_changelog
 from eventide.sources.orders import first_arrival
-from eventide.sources.tables import Parsed, read_table
+from eventide.sources.tables import Parsed, read_table, store_parsed
 
 # Width of the time buckets that spread a hot currency over tasks in ordered scans.
-RATE_BUCKET_SECONDS = 6 * 3600.0
+RATE_BUCKET_SECONDS = 600.0
 # Width of the tick_id ranges that spread a hot currency over tasks in tick-order scans.
 TICK_ID_BUCKET = 1 << 20
 
@@ -37,7 +39,8 @@ VALUED_COLUMNS = ["order_id", "user_id", "currency", "amount", "order_time", "co
 # ---- decoding and folding the change log -------------------------------------------------
 
 def decoded_changes(spark: SparkSession, data_dir: str) -> Parsed:
-    return decode_rate_changelog(read_table(spark, data_dir, "rate_changelog"))
+    """The change log as typed tables, decoded once: the changes, and the payloads set aside."""
+    return store_parsed(spark, decode_rate_changelog(read_table(spark, data_dir, "rate_changelog")), "rate-changes")
 
 
 def rate_cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,21 +48,24 @@ def rate_cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_changes(spark, data_dir).rows.select(*DECODED_COLUMNS)
 
 
-def current_table(changes: DataFrame) -> DataFrame:
-    """Fold a changelog into the table it describes, applying changes in arrival order.
-
-    The last change of a currency decides: an insert or update-after leaves its row, a delete
-    removes the currency. One grouped ``max_by`` per currency, combined before the shuffle.
-    """
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each currency in arrival order, deletes included."""
     last = changes.groupBy("currency").agg(F.max_by(
-        F.struct("op", "conversion_rate", "update_time", "version_time"),
-        F.struct(*CHANGE_ORDER)).alias("c"))
-    return last.where(F.col("c.op").isin(*ADDING)).select(
-        "currency", "c.conversion_rate", "c.update_time", "c.version_time")
+        F.struct(*CHANGE_ORDER, "op", "conversion_rate", "update_time", "version_time"), F.struct(*CHANGE_ORDER)).alias("c"))
+    return last.select("currency", "c.*")
+
+
+def live_rates(last: DataFrame) -> DataFrame:
+    """The currencies whose last change left a row; a delete removes the currency."""
+    return last.where(F.col("op").isin(*ADDING)).select("currency", "conversion_rate", "update_time", "version_time")
+
+
+SNAPSHOT_TIME = datetime(2025, 3, 16, tzinfo=timezone.utc)
 
 
-def rate_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_table(decoded_changes(spark, data_dir).rows)
+def rate_changelog_snapshot_at(spark: SparkSession, data_dir: str, at: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The rate table as it stood at an instant: only changes that had arrived by then count."""
+    return live_rates(last_changes(decoded_changes(spark, data_dir).rows.where(F.col("received_at") <= F.lit(at))))
 
 
 def version_intervals(changes: DataFrame, bucket_seconds: float = RATE_BUCKET_SECONDS) -> DataFrame:
@@ -146,6 +152,70 @@ def order_value_asof_cdc_left(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_orders(orders, rate_version_intervals(spark, data_dir), "left")
 
 
+#: Whole seconds since the epoch have at most this many bits until the year 2242.
+SECOND_BITS = 33
+
+
+def _arrived_by(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """order_id and booked, the last change of its currency at or before each order's time that had arrived with it.
+
+    This asks for the latest version time under a bound on the arrival time. Arrival seconds
+    are cut into blocks of 1, 2, 4, ... seconds; all seconds before an order's own make up at
+    most one block of each length. In each of these an as-of join finds the latest version,
+    and the order's own second is searched by itself.
+    """
+    change = F.struct("version_time", *CHANGE_ORDER, "op", "conversion_rate")
+    versions = changes.select("currency", "version_time", *CHANGE_ORDER, change.alias("change"),
+                              F.floor(F.unix_micros("received_at") / 1_000_000).cast("bigint").alias("second"))
+    probes = orders.select("order_id", "currency", "order_time", "received_at",
+                           F.floor(F.unix_micros("received_at") / 1_000_000).cast("bigint").alias("second"))
+
+    def blocks(bit: int, step: int) -> Column:
+        """(length, place) of the blocks where the second's bit for that length is ``bit``."""
+        place = [F.shiftright("second", k) for k in range(SECOND_BITS)]
+        return F.explode(F.filter(F.array(*[
+            F.when(p.bitwiseAND(F.lit(1)) == bit, F.struct(F.lit(k).alias("length"), (p - step).alias("place")))
+            for k, p in enumerate(place)]), lambda b: b.isNotNull())).alias("block")
+
+    before = asof_join(probes.select("order_id", "currency", "order_time", blocks(1, 1)),
+                       versions.select("currency", "version_time", *CHANGE_ORDER, "change", blocks(0, 0)), ["currency", "block"],
+                       "order_time", "version_time", {"change": "change"}, version_order=CHANGE_ORDER)
+    now = probes.join(versions.select(F.col("currency").alias("_currency"), F.col("second").alias("_second"), "change"),
+                      (F.col("currency") == F.col("_currency")) & (F.col("second") == F.col("_second"))
+                      & (F.col("change.version_time") <= F.col("order_time")) & (F.col("change.received_at") <= F.col("received_at")))
+    return before.select("order_id", "change").unionByName(now.select("order_id", "change")).groupBy("order_id").agg(
+        F.max("change").alias("booked"))
+
+
+def restated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order at the rate known when it arrived, and at the rate known in the end.
+
+    The two differ only where the order's final version arrived after the order, so only
+    these orders are looked up again.
+    """
+    final = asof_join(orders.select("order_id", "user_id", "currency", "amount", "order_time", "received_at"), changes, ["currency"],
+                      "order_time", "version_time", {"op": "final_op", "conversion_rate": "final", "received_at": "known_from"},
+                      version_order=CHANGE_ORDER, how="left", bucket_seconds=RATE_BUCKET_SECONDS)
+    overtaken = F.coalesce(F.col("known_from") > F.col("received_at"), F.lit(False))
+    early = _arrived_by(final.where(overtaken), changes).withColumnRenamed("order_id", "_order_id")
+    final_rate = F.when(F.col("final_op").isin(*ADDING), F.col("final"))
+    both = final.join(early, F.col("order_id") == F.col("_order_id"), "left").select(
+        "order_id", "user_id", "currency", "amount", "order_time", "received_at",
+        F.when(overtaken, F.when(F.col("booked.op").isin(*ADDING), F.col("booked.conversion_rate"))).otherwise(final_rate).alias("booked_rate"),
+        final_rate.alias("final_rate"))
+
+    def value(rate: str) -> Column:
+        return (F.col("amount").cast("decimal(10,0)") * F.col(rate)).cast("decimal(38,2)")
+
+    return both.select("*", value("booked_rate").alias("booked_value"), value("final_rate").alias("final_value"),
+                       (~F.col("booked_rate").eqNullSafe(F.col("final_rate"))).alias("restated"))
+
+
+def order_value_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders booked at a rate that late rate records have since corrected, beside all others."""
+    return restated_orders(currency_orders_first_arrival(spark, data_dir), decoded_changes(spark, data_dir).rows)
+
+
 def value_orders_at_ticks(orders: DataFrame, ticks: DataFrame, bucket_seconds: float = RATE_BUCKET_SECONDS) -> DataFrame:
     """Value orders at the latest tick at or before order time (ties: greatest tick_id)."""
     probe = orders.select("order_id", "currency", "amount", "order_time")

@@ -474,3 +474,62 @@ STREAM_PURCHASE_FIRST_SIGNUP_ENRICH_SQL = PURCHASE_FIRST_SIGNUP_ENRICH_SQL
 STREAM_USER_RUNNING_VALUE_SUM_SQL = USER_RUNNING_VALUE_SUM_SQL
 STREAM_USER_EXPIRING_VALUE_SUM_SQL = USER_EXPIRING_VALUE_SUM_SQL
 STREAM_SCORE_TOTALS_CHANGELOG_SQL = SCORE_TOTALS_CHANGELOG_SQL
+
+RATE_CHANGELOG_SNAPSHOT_AT_SQL = f"""SELECT currency, conversion_rate, update_time, version_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY currency ORDER BY received_at DESC, kafka_partition DESC,
+           kafka_offset DESC, sub DESC) AS rn FROM ({DECODED_RATES})
+    WHERE received_at <= TIMESTAMPTZ '2025-03-16 00:00:00+00') WHERE rn = 1 AND op IN ('+I', '+U')"""
+
+ORDER_VALUE_RESTATEMENT_SQL = f"""
+WITH changes AS MATERIALIZED (
+  SELECT *, row_number() OVER (ORDER BY version_time, received_at, kafka_partition, kafka_offset, sub) AS place,
+         CASE WHEN op IN ('+I', '+U') THEN conversion_rate END AS rate FROM ({DECODED_RATES})),
+places AS (
+  SELECT o.order_id, max(c.place) AS final_place, max(c.place) FILTER (WHERE c.received_at <= o.received_at) AS booked_place
+  FROM ({FIRST_ORDERS}) o JOIN changes c ON c.currency = o.currency AND c.version_time <= o.order_time GROUP BY o.order_id)
+SELECT o.order_id, o.user_id, o.currency, o.amount, o.order_time, o.received_at, b.rate AS booked_rate, f.rate AS final_rate,
+       CAST(o.amount * b.rate AS DECIMAL(38,2)) AS booked_value, CAST(o.amount * f.rate AS DECIMAL(38,2)) AS final_value,
+       b.rate IS DISTINCT FROM f.rate AS restated
+FROM ({FIRST_ORDERS}) o LEFT JOIN places p ON p.order_id = o.order_id
+LEFT JOIN changes b ON b.place = p.booked_place LEFT JOIN changes f ON f.place = p.final_place"""
+
+SEARCH_WORD_REVENUE_SQL = f"""
+WITH searches AS MATERIALIZED (SELECT * FROM ({PARSED_SEARCHES})),
+credited AS (
+  SELECT a.action_id, any_value(a.value) AS value,
+         arg_max(s.word, (s.search_time, s.received_at, s.kafka_partition, s.kafka_offset)) AS word
+  FROM ({CLEAN_ACTIONS}) a LEFT JOIN searches s ON s.user_id = a.user_id AND s.search_time <= a.event_time
+  WHERE a.action = 'purchase' GROUP BY a.action_id)
+SELECT word, sum(s)::BIGINT AS searches, sum(p)::BIGINT AS purchases, coalesce(sum(v), 0)::BIGINT AS revenue FROM (
+  SELECT word, 1 AS s, 0 AS p, NULL AS v FROM searches UNION ALL SELECT word, 0, 1, value FROM credited) GROUP BY word"""
+
+USER_PROFILE_SQL = f"""
+WITH feeds AS (
+  SELECT user_id, event_time AS seen, 'a' AS feed, NULL::DECIMAL(38,2) AS value, NULL::INTEGER AS price FROM ({CLEAN_ACTIONS})
+  UNION ALL SELECT user_id, search_time, 's', NULL, NULL FROM ({PARSED_SEARCHES})
+  UNION ALL SELECT user_id, order_time, 'o', value, NULL FROM ({VALUED_ORDERS_LEFT})
+  UNION ALL SELECT user_id, order_time, 't', NULL, seat_price FROM ({PRICED_TICKETS}))
+SELECT user_id, min(seen) AS first_seen, max(seen) AS last_seen, count(*) FILTER (WHERE feed = 'a') AS n_actions,
+       count(*) FILTER (WHERE feed = 's') AS n_searches, count(*) FILTER (WHERE feed = 'o') AS n_orders,
+       coalesce(sum(value), 0)::DECIMAL(38,2) AS order_spend, count(*) FILTER (WHERE feed = 't') AS n_tickets,
+       coalesce(sum(price), 0)::BIGINT AS seat_spend,
+       user_id IN (SELECT user_id FROM control_rules WHERE lower(kind) = 'block' AND user_id IS NOT NULL) AS blocked
+FROM feeds WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+
+def _intake(feed: str, key: str, accepted: str) -> str:
+    """Delivered, distinct and rejected records of a feed by day; ``accepted`` selects the keys of its good records."""
+    return f"""SELECT '{feed}' AS feed, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, sum(n)::BIGINT AS delivered,
+        count(*) AS records, count(*) FILTER (WHERE NOT good) AS rejected FROM (
+          SELECT {key}, any_value(received_at) AS received_at, count(*) AS n, ({key}) IN ({accepted}) AS good
+          FROM {feed} GROUP BY {key}) GROUP BY ALL"""
+
+
+_OFFSET = "kafka_partition, kafka_offset"
+FEED_INTAKE_REPORT_SQL = " UNION ALL ".join([
+    _intake("user_actions", "action_id", f"SELECT action_id FROM ({CLEAN_ACTIONS})"),
+    _intake("search_log", _OFFSET, f"SELECT ({_OFFSET}) FROM ({PARSED_SEARCHES})"),
+    _intake("rate_changelog", _OFFSET, f"SELECT ({_OFFSET}) FROM ({DECODED_RATES}) UNION SELECT ({_OFFSET}) FROM rate_changelog WHERE payload IS NULL"),
+    _intake("seat_price_log", "line_no", f"SELECT line_no FROM ({PARSED_PRICES})"),
+    _intake("score_changes", "line_no", f"SELECT line_no FROM ({PARSED_SCORES})"),
+])

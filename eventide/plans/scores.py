@@ -9,7 +9,7 @@ from eventide.operators.aggregates import changelog_totals, totals_changelog
 from eventide.operators.changelog import snapshot
 from eventide.operators.scan import seq_bucket
 from eventide.sources.changelog_csv import parse_score_changes
-from eventide.sources.tables import Parsed, read_table
+from eventide.sources.tables import Parsed, read_table, store_parsed
 
 # Ranges of line_no scanned as one unit when totals are replayed line by line.
 LINE_NO_BUCKET = 1 << 20
@@ -20,8 +20,8 @@ def parsed_scores(spark: SparkSession, data_dir: str) -> Parsed:
 
 
 def score_changelog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed score changes, one per valid line (bad lines go to the quarantine)."""
-    return parsed_scores(spark, data_dir).rows.select("line_no", "op", "name", "score")
+    """Typed score changes and the bad lines, each written as a table; returns the changes."""
+    return store_parsed(spark, parsed_scores(spark, data_dir), "scores").rows.select("line_no", "op", "name", "score")
 
 
 def score_changelog_totals(spark: SparkSession, data_dir: str) -> DataFrame:

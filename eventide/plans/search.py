@@ -13,10 +13,10 @@ from eventide.functions.times import floor_time, time_bucket, utc_day, window_bo
 from eventide.operators.aggregates import approx_distinct, idle_count_changelog
 from eventide.operators.ranking import top_n
 from eventide.sources.search_log import parse_search_log
-from eventide.sources.tables import Parsed, read_table
+from eventide.sources.tables import Parsed, read_table, store_parsed
 
 # Width of the processing-time buckets for per-user scans in arrival order.
-ARRIVAL_BUCKET_SECONDS = 6 * 3600.0
+ARRIVAL_BUCKET_SECONDS = 600.0
 # Session conf key holding the label prefix of ``search_word_labels``.
 LABEL_PREFIX_CONF = "eventide.search.labelPrefix"
 
@@ -26,8 +26,8 @@ def parsed_searches(spark: SparkSession, data_dir: str) -> Parsed:
 
 
 def search_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed searches, one per record (bad lines go to the quarantine)."""
-    return parsed_searches(spark, data_dir).rows.select(
+    """Typed searches, one per record, and the bad lines, each written as a table; returns the searches."""
+    return store_parsed(spark, parsed_searches(spark, data_dir), "searches").rows.select(
         "kafka_partition", "kafka_offset", "search_time", "user_id", "word")
 
 

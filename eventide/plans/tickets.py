@@ -15,7 +15,7 @@ from eventide.functions.changelog import ADDING, weight
 from eventide.functions.times import utc_day
 from eventide.operators.joins import asof_join, interval_join, regular_join
 from eventide.sources.changelog_csv import parse_seat_price_log
-from eventide.sources.tables import Parsed, read_table
+from eventide.sources.tables import Parsed, read_table, store_parsed
 
 ORDER_COLUMNS = ["order_id", "movie_id", "order_time"]
 PRICE_COLUMNS = ["line_no", "seat_price", "price_time"]
@@ -29,8 +29,8 @@ def parsed_prices(spark: SparkSession, data_dir: str) -> Parsed:
 
 
 def seat_price_changelog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed seat price changes, one per valid line (bad lines go to the quarantine)."""
-    return parsed_prices(spark, data_dir).rows.select("line_no", "op", "order_id", "seat_price", "price_time")
+    """Typed seat price changes and the bad lines, each written as a table; returns the changes."""
+    return store_parsed(spark, parsed_prices(spark, data_dir), "seat-prices").rows.select("line_no", "op", "order_id", "seat_price", "price_time")
 
 
 def price_records(changes: DataFrame) -> DataFrame:

@@ -28,5 +28,5 @@ def clean_actions(raw: DataFrame) -> Parsed:
     reason = (F.when(F.col("user_id").isNull(), F.lit("missing user_id"))
               .when(F.col("action").isNull(), F.lit("missing action"))
               .otherwise(F.lit("missing event_time")))
-    quarantine = once.where(~usable).select("action_id", reason.alias("reason"))
+    quarantine = once.where(~usable).select("action_id", "received_at", reason.alias("reason"))
     return Parsed(rows.select(*ACTION_COLUMNS), quarantine)

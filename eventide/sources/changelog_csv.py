@@ -53,13 +53,13 @@ def parse_changelog_lines(raw: DataFrame, fields: list[tuple[str, str]], keep: l
                            [*keep, F.col("_line").alias("line")])
 
 
-def parse_seat_price_log(raw: DataFrame, offset: str = "+08:00") -> Parsed:
-    """Seat price changes: line_no, op, order_id, seat_price, price_time."""
+def parse_seat_price_log(raw: DataFrame, offset: str = "+08:00", keep: tuple[str, ...] = ("line_no",)) -> Parsed:
+    """Seat price changes: the columns in keep, op, order_id, seat_price, price_time."""
     return parse_changelog_lines(
         raw, [("order_id", "bigint"), ("seat_price", "int"), ("price_time", "timestamp")],
-        keep=["line_no"], offset=offset)
+        keep=list(keep), offset=offset)
 
 
-def parse_score_changes(raw: DataFrame) -> Parsed:
-    """Player score changes: line_no, op, name, score."""
-    return parse_changelog_lines(raw, [("name", "string"), ("score", "int")], keep=["line_no"])
+def parse_score_changes(raw: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> Parsed:
+    """Player score changes: the columns in keep, op, name, score."""
+    return parse_changelog_lines(raw, [("name", "string"), ("score", "int")], keep=list(keep))

@@ -32,4 +32,4 @@ def parse_search_log(raw: DataFrame, offset: str = "+08:00") -> Parsed:
               .when(F.col("user_id").isNull(), F.lit("bad user id")))
     return split_on_reason(typed, reason,
                            ["kafka_partition", "kafka_offset", "received_at", "search_time", "user_id", "word"],
-                           ["kafka_partition", "kafka_offset"] + [F.col("line")])
+                           ["kafka_partition", "kafka_offset", "received_at", "line"])

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import job_folder
+
 
 @dataclass(frozen=True)
 class Parsed:
@@ -21,6 +23,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table to ``folder`` and return it as read back."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def store_parsed(spark: SparkSession, parsed: Parsed, job: str) -> Parsed:
+    """Write a parser's rows and its quarantine as tables of a fresh run of ``job``."""
+    folder = job_folder(spark, job)
+    return Parsed(stored(parsed.rows, f"{folder}/rows"), stored(parsed.quarantine, f"{folder}/quarantine"))
+
+
 def pick_rows(df: DataFrame, cond: Column, packed: Column) -> DataFrame:
     """The fields of struct ``packed`` for the rows of ``df`` where ``cond`` holds.
 

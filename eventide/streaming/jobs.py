@@ -30,7 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.times import floor_time, plus_seconds, time_bucket, window_bounds
 from eventide.operators.keyed import route
 from eventide.operators.scan import Scan, keyed_scan, seq_bucket
-from eventide.plans.rates import current_rate_lookup, first_orders, value_orders, version_intervals
+from eventide.plans.rates import (
+    amount_per_window, current_rate_lookup, first_orders, last_changes, live_rates, value_orders, version_intervals)
 from eventide.plans.tickets import price_at_order_time
 from eventide.session import job_folder
 from eventide.sources.actions import normalise_action
@@ -48,10 +49,7 @@ from eventide.streaming.runtime import (
 # package installed on every node (they depend on pandas and pyspark only).
 cloudpickle.register_pickle_by_value(processors)
 
-ARRIVAL_BUCKET_SECONDS = 6 * 3600.0
-# Redelivered activity records arrive shortly after the original; their dedupe state is
-# kept for this long in arrival time.
-REDELIVERY_WINDOW = "1 hour"
+ARRIVAL_BUCKET_SECONDS = 60.0
 SEQ_BUCKET = 1 << 20
 
 
@@ -443,6 +441,40 @@ def order_value_stream(spark: SparkSession, orders_source: str, orders_schema: T
             .trigger(availableNow=True).start())
 
 
+def current_rates_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the current rate table up to date with the change log.
+
+    Each micro-batch merges its changes into the table the batch before it left: one row per
+    currency, its last change in arrival order. Deletes stay in it as rows of their own, so
+    an older change that comes in late cannot bring a currency back. ``read_current_rates``
+    leaves them out. Redelivered records cannot change a maximum.
+    """
+    ledger = BatchLedger(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_rate_changelog(batch)
+        ledger.write(decoded.quarantine, "quarantine", batch_id)
+        before = ledger.read_batch("current", batch_id - 1, CHANGE_SCHEMA)
+        changes = last_changes(decoded.rows.select(*CHANGE_SCHEMA.fieldNames()).unionByName(before))
+        ledger.write(changes.select(*CHANGE_SCHEMA.fieldNames()), "current", batch_id)
+
+    return (read_stream(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+
+
+def read_current_rates(spark: SparkSession, root: str) -> DataFrame:
+    ledger = BatchLedger(spark, root)
+    return live_rates(ledger.read_batch("current", ledger.last_batch("current"), CHANGE_SCHEMA))
+
+
+def rate_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = job_folder(spark, "rate_current_table")
+    await_done(current_rates_stream(spark, table_source(data_dir, "rate_changelog"),
+                                    table_schema(spark, data_dir, "rate_changelog"), root))
+    return read_current_rates(spark, root)
+
+
 def _value(ledger: BatchLedger, orders: DataFrame, upto: int | None) -> DataFrame:
     changes = ledger.read_all("changes", CHANGE_SCHEMA, upto)
     return value_orders(first_orders(orders), version_intervals(changes), "left")
@@ -597,8 +629,8 @@ def buffered_action_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def once_per_action(raw: DataFrame) -> DataFrame:
-    """Drop redelivered copies of activity records across micro-batches, with bounded state."""
-    return raw.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["action_id"])
+    """Drop redelivered copies of activity records, however late they come; seen ids stay in state."""
+    return raw.dropDuplicates(["action_id"])
 
 
 # ---- lookup, window join and routing on streams -------------------------------------------
@@ -614,7 +646,7 @@ def rate_lookup_stream(spark: SparkSession, orders_source: str, orders_schema: T
     """Enrich each order, once per order id, with the rate table as it stands when its batch runs.
 
     The rate table is read again in every micro-batch, so updates to it apply to later
-    orders; it is broadcast only after its size check passes.
+    orders.
     """
     ledger = BatchLedger(spark, root)
     orders = read_stream(spark, orders_source, orders_schema, max_files_per_trigger).dropDuplicates(["order_id"])
@@ -637,25 +669,21 @@ def stream_order_current_rate_lookup(spark: SparkSession, data_dir: str) -> Data
 
 def click_search_window_stream(spark: SparkSession, actions_source: str, actions_schema: T.StructType,
                                searches_source: str, searches_schema: T.StructType, out: str, checkpoint: str,
-                               window_seconds: float = 10.0, delay: str = "1 hour") -> StreamingQuery:
+                               window_seconds: float = 10.0) -> StreamingQuery:
     """Pair each user's clicks and searches in the same tumbling event-time window, as they arrive.
 
-    Both sides carry watermarks, and the join condition bounds the time distance by the
-    window size, so Spark evicts rows from the join state once no partner can still come.
-    Rows behind a watermark on arrival are dropped, as a streaming join must.
+    Activity can arrive days late, so there is no watermark: both sides stay in the join
+    state on disk, spread by user and window, and every pair is found.
     """
     clicks = (_usable_actions(read_stream(spark, actions_source, actions_schema))
               .where(F.col("action") == "click")
               .select("user_id", "action_id", F.col("event_time").alias("click_time"))
-              .withWatermark("click_time", delay).dropDuplicatesWithinWatermark(["action_id"])
+              .dropDuplicates(["action_id"])
               .select("*", *window_bounds(F.col("click_time"), window_seconds)))
     searches = (parse_search_log(read_stream(spark, searches_source, searches_schema)).rows
                 .select(F.col("user_id").alias("_search_user"), "kafka_partition", "kafka_offset", "search_time",
-                        "word", floor_time(F.col("search_time"), window_seconds).alias("_search_window"))
-                .withWatermark("search_time", delay))
-    cond = ((F.col("user_id") == F.col("_search_user")) & (F.col("window_start") == F.col("_search_window"))
-            & F.col("search_time").between(plus_seconds(F.col("click_time"), -window_seconds),
-                                           plus_seconds(F.col("click_time"), window_seconds)))
+                        "word", floor_time(F.col("search_time"), window_seconds).alias("_search_window")))
+    cond = (F.col("user_id") == F.col("_search_user")) & (F.col("window_start") == F.col("_search_window"))
     joined = clicks.join(searches, cond, "inner").select(
         "user_id", "window_start", "window_end", "action_id", "click_time", "kafka_partition", "kafka_offset",
         "search_time", "word")
@@ -837,47 +865,80 @@ def stream_score_totals_changelog(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(f"{folder}/out")
 
 
-# ---- built-in windowed aggregation --------------------------------------------------------
+# ---- windows that late rows still reach ---------------------------------------------------
 
-def tumbling_amount_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
-                           window_seconds: float = 10.0, delay: str = "10 seconds") -> StreamingQuery:
-    """Order amount per currency and tumbling window of order time, appended as windows close.
+def tumbling_amount_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
+                           window_seconds: float = 10.0, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Order amount per currency and tumbling window of order time, whenever the orders arrive.
 
-    Redelivered orders are dropped within the watermark (copies share their order time), and
-    a window is written once the watermark - the greatest order time minus ``delay`` - has
-    passed its end; orders behind the watermark on arrival are dropped. Windows still open
-    when a run ends stay in the checkpointed state and are written by a later run.
+    Each micro-batch appends what its own orders add to their windows; ``read_amounts`` adds
+    these parts up. So no window has to close, and an order counts however late it is.
     """
-    orders = (read_stream(spark, source, schema).withWatermark("order_time", delay)
-              .dropDuplicatesWithinWatermark(["order_id"]).where(F.col("currency").isNotNull()))
-    size = f"{int(window_seconds)} seconds"
-    sums = orders.groupBy("currency", F.window("order_time", size)).agg(
-        F.sum(F.col("amount").cast("bigint")).alias("total_amount"), F.count(F.lit(1)).alias("n_orders"))
-    return append_to_parquet(sums.select("currency", F.col("window.start").alias("window_start"),
-                                         F.col("window.end").alias("window_end"), "total_amount", "n_orders"),
-                             out, checkpoint)
+    ledger = BatchLedger(spark, root)
+    orders = read_stream(spark, source, schema, max_files_per_trigger).dropDuplicates(["order_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ledger.write(amount_per_window(batch, window_seconds), "parts", batch_id)
+
+    return (orders.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+AMOUNT_SCHEMA = T.StructType([T.StructField("currency", T.StringType()), T.StructField("window_start", T.TimestampType()),
+                              T.StructField("window_end", T.TimestampType()), T.StructField("total_amount", T.LongType()),
+                              T.StructField("n_orders", T.LongType())])
+
+
+def read_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """The windows as they stand after all batches so far."""
+    parts = BatchLedger(spark, root).read_all("parts", AMOUNT_SCHEMA)
+    return parts.groupBy("currency", "window_start", "window_end").agg(
+        F.sum("total_amount").alias("total_amount"), F.sum("n_orders").alias("n_orders"))
 
 
 def stream_currency_amount_tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _run(spark, "stream_currency_amount_tumbling_sum", lambda out, ck: tumbling_amount_stream(
-        spark, table_source(data_dir, "currency_orders"), table_schema(spark, data_dir, "currency_orders"), out, ck))
-    return spark.read.parquet(f"{folder}/out")
+    root = job_folder(spark, "stream_currency_amount_tumbling_sum")
+    await_done(tumbling_amount_stream(spark, table_source(data_dir, "currency_orders"),
+                                      table_schema(spark, data_dir, "currency_orders"), root))
+    return read_amounts(spark, root)
+
+
+LATEST_ACTION_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
+                                     T.StructField("window_end", T.TimestampType()), T.StructField("action_id", T.LongType()),
+                                     T.StructField("action", T.StringType()), T.StructField("event_time", T.TimestampType())])
 
 
-def latest_action_window_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
-                                window_seconds: float = 14.0, delay: str = "10 seconds") -> StreamingQuery:
-    """Per user and tumbling event-time window, the action with the latest event time (ties: the
-    earlier arrival), appended once the watermark closes the window."""
-    rows = (_usable_actions(read_stream(spark, source, schema)).withWatermark("event_time", delay)
-            .dropDuplicatesWithinWatermark(["action_id"]))
-    best = rows.groupBy("user_id", F.window("event_time", f"{int(window_seconds)} seconds")).agg(F.max_by(
+def _latest_action(rows: DataFrame) -> DataFrame:
+    """Per user and window, the action with the latest event time (ties: the earlier arrival)."""
+    best = rows.groupBy("user_id", "window_start", "window_end").agg(F.max_by(
         F.struct("action_id", "action", "event_time"), F.struct("event_time", -F.col("action_id"))).alias("a"))
-    return append_to_parquet(best.select("user_id", F.col("window.start").alias("window_start"),
-                                         F.col("window.end").alias("window_end"),
-                                         "a.action_id", "a.action", "a.event_time"), out, checkpoint)
+    return best.select("user_id", "window_start", "window_end", "a.*")
+
+
+def latest_action_window_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
+                                window_seconds: float = 14.0, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Latest action per user and tumbling event-time window, whenever the actions arrive.
+
+    Each micro-batch appends the latest of its own actions, and ``read_latest_actions`` takes
+    the latest of these. Redelivered copies cannot change a maximum, so no state is kept.
+    """
+    ledger = BatchLedger(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _usable_actions(batch).select("*", *window_bounds(F.col("event_time"), window_seconds))
+        ledger.write(_latest_action(rows), "parts", batch_id)
+
+    return (read_stream(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+
+
+def read_latest_actions(spark: SparkSession, root: str) -> DataFrame:
+    """The windows as they stand after all batches so far."""
+    return _latest_action(BatchLedger(spark, root).read_all("parts", LATEST_ACTION_SCHEMA))
 
 
 def stream_user_latest_action_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _run(spark, "stream_user_latest_action_window", lambda out, ck: latest_action_window_stream(
-        spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"), out, ck))
-    return spark.read.parquet(f"{folder}/out")
+    root = job_folder(spark, "stream_user_latest_action_window")
+    await_done(latest_action_window_stream(spark, table_source(data_dir, "user_actions"),
+                                           table_schema(spark, data_dir, "user_actions"), root))
+    return read_latest_actions(spark, root)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.changelog import snapshot
-from eventide.operators.joins import broadcast_if_small, lookup_join
+from eventide.operators.joins import lookup_join
 from eventide.operators.scan import Scan, keyed_scan, seq_bucket
 from eventide.sources.readers import conform, read_records
 from tests.compare import rows_of
@@ -78,14 +78,11 @@ def test_conform_by_position(spark):
     assert [tuple(r) for r in out.collect()] == [(1, 2.5), (None, None)]
 
 
-def test_broadcast_only_below_the_limit(spark):
+def test_lookup_keeps_rows_that_the_dimension_lists(spark):
     dim = spark.createDataFrame([(i, f"n{i}") for i in range(10)], "k int, name string")
     facts = spark.createDataFrame([(i % 12,) for i in range(50)], "fk int")
-    small = lookup_join(facts, dim, [("fk", "k")], max_broadcast_rows=10)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString() or \
-        "Broadcast" in small._jdf.queryExecution().optimizedPlan().toString()
-    assert small.count() == sum(1 for i in range(50) if i % 12 < 10)
-    assert broadcast_if_small(dim, 9) is dim
+    assert lookup_join(facts, dim, [("fk", "k")]).count() == sum(1 for i in range(50) if i % 12 < 10)
+    assert lookup_join(facts, dim, [("fk", "k")], "left").where("name IS NULL").count() == sum(1 for i in range(50) if i % 12 >= 10)
 
 
 def test_session_ids_across_buckets(spark):

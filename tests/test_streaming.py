@@ -205,17 +205,31 @@ def test_buffered_export_calls_the_receiver_per_chunk(spark, data_dir):
     assert flat == sorted(flat)
 
 
-def test_tumbling_stream_writes_the_windows_its_watermark_closed(spark, data_dir):
-    got = jobs.stream_currency_amount_tumbling_sum(spark, data_dir)
-    batch = rates.currency_amount_tumbling_sum(spark, data_dir)
-    last = rates.currency_orders_first_arrival(spark, data_dir).agg(F.max("order_time")).first()[0]
-    closed = batch.where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 10 SECONDS"))
-    same(got, closed, ["currency", "window_start", "window_end", "total_amount", "n_orders"])
-
-
-def test_latest_action_stream_writes_closed_windows(spark, data_dir):
-    got = jobs.stream_user_latest_action_window(spark, data_dir)
-    batch = activity.user_latest_action_window(spark, data_dir)
-    last = activity.actions(spark, data_dir).agg(F.max("event_time")).first()[0]
-    closed = batch.where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 10 SECONDS"))
-    same(got, closed, ["user_id", "window_start", "window_end", "action_id", "action", "event_time"])
+def in_any_order(spark, data_dir, table, seq, start):
+    """Run a stream once per part of a stored table, the latest part first."""
+    folder, staged = split_into_runs(spark, data_dir, table, seq, 3)
+    schema = table_schema(spark, data_dir, table)
+    for part, path in reversed(staged):
+        land(spark, part, path, f"{folder}/feed")
+        await_done(start(f"{folder}/feed", schema, f"{folder}/job"))
+    return f"{folder}/job"
+
+
+def test_window_amounts_count_late_orders(spark, data_dir):
+    root = in_any_order(spark, data_dir, "currency_orders", "order_id", lambda *a: jobs.tumbling_amount_stream(spark, *a))
+    same(jobs.read_amounts(spark, root), rates.currency_amount_tumbling_sum(spark, data_dir),
+         ["currency", "window_start", "window_end", "total_amount", "n_orders"])
+
+
+def test_latest_actions_take_late_rows(spark, data_dir):
+    root = in_any_order(spark, data_dir, "user_actions", "action_id", lambda *a: jobs.latest_action_window_stream(spark, *a))
+    same(jobs.read_latest_actions(spark, root), activity.user_latest_action_window(spark, data_dir),
+         ["user_id", "window_start", "window_end", "action_id", "action", "event_time"])
+
+
+def test_current_rates_are_merged_over_runs(spark, data_dir):
+    root = in_any_order(spark, data_dir, "rate_changelog", "kafka_offset", lambda *a: jobs.current_rates_stream(spark, *a))
+    changes = rates.decoded_changes(spark, data_dir).rows
+    same(jobs.read_current_rates(spark, root), rates.live_rates(rates.last_changes(changes)),
+         ["currency", "conversion_rate", "update_time", "version_time"])
+    assert BatchLedger(spark, root).last_batch("quarantine") == 2
