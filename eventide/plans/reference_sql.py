@@ -452,11 +452,14 @@ WINDOW_REFIRINGS_WITH_LATENESS_SQL = f"""WITH c AS (
       ON c.user_id = f.user_id AND c.window_start = f.window_start
      AND (c.kind = 'on' OR (c.kind = 're' AND c.action_id <= f.f_id))"""
 
-VIEW_PURCHASE_SESSION_JOIN_SQL = f"""WITH r AS (
-      SELECT action_id, user_id, action, event_time, value FROM ({CLEAN_ACTIONS}) WHERE action IN ('view', 'purchase')),
-    l AS (SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, action_id) AS prev FROM r),
+
+
+def _session_pairs(rows: str) -> str:
+    """Views and purchases (``action``) of one user and session, from rows of both kinds."""
+    return f"""WITH r AS ({rows}),
+    l AS (SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, action, action_id) AS prev FROM r),
     s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time > prev + INTERVAL 5 SECOND THEN 1 ELSE 0 END)
-                    OVER (PARTITION BY user_id ORDER BY event_time, action_id ROWS UNBOUNDED PRECEDING) AS seg FROM l),
+                    OVER (PARTITION BY user_id ORDER BY event_time, action, action_id ROWS UNBOUNDED PRECEDING) AS seg FROM l),
     b AS (SELECT user_id, seg, min(event_time) AS session_start, max(event_time) + INTERVAL 5 SECOND AS session_end
           FROM s GROUP BY ALL)
     SELECT v.user_id, b.session_start, b.session_end, v.action_id AS view_id, v.event_time AS view_time,
@@ -464,6 +467,14 @@ VIEW_PURCHASE_SESSION_JOIN_SQL = f"""WITH r AS (
     FROM s v JOIN s p ON v.user_id = p.user_id AND v.seg = p.seg AND v.action = 'view' AND p.action = 'purchase'
     JOIN b ON b.user_id = v.user_id AND b.seg = v.seg"""
 
+
+VIEW_PURCHASE_SESSION_JOIN_SQL = _session_pairs(
+    f"SELECT action_id, user_id, action, event_time, value FROM ({CLEAN_ACTIONS}) WHERE action IN ('view', 'purchase')")
+STREAM_VIEW_PURCHASE_SESSION_JOIN_SQL = _session_pairs("""
+    SELECT DISTINCT view_id AS action_id, user_id, 'view' AS action, view_time AS event_time, NULL AS value FROM shop_views WHERE user_id IS NOT NULL
+    UNION ALL SELECT DISTINCT purchase_id, user_id, 'purchase', purchase_time, value FROM shop_purchases WHERE user_id IS NOT NULL""")
+STREAM_ORDER_VALUE_ASOF_TICKS_SQL = ORDER_VALUE_ASOF_TICKS_SQL
+
 # Streaming forms whose result, over a feed delivered in one batch, is their batch form's.
 STREAM_ORDER_CURRENT_RATE_LOOKUP_SQL = ORDER_CURRENT_RATE_LOOKUP_SQL
 STREAM_CLICK_SEARCH_WINDOW_JOIN_SQL = CLICK_SEARCH_WINDOW_JOIN_SQL

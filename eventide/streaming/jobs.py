@@ -306,7 +306,7 @@ def _tagged(df: DataFrame, side: str, key: F.Column) -> DataFrame:
                      F.struct(*[F.col(c) for c in df.columns]).alias(side))
 
 
-def _two_feeds(spark: SparkSession, first: tuple[str, str, T.StructType, F.Column],
+def two_feeds(spark: SparkSession, first: tuple[str, str, T.StructType, F.Column],
                second: tuple[str, str, T.StructType, F.Column]) -> DataFrame:
     """One stream of two tagged feeds; each record deduplicated by its feed-qualified key."""
     frames = []
@@ -336,7 +336,7 @@ def ticket_price_stream(spark: SparkSession, orders_source: str, orders_schema:
     change of its order id at or before that time; later kept lines cannot change it.
     """
     ledger = BatchLedger(spark, root)
-    feed = _two_feeds(spark, ("o", orders_source, orders_schema, F.col("order_id")),
+    feed = two_feeds(spark, ("o", orders_source, orders_schema, F.col("order_id")),
                       ("p", lines_source, lines_schema, F.col("line_no")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -409,7 +409,7 @@ def order_value_stream(spark: SparkSession, orders_source: str, orders_schema: T
     order time, so it cannot change the version that order matched.
     """
     ledger = BatchLedger(spark, root)
-    feed = _two_feeds(spark, ("o", orders_source, orders_schema, F.col("order_id")),
+    feed = two_feeds(spark, ("o", orders_source, orders_schema, F.col("order_id")),
                       ("r", rates_source, rates_schema,
                        F.concat_ws(":", F.col("kafka_partition"), F.col("kafka_offset"))))
 
