@@ -20,9 +20,10 @@ from eventide.functions.changelog import ADDING, DELETE, INSERT, UPDATE_AFTER, U
 from eventide.functions.times import floor_time, time_bucket, utc_day, window_bounds
 from eventide.operators.joins import asof_join, interval_join, lookup_join
 from eventide.operators.scan import Scan, keyed_scan, seq_bucket
+from eventide.session import job_folder
 from eventide.sources.cdc import decode_rate_changelog
 from eventide.sources.orders import first_arrival
-from eventide.sources.tables import Parsed, read_table, store_parsed
+from eventide.sources.tables import Parsed, read_table, store_parsed, stored
 
 # Width of the time buckets that spread a hot currency over tasks in ordered scans.
 RATE_BUCKET_SECONDS = 600.0
@@ -170,15 +171,13 @@ def _arrived_by(orders: DataFrame, changes: DataFrame) -> DataFrame:
     probes = orders.select("order_id", "currency", "order_time", "received_at",
                            F.floor(F.unix_micros("received_at") / 1_000_000).cast("bigint").alias("second"))
 
-    def blocks(bit: int, step: int) -> Column:
-        """(length, place) of the blocks where the second's bit for that length is ``bit``."""
-        place = [F.shiftright("second", k) for k in range(SECOND_BITS)]
-        return F.explode(F.filter(F.array(*[
-            F.when(p.bitwiseAND(F.lit(1)) == bit, F.struct(F.lit(k).alias("length"), (p - step).alias("place")))
-            for k, p in enumerate(place)]), lambda b: b.isNotNull())).alias("block")
+    def blocks(rows: DataFrame, bit: int) -> DataFrame:
+        """A row for each block length for which the second has ``bit``, with the place of the even block there."""
+        length = F.explode(F.expr(f"filter(sequence(0, {SECOND_BITS - 1}), k -> (shiftright(second, k) & 1) = {bit})"))
+        return rows.withColumn("length", length).withColumn("place", F.expr(f"shiftright(second, length) - {bit}"))
 
-    before = asof_join(probes.select("order_id", "currency", "order_time", blocks(1, 1)),
-                       versions.select("currency", "version_time", *CHANGE_ORDER, "change", blocks(0, 0)), ["currency", "block"],
+    before = asof_join(blocks(probes, 1).select("order_id", "currency", "order_time", "length", "place"), blocks(versions, 0),
+                       ["currency", "length", "place"],
                        "order_time", "version_time", {"change": "change"}, version_order=CHANGE_ORDER)
     now = probes.join(versions.select(F.col("currency").alias("_currency"), F.col("second").alias("_second"), "change"),
                       (F.col("currency") == F.col("_currency")) & (F.col("second") == F.col("_second"))
@@ -196,6 +195,7 @@ def restated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     final = asof_join(orders.select("order_id", "user_id", "currency", "amount", "order_time", "received_at"), changes, ["currency"],
                       "order_time", "version_time", {"op": "final_op", "conversion_rate": "final", "received_at": "known_from"},
                       version_order=CHANGE_ORDER, how="left", bucket_seconds=RATE_BUCKET_SECONDS)
+    final = stored(final, job_folder(final.sparkSession, "order-rates"))  # read twice below
     overtaken = F.coalesce(F.col("known_from") > F.col("received_at"), F.lit(False))
     early = _arrived_by(final.where(overtaken), changes).withColumnRenamed("order_id", "_order_id")
     final_rate = F.when(F.col("final_op").isin(*ADDING), F.col("final"))
