@@ -548,6 +548,9 @@ EXPORT_SCHEMA = T.StructType([T.StructField("action_id", T.LongType()), T.Struct
                               T.StructField("value", T.LongType())])
 
 
+CHUNK_SCHEMA = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("chunk", T.StringType())])
+
+
 def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, chunk_rows: int,
                            send: Callable[[str, list], None] | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -555,9 +558,9 @@ def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructTyp
 
     Rows are numbered in action_id order across batches (the count sent so far is carried in
     the ledger). All complete chunks of a batch go out in one distributed step: without
-    ``send`` they are written as partitions ``chunk=<id>`` of ``<root>/chunks``, replacing
-    only their own partitions; with ``send``, each executor calls ``send(chunk_id, rows)``
-    for the chunks it holds. Chunk ids are stable, so a retried batch re-sends the same
+    ``send`` they are written to the batch's folder of ``<root>/chunks``, many chunks to a
+    file, with their id in the column ``chunk``; with ``send``, each executor calls
+    ``send(chunk_id, rows)`` for the chunks it holds. Chunk ids are stable, so a retried batch re-sends the same
     chunks and an idempotent receiver keeps one copy. The incomplete tail waits in the
     ledger for the next batch; ``flush_export`` sends it when the input has ended.
     """
@@ -575,7 +578,7 @@ def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructTyp
             "chunk", F.floor((F.col("_pos") - 1 + sent) / chunk_rows).cast("bigint")).drop("_pos").persist()
         total = numbered.count()
         full = (sent + total) // chunk_rows
-        deliver_chunks(spark, numbered.where(F.col("chunk") < full), root, send)
+        deliver_chunks(ledger, numbered.where(F.col("chunk") < full), batch_id, send)
         ledger.write(numbered.where(F.col("chunk") >= full).drop("chunk"), "remainder", batch_id)
         ledger.write(spark.createDataFrame([(full * chunk_rows,)], count_schema), "sent", batch_id)
         numbered.unpersist()
@@ -584,13 +587,11 @@ def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructTyp
             .trigger(availableNow=True).start())
 
 
-def deliver_chunks(spark: SparkSession, chunks: DataFrame, root: str,
+def deliver_chunks(ledger: BatchLedger, chunks: DataFrame, batch_id: int | str,
                    send: Callable[[str, list], None] | None) -> None:
     """Hand every chunk (rows carrying a ``chunk`` id) to the receiver in one distributed step."""
     if send is None:
-        (chunks.withColumn("chunk", F.col("chunk").cast("string")).repartition("chunk").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk")
-         .parquet(f"{root}/chunks"))
+        ledger.write(chunks.withColumn("chunk", F.col("chunk").cast("string")), "chunks", batch_id)
         return
 
     def send_partition(rows) -> None:
@@ -616,7 +617,7 @@ def flush_export(spark: SparkSession, root: str, send: Callable[[str, list], Non
     """Send the incomplete last chunk, as chunk ``final``, once the input has ended."""
     ledger = BatchLedger(spark, root)
     tail = ledger.read_batch("remainder", ledger.last_batch("remainder"), EXPORT_SCHEMA)
-    deliver_chunks(spark, tail.withColumn("chunk", F.lit("final")), root, send)
+    deliver_chunks(ledger, tail.withColumn("chunk", F.lit("final")), "final", send)
 
 
 def buffered_action_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,7 +626,7 @@ def buffered_action_export(spark: SparkSession, data_dir: str) -> DataFrame:
     await_done(buffered_export_stream(spark, table_source(data_dir, "user_actions"),
                                       table_schema(spark, data_dir, "user_actions"), root, 1000))
     flush_export(spark, root)
-    return spark.read.parquet(f"{root}/chunks")
+    return BatchLedger(spark, root).read_all("chunks", CHUNK_SCHEMA)
 
 
 def once_per_action(raw: DataFrame) -> DataFrame:
