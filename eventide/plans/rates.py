@@ -241,8 +241,18 @@ def hourly_revenue(valued: DataFrame) -> DataFrame:
         F.sum("value").cast("decimal(38,2)").alias("total_value"))
 
 
+def replace_hours(revenue: DataFrame, folder: str) -> DataFrame:
+    """Write hourly revenue into the table at ``folder`` and return the table.
+
+    The hours in ``revenue`` replace those in the table, and all other hours stay as they are.
+    """
+    hours = revenue.withColumn("hour", F.floor(F.unix_micros("hour_start") / 3_600_000_000).cast("bigint"))
+    hours.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(folder)
+    return revenue.sparkSession.read.schema(hours.schema).parquet(folder).drop("hour")
+
+
 def hourly_currency_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_revenue(order_value_asof_cdc(spark, data_dir))
+    return replace_hours(hourly_revenue(order_value_asof_cdc(spark, data_dir)), job_folder(spark, "hourly-revenue"))
 
 
 def daily_spend(valued: DataFrame) -> DataFrame:
