@@ -191,7 +191,7 @@ def stream_orders_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_tick_interval_stream(spark: SparkSession, orders_source: str, orders_schema: T.StructType,
                                ticks_source: str, ticks_schema: T.StructType, out: str, checkpoint: str,
-                               minutes: float = 45.0, delay: str = "2 hours",
+                               minutes: float = 45.0, delay: str = "1 day",
                                bucket_seconds: float = 3600.0) -> StreamingQuery:
     """Stream-stream interval join of orders with ticks in [order_time, order_time + minutes].
 
