@@ -110,7 +110,7 @@ def log_weights(docs: DataFrame, model: pd.DataFrame) -> DataFrame:
 
 
 def dividing_weight(weights: DataFrame) -> float:
-    """The log weight that best parts wanted from unwanted labelled documents."""
+    """The log weight that best parts wanted from unwanted labelled documents; -inf if none parts them."""
     bins = F.round(F.greatest("log_weight", F.lit(LOWEST)) * 4) / 4
     seen = weights.where("wanted IS NOT NULL").groupBy(bins.alias("at")).agg(
         F.sum(F.col("wanted").cast("int")).alias("good"), F.sum((~F.col("wanted")).cast("int")).alias("bad")).toPandas().sort_values("at")
@@ -118,7 +118,8 @@ def dividing_weight(weights: DataFrame) -> float:
         return float("-inf")
     lost = seen["good"].cumsum() / seen["good"].sum()
     caught = seen["bad"].cumsum() / seen["bad"].sum()
-    return float(seen["at"].iloc[int((caught - lost).to_numpy().argmax())]) + 0.125
+    gain = (caught - lost).to_numpy()
+    return float(seen["at"].iloc[int(gain.argmax())]) + 0.125 if gain.max() > 0 else float("-inf")
 
 
 def resample(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, temperature: float = 0.01, seed: int = 5) -> DataFrame:
@@ -128,8 +129,8 @@ def resample(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, temp
     learn from. k is the number of documents on the wanted side of the weight that best parts
     the labels. ``temperature`` sets how much chance has a say: near 0 the weights decide, at 1
     it is plain importance resampling. Null and empty texts have log weight 0. Without labels of
-    both kinds all documents are kept. Repeated rows each take part; an id labelled twice is
-    wanted only if all its labels say so; other columns are ignored.
+    both kinds, or if no weight parts them, all documents are kept. Repeated rows each take part;
+    an id labelled twice is wanted only if all its labels say so; other columns are ignored.
     """
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     labels = labels.where("doc_id IS NOT NULL AND wanted IS NOT NULL").groupBy("doc_id").agg(F.min("wanted").alias("wanted"))

@@ -147,6 +147,14 @@ def test_quality_rejects_what_labels_reject(spark, docs, rows, none):
     assert quality.resample(none, labels).count() == 0
 
 
+def test_quality_keeps_all_when_no_weight_parts_the_labels(spark):
+    made = spark.createDataFrame([(i, " ".join(passage(6, 60))) for i in range(40)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(20)], "doc_id bigint, wanted boolean")
+    assert quality.resample(made, labels).where("kept").count() == 40
+    weights = spark.createDataFrame([(True, -3.0), (True, 0.0), (False, 0.0), (None, -9.0)], "wanted boolean, log_weight double")
+    assert quality.dividing_weight(weights) == float("-inf")
+
+
 def test_embedding_links_match_all_pairs(spark):
     pick = np.random.default_rng(7)
     centres = pick.normal(size=(20, 8))
