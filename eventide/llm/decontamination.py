@@ -105,7 +105,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     matches = spans.join(windows, "window").groupBy(*key).agg(
         F.array_sort(F.collect_set("span")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")), lambda sofar, span: F.struct(
-        (sofar["n"] + span["end"] - F.greatest(span["start"], sofar["upto"])).alias("n"), span["end"].alias("upto")), lambda sofar: sofar["n"])
+        (sofar["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], sofar["upto"]))).alias("n"),
+        F.greatest(span["end"], sofar["upto"]).alias("upto")), lambda sofar: sofar["n"])
     matches = matches.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), covered.cast("bigint").alias("n_hit"), "items", "spans")
     counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words(F.col("text"))).cast("bigint").alias("n_words"))
     return counted.join(matches, same(matches), "left").select(

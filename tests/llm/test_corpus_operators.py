@@ -90,6 +90,16 @@ def test_contamination_matches_search(spark, docs, rows, none):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_contamination_counts_nested_items_once(spark):
+    """Items of 3 and 2 words inside one of 13, and one that reaches over its end."""
+    text = [f"w{i}" for i in range(20)]
+    items = [(1, text[:13]), (2, text[2:5]), (3, text[3:5]), (4, text[11:15])]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id bigint, text string")
+    for chosen, n_hit in ((benchmark.where("item_id < 4"), 13), (benchmark, 15), (benchmark.where("item_id IN (2, 3)"), 3)):
+        found = decontamination.find_contamination(spark.createDataFrame([(1, " ".join(text))], "doc_id bigint, text string"), chosen)
+        assert found.first()["n_hit"] == n_hit
+
+
 def test_mix_reaches_targets(spark, docs, none):
     made = [(i, "w " * (i % 7 + 1), f"s{i % 4}" if i % 5 else None) for i in range(3000)]
     mix = mixing.mix_sources(spark.createDataFrame(made, "doc_id bigint, text string, source string")).toPandas()
