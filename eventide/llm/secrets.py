@@ -18,9 +18,20 @@ KINDS = ("assign", "access", "hex", "literal")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: name = "literal", "name": 'literal', name: bare-value, name = other_name
-PAIR = re.compile(r"""(?<![\w$.-])(?P<name>[A-Za-z_$][\w$.-]*)["'\]]*[ \t]*(?::=|=>|=|:)[ \t]*"""
+NAME = r"[A-Za-z_$][\w$.-]*+"
+#: Types that follow a name without a colon, as in Go and SQL.
+PLAIN_TYPE = r"(?i:\*?string|\[\]byte|text|n?(?:var)?char2?(?:[ \t]*\(\w+\))?)(?![\w$.-])"
+#: A type behind a colon, or a further name: str, Optional[str], string | null, &'static str, String?
+TYPE_ATOM = rf"""[&*]*(?:'\w+[ \t]+)?(?:mut[ \t]+)?["']?{NAME}(?:::{NAME})*+(?:\[[^=:;\n]{{0,200}}\]|<[^=:;\n]{{0,200}}>)?[?!]?["']?"""
+LINK = rf"""[?!]?[ \t]*[:=][ \t]*{TYPE_ATOM}(?:[ \t]*\|[ \t]*{TYPE_ATOM})*+(?=[ \t]+=(?![=>~])|=[ \t]*["'])"""
+#: name = "literal", "name": 'literal', name: bare-value, name = other_name; between name and
+#: literal there may be a type (name: type = "literal", name type = "literal") or more names (name = name = "literal").
+PAIR = re.compile(rf"""(?<![\w$.-])(?:(?P<declared>var|const)[ \t]+(?!{PLAIN_TYPE}))?(?P<name>{NAME})(?:\[\w*\])?["'\]]*"""
+                  rf"""(?P<more>[ \t]+{PLAIN_TYPE}(?=[ \t]*:?=)|(?(declared)[ \t]+{NAME}(?=[ \t]*=)|(?!))|(?:{LINK})*+)[ \t]*(?::=|=>|=|:)[ \t]*"""
                   r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"'`,;(){}\[\]]+))""")
+#: Words of types, which name no literal.
+TYPE_WORDS = {"str", "string", "text", "char", "varchar", "nvarchar", "varchar2", "nvarchar2", "byte", "bytes", "optional", "option", "final", "classvar", "any",
+              "none", "null", "undefined", "static", "mut"}
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How much a part of a name says that its value is secret.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 3, "apikey": 3, "credential": 3,
@@ -47,8 +58,9 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         value = pair[kind]
         span = literals.get(value) if kind == "bare" else None
         span = span or pair.span(kind)
-        literals[pair["name"]] = span
-        if name_score(pair["name"]) >= 2 and looks_random(text[slice(*span)]):
+        names = [pair["name"], *(n for n in re.findall(NAME, pair["more"]) if n.lower() not in TYPE_WORDS)]
+        literals.update(dict.fromkeys(names, span))
+        if max(map(name_score, names)) >= 2 and looks_random(text[slice(*span)]):
             found.add(span)
     return sorted(found)
 

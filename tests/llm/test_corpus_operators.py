@@ -130,6 +130,27 @@ def test_secrets_by_shape_and_by_name():
     assert secrets.secret_spans("token: secret: abcdefghijk") == []  # the short first match uses up its text
 
 
+@pytest.mark.parametrize("line", [
+    'api_token: str = "{}"', 'api_token: Optional[str] = "{}"', "db_pwd: str | None = '{}'", 'def f(api_token: str="{}"):',
+    'const apiToken: string = "{}";', 'private apiToken?: string | null = "{}";', 'val apiToken: String? = "{}"',
+    """const API_TOKEN: &'static str = "{}";""", 'let api_token: &str = "{}";', 'var token string = "{}"', '\tapiToken string = "{}"',
+    'const apiToken Credential = "{}"', 'const string apiToken = "{}";', 'String apiToken = "{}";', 'char api_token[] = "{}";',
+    "DECLARE @api_token VARCHAR(50) = '{}';", 'a = token = "{}"', 'token = a = b = "{}"', 'else: db_pwd = "{}"',
+    'seed: str = "{}"\ndb_pwd = seed', 'a = seed = "{}"\ndb_pwd = seed'])
+def test_secrets_in_declarations(line):
+    made_up = "Zx81Qw90ErTy"  # no real credential, made up for the test
+    text = line.replace("{}", made_up)
+    assert [text[a:b] for a, b in secrets.assigned_literals(text)] == [made_up]
+    assert secrets.assigned_literals(line.replace("{}", "plain")) == []
+
+
+def test_secrets_leave_types_and_comparisons():
+    # The values below are made up for the test.
+    assert secrets.assigned_literals('name: str = "Zx81Qw90ErTy"\napi_token: str\n') == []
+    text = "db_pwd: Zx81Qw90ErTy= next"
+    assert [text[a:b] for a, b in secrets.assigned_literals(text)] == ["Zx81Qw90ErTy="]
+
+
 def test_secrets_keep_every_row(docs, rows, none):
     assert secrets.find_secrets(docs).count() == len(rows) and secrets.find_secrets(none).count() == 0
 
