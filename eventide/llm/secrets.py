@@ -32,9 +32,10 @@ PAIR = re.compile(rf"""(?<![\w$.-])(?:(?P<declared>var|const)[ \t]+(?!{PLAIN_TYP
 #: Words of types, which name no literal.
 TYPE_WORDS = {"str", "string", "text", "char", "varchar", "nvarchar", "varchar2", "nvarchar2", "byte", "bytes", "optional", "option", "final", "classvar", "any",
               "none", "null", "undefined", "static", "mut"}
+QUOTES = ('"', "'")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How much a part of a name says that its value is secret.
-SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 3, "apikey": 3, "credential": 3,
+SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "pass": 3, "passphrase": 3, "secret": 3, "token": 3, "apikey": 3, "credential": 3,
              "credentials": 3, "bearer": 2, "auth": 2, "private": 2, "signing": 2, "encryption": 2, "access": 1, "api": 1,
              "key": 1, "salt": 1, "client": 0}
 
@@ -43,10 +44,22 @@ def name_score(name: str) -> int:
     return sum(SENSITIVE.get(part.lower(), 0) for part in set(NAME_PART.findall(name)))
 
 
-def looks_random(literal: str) -> bool:
-    """Eight characters or more without a space, of at least two sorts, and not a reference or a template."""
+#: Literals that stand as a whole for another value: ${...}, {{...}}, <...>, %(...)s, $NAME, $name, $this->name
+TEMPLATE = re.compile(r"\$\{.*\}|\{.*\}|<.*>|%\(.*\)s|\$[A-Z_][A-Z0-9_]*|\$[A-Za-z_]+|\$?\w+(?:->\w+)+")
+#: Bare values that read as code: settings.token, other_name
+REFERENCE = re.compile(r"[A-Za-z_$][A-Za-z_$]*(?:[._]+[A-Za-z_$]+)+[.?!:]*")
+
+
+def looks_random(literal: str, score: int = 2, bare: bool = False) -> bool:
+    """Eight characters or more without a space, and not a reference or a template.
+
+    They are of at least two sorts, unless the name scores 3 or more; bare values that read as
+    code, or that name a secret themselves, need two sorts under any name.
+    """
+    if len(literal) < 8 or re.search(r"\s", literal) or TEMPLATE.fullmatch(literal):
+        return False
     sorts = sum(any(test(c) for c in literal) for test in (str.islower, str.isupper, str.isdigit))
-    return len(literal) >= 8 and sorts >= 2 and not re.search(r"\s|[<>{}$%]", literal)
+    return sorts >= 2 or sorts == 1 and score >= 3 and not (bare and (REFERENCE.fullmatch(literal) or name_score(literal) >= 2))
 
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
@@ -60,7 +73,8 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         span = span or pair.span(kind)
         names = [pair["name"], *(n for n in re.findall(NAME, pair["more"]) if n.lower() not in TYPE_WORDS)]
         literals.update(dict.fromkeys(names, span))
-        if max(map(name_score, names)) >= 2 and looks_random(text[slice(*span)]):
+        score = max(map(name_score, names))
+        if score >= 2 and looks_random(text[slice(*span)], score, text[span[1]:span[1] + 1] not in QUOTES):
             found.add(span)
     return sorted(found)
 
@@ -71,7 +85,9 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     spans += [(*m.span(), 1) for m in ACCESS.finditer(text)] + [(*m.span(), 2) for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
         known = sorted(spans)
-        spans += [(a, b, 3) for a, b in assigned_literals(text) if not any(s < b and a < e for s, e, _ in known)]
+        # A known shape that ends inside a quoted literal leaves the rest of it, so the whole literal is reported too.
+        spans += [(a, b, 3) for a, b in assigned_literals(text)
+                  if not any(s < b and a < e and (b <= e or text[b:b + 1] not in QUOTES) for s, e, _ in known)]
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 

@@ -144,6 +144,20 @@ def test_secrets_in_declarations(line):
     assert secrets.assigned_literals(line.replace("{}", "plain")) == []
 
 
+@pytest.mark.parametrize("line, secret", [  # made up for the test
+    ('db_pwd = "Tr0ub4$dorX9"', "Tr0ub4$dorX9"), ('password = "Tr0ub4$dorX9"', "Tr0ub4$dorX9"), ('password = "Tr0ub4dor$X9"', "Tr0ub4dor$X9"),
+    ("DB_PASS=Tr0ub4dorX9", "Tr0ub4dorX9"), ("db_pwd = '<%{Tr0ub4}'", "<%{Tr0ub4}"), ('db_pwd = "correct%horse"', "correct%horse"),
+    ("DB_PASS=84629175", "84629175"), ("DB_PASS=correcthorse", "correcthorse")])
+def test_secrets_with_signs_or_of_one_sort(line, secret):
+    assert secret in [line[a:b] for a, b, k in secrets.secret_spans(line) if secrets.KINDS[k] == "literal"]
+
+
+@pytest.mark.parametrize("value", ['"${DB_SECRET_1}"', '"{{ vault.Db1 }}"', '"{{vault.Db1}}"', '"<your-Key-1>"', '"%(Db_secret1)s"', '"$DB2_SECRET"',
+                                   "settings.database", "$this->dbPassword1", "user_password", "passphrase"])
+def test_secrets_leave_templates_and_references(value):
+    assert secrets.secret_spans(f"db_pwd = {value}") == []
+
+
 def test_secrets_leave_types_and_comparisons():
     # The values below are made up for the test.
     assert secrets.assigned_literals('name: str = "Zx81Qw90ErTy"\napi_token: str\n') == []
