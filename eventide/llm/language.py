@@ -57,10 +57,10 @@ def fit(rows: np.ndarray, langs: np.ndarray, landmarks: int = 256, ridge: float
 def learn(labelled: DataFrame, per_language: int = 500) -> tuple[list[str], np.ndarray]:
     """Fit on about ``per_language`` whole texts of each language, drawn by a hash of the text.
 
-    The driver gets one bit per n-gram bucket and text, a kilobyte each, however long the texts are.
+    Copies of a text count and enter once. The driver gets one bit per n-gram bucket and text, a kilobyte each, however long the texts are.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("text", F.lit(29)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     drawn = rows.join(F.broadcast(counts), "lang").where(  # a row for each language
         draw * F.col("n") < per_language).select("text", "lang")
@@ -71,7 +71,7 @@ def learn(labelled: DataFrame, per_language: int = 500) -> tuple[list[str], np.n
                 packed = np.packbits(presence(part["text"]), axis=1)
                 yield pd.DataFrame({"lang": part["lang"].to_numpy(), "bits": [row.tobytes() for row in packed]})
 
-    sample = drawn.mapInPandas(bits, "lang string, bits binary").toPandas().sort_values(["lang", "bits"], ignore_index=True)
+    sample = drawn.mapInPandas(bits, "lang string, bits binary").distinct().toPandas().sort_values(["lang", "bits"], ignore_index=True)
     if sample.empty:
         return [], np.zeros((BUCKETS, 0), np.float32)
     rows_seen = np.unpackbits(np.frombuffer(b"".join(bytes(b) for b in sample["bits"]), np.uint8).reshape(len(sample), -1), axis=1)

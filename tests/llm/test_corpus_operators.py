@@ -182,6 +182,14 @@ def test_language_of_held_out_texts(spark, docs, rows, none):
     assert language.predict_language(docs, language.learn(none)).where("lang_pred = 'und'").count() == len(rows)
 
 
+def test_language_learns_from_each_text_once(spark, monkeypatch):
+    made = [(" ".join(passage(0, 30)), "aa")] * 1000 + [(" ".join(passage(i, 30)), "aa") for i in range(1, 101)]
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda rows, langs: seen.append(len(rows)))
+    language.learn(spark.createDataFrame(made, "text string, lang string"), per_language=200)
+    assert seen == [101]
+
+
 def test_quality_rejects_what_labels_reject(spark, docs, rows, none):
     bad = lambda i: i % 4 == 0
     made = [(i, " ".join(passage(i, 60)) + (" vilewort vilewort" if bad(i) else "")) for i in range(400)]
