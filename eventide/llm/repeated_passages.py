@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.full_text_index import FullTextIndex
-from eventide.llm.text_arrays import joined, mixed, word_hashes
+from eventide.llm.text_arrays import joined, mixed, slices, word_hashes
 
-#: Words of an anchor, and characters of text for which there is one shard.
+#: Words of an anchor, characters of text for which there is one shard, and those cut at a time.
 ANCHOR = 4
 SHARD_CHARS = 1 << 24
+CUT_CHARS = 1 << 24
+#: Odd, so that its powers have inverses among 64-bit numbers.
+_BASE = 0x9E3779B97F4A7C15
 _LAST = np.uint64(np.iinfo(np.uint64).max)
 
 
@@ -71,19 +74,30 @@ def anchored_runs(hashes: np.ndarray, owner: np.ndarray, length: int) -> tuple[n
     return places[first], np.diff(np.append(first, len(places))), anchors[places[first]]
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of the words of each run, from running sums over all words."""
+    powers = np.multiply.accumulate(np.full(len(hashes), _BASE, np.uint64))
+    upto = np.concatenate(([np.uint64(0)], np.cumsum(hashes * powers, dtype=np.uint64)))
+    back = np.multiply.accumulate(np.full(len(hashes), pow(_BASE, -1, 1 << 64), np.uint64))
+    return (upto[starts + lengths] - upto[starts]) * back[starts]
+
+
 def cut_batch(batch: pd.DataFrame, length: int, shards: int) -> Iterator[dict]:
     """What a batch sends to each shard, and the repeats already plain from equal runs inside it (shard -1)."""
     batch = batch.sort_values("doc_id", ignore_index=True)
-    hashes, owner = word_hashes(*joined(batch["text"], lower=False))
+    parts, before = [], 0
+    for part in slices(batch):
+        words, owner = word_hashes(*joined(part["text"], lower=False))
+        parts.append((words >> np.uint64(24), owner + before))  # 40 bits tell the words of two alike windows apart
+        before += len(part)
+    hashes, owner = (np.concatenate(arrays) for arrays in zip(*parts))
     starts, windows, anchors = anchored_runs(hashes, owner, length)
     if not len(starts):
         return
     docs = batch["doc_id"].to_numpy(np.int64)[owner[starts]]
     at = (starts - np.searchsorted(owner, owner[starts])).astype(np.int32)
     words = windows + length - 1
-    opening = np.cumsum(words) - words
-    places = spread(starts, words)
-    whole = np.add.reduceat(mixed(hashes[places] + mixed((np.arange(len(places)) - np.repeat(opening, words)).astype(np.uint64))), opening)
+    whole = run_hashes(hashes, starts, words)
     _, first, same = np.unique(whole, return_index=True, return_inverse=True)
     again = docs[first][same] < docs  # runs come by document, so the first one is the earliest
     yield {"shard": -1, "docs": packed(docs[again]), "at": packed(at[again]), "windows": packed(windows[again].astype(np.int32))}
@@ -147,8 +161,9 @@ def repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["shard", "docs", "at", "windows", "anchors", "codes", "vocabulary"]
         for batch in batches:
-            for row in cut_batch(batch, length, shards):
-                yield pd.DataFrame([row], columns=columns)
+            for part in slices(batch, chars=CUT_CHARS):
+                for row in cut_batch(part, length, shards):
+                    yield pd.DataFrame([row], columns=columns)
 
     usable = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sent = usable.mapInPandas(cut, "shard bigint, docs binary, at binary, windows binary, anchors binary, codes binary, vocabulary binary")

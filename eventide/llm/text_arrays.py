@@ -19,11 +19,11 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batch: pd.DataFrame, column: str = "text") -> Iterator[pd.DataFrame]:
-    """Cut a batch into runs of rows of about a million characters; a longer text is a run of its own."""
+def slices(batch: pd.DataFrame, column: str = "text", chars: int = SLICE_CHARS) -> Iterator[pd.DataFrame]:
+    """Cut a batch into runs of rows of about ``chars`` characters; a longer text is a run of its own."""
     if len(batch):
         upto = batch[column].str.len().fillna(0).to_numpy().cumsum()
-        for _, part in batch.groupby((upto // SLICE_CHARS).astype("int64"), sort=True):
+        for _, part in batch.groupby((upto // chars).astype("int64"), sort=True):
             yield part
 
 
