@@ -50,8 +50,8 @@ class FullTextIndex:
             self.levels.append((bit, RankedBits(ones)))
             level = np.concatenate((level[~ones], level[ones]))
         every = np.arange(top + 1)
-        smaller = np.cumsum(np.bincount(codes, minlength=top + 1)) - np.bincount(codes, minlength=top + 1)
-        self.first = smaller - self._follow(every, np.zeros(top + 1, np.int64))
+        self.smaller = np.concatenate(([0], np.cumsum(np.bincount(codes, minlength=top + 1))))
+        self.first = self.smaller[:-1] - self._follow(every, np.zeros(top + 1, np.int64))
 
     def _follow(self, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where places lead to in the wavelet tree on the path of each code."""
@@ -60,11 +60,15 @@ class FullTextIndex:
             places = np.where(codes >> bit & 1, bits.zeros + ones, places - ones)
         return places
 
-    def repeated(self, codes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which runs ``codes[start:start + length]`` have several places, and the suffixes [low, high) of each."""
+    def find(self, codes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes [low, high) that begin with each run ``codes[start:start + length]``, with the number of the run.
+
+        A run that turns out to have one place only is left out there and then.
+        """
         runs = np.arange(len(starts))
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.suffixes), np.int64)
-        for step in reversed(range(length)):
+        last = codes[starts + length - 1]
+        low, high = self.smaller[last], self.smaller[last + 1]
+        for step in reversed(range(length - 1)):
             code = codes[starts[runs] + step]
             reached = self._follow(np.concatenate((code, code)), np.concatenate((low, high))) + np.tile(self.first[code], 2)
             low, high = reached[:len(runs)], reached[len(runs):]

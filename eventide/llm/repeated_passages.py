@@ -25,7 +25,7 @@ from eventide.llm.full_text_index import FullTextIndex
 from eventide.llm.text_arrays import joined, mixed, slices, word_hashes
 
 #: Words of an anchor, characters of text for which there is one shard, and those cut at a time.
-ANCHOR = 4
+ANCHOR = 3
 SHARD_CHARS = 1 << 24
 CUT_CHARS = 1 << 24
 #: Odd, so that its powers have inverses among 64-bit numbers.
@@ -109,10 +109,40 @@ def cut_batch(batch: pd.DataFrame, length: int, shards: int) -> Iterator[dict]:
         runs = kept[order[bounds[i]:bounds[i + 1]]]
         vocabulary, codes = np.unique(hashes[spread(starts[runs], words[runs])], return_inverse=True)
         yield {"shard": i, "docs": packed(docs[runs]), "at": packed(at[runs]), "windows": packed(windows[runs].astype(np.int32)),
-               "anchors": packed((anchors[runs] >> np.uint64(32)).astype(np.uint32)), "codes": packed(codes.astype(np.uint32)),
+               "anchors": packed((anchors[runs] >> np.uint64(40)).astype(np.uint32)), "codes": packed(codes.astype(np.uint32)),
                "vocabulary": packed(vocabulary)}
 
 
+def groups_of(values: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row, the first row with its value by document, and the first and last document with it."""
+    order = np.lexsort((docs, values))
+    opens = np.flatnonzero(np.append(True, np.diff(values[order]) != 0))[:len(order)]
+    sizes = np.diff(np.append(opens, len(order)))
+    first, least, most = (np.empty(len(order), np.int64) for _ in range(3))
+    for out, found in ((first, order[opens]), (least, docs[order[opens]]), (most, docs[order[opens + sizes - 1]])):
+        out[order] = np.repeat(found, sizes)
+    return first, least, most
+
+
+def earliest_holders(hashes: np.ndarray, docs: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """The least document that holds each window of some runs, in their order."""
+    words = windows + length - 1
+    begin = np.cumsum(words + 1) - words - 1  # in the index, a 0 follows each run
+    codes = np.zeros(int((words + 1).sum()), np.int64)
+    codes[spread(begin, words)] = np.unique(hashes, return_inverse=True)[1] + 1
+    index = FullTextIndex(codes, length)
+    earliest = np.repeat(docs, windows)  # that of a window with one place, which the search leaves out
+    found, low, high = index.find(codes, spread(begin, windows), length)
+    if len(found):
+        # The suffixes that begin with one window lie together, apart from those of all others.
+        holder = np.append(np.repeat(docs, words + 1)[index.suffixes], 0)
+        low, which = np.unique(low, return_inverse=True)
+        ends = np.zeros(len(low), np.int64)
+        ends[which] = high
+        earliest[found] = np.minimum.reduceat(holder, np.column_stack((low, ends)).ravel())[::2][which]
+    return earliest
+
+
 def repeats_in_shard(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Windows of a shard that a smaller doc_id holds too, as runs: doc_id, at, windows."""
     docs, at, windows = unpacked(rows["docs"], "i8"), unpacked(rows["at"], "i4"), unpacked(rows["windows"], "i4").astype(np.int64)
@@ -121,35 +151,21 @@ def repeats_in_shard(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     words = windows + length - 1
     hashes = np.concatenate([unpacked(rows["vocabulary"].iloc[i:i + 1], "u8")[unpacked(rows["codes"].iloc[i:i + 1], "u4")] for i in range(len(rows))])
     # Runs whose anchor no second document has cannot repeat anything.
-    anchors = unpacked(rows["anchors"], "u4")
-    order = np.lexsort((docs, anchors))
-    opens = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
-    sizes = np.diff(np.append(opens, len(order)))
-    shared = np.zeros(len(order), bool)
-    shared[order] = np.repeat(docs[order][opens] != docs[order][opens + sizes - 1], sizes)
-    begins = np.cumsum(words) - words
-    docs, at, windows, words, begins = (values[shared] for values in (docs, at, windows, words, begins))
+    _, least, most = groups_of(unpacked(rows["anchors"], "u4"), docs)
+    begin = np.cumsum(words) - words
+    docs, at, windows, words, begin = (values[least != most] for values in (docs, at, windows, words, begin))
     if not len(docs):
         return pd.DataFrame({"doc_id": docs, "at": at, "windows": windows})
-    # A text of the index is a run, with a 0 after it.
-    begin = np.cumsum(words + 1) - words - 1
-    codes = np.zeros(int((words + 1).sum()), np.int64)
-    codes[spread(begin, words)] = np.unique(hashes[spread(begins, words)], return_inverse=True)[1] + 1
-    index = FullTextIndex(codes, length)
-    starts, run = spread(begin, windows), np.repeat(np.arange(len(docs)), windows)
-    found, low, high = index.repeated(codes, starts, length)
-    if not len(found):
-        return pd.DataFrame({"doc_id": docs[:0], "at": at[:0], "windows": windows[:0]})
-    # The suffixes that begin with one window lie together; their least document has it first.
-    holder = np.append(np.repeat(docs, words + 1)[index.suffixes], 0)
-    low, which = np.unique(low, return_inverse=True)
-    ends = np.zeros(len(low), np.int64)
-    ends[which] = high
-    earliest = np.minimum.reduceat(holder, np.column_stack((low, ends)).ravel())[::2][which]
-    late = found[earliest < docs[run[found]]]
-    place = at[run[late]] + starts[late] - begin[run[late]]
+    # Equal runs are indexed and searched once, as the first of them.
+    first, _, _ = groups_of(run_hashes(hashes, begin, words), docs)
+    distinct, which = np.unique(first, return_inverse=True)
+    earliest = earliest_holders(hashes[spread(begin[distinct], words[distinct])], docs[distinct], windows[distinct], length)
+    opening = np.cumsum(windows[distinct]) - windows[distinct]
+    run = np.repeat(np.arange(len(docs)), windows)
+    late = np.flatnonzero(earliest[spread(opening[which], windows)] < docs[run])
     new = np.append(True, (np.diff(late) != 1) | (np.diff(run[late]) != 0))[:len(late)]
     opens = np.flatnonzero(new)
+    place = at[run[late]] + late - (np.cumsum(windows) - windows)[run[late]]
     return pd.DataFrame({"doc_id": docs[run[late[opens]]], "at": place[opens], "windows": np.diff(np.append(opens, len(late)))})
 
 
