@@ -153,7 +153,7 @@ def align_tokenizers(docs: DataFrame, rank_file: str, model_file: str) -> DataFr
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:
-    """Add n_best and count_sum to written alignments (row, links).
+    """Written alignments (row, links and others) with n_links, n_best and count_sum in place of links.
 
     A pair's count is how many links of all texts hold it. ``n_best`` counts a row's links to
     which no other token of the first side is linked more often; ``count_sum`` adds their counts.
@@ -165,7 +165,8 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     # vocabulary's tokens times their lengths bound the pairs, however many texts there are.
     sums = links.join(F.broadcast(counts), "pair").groupBy("row").agg(
         F.sum(F.col("best").cast("bigint")).alias("n_best"), F.sum("times").alias("count_sum"))
-    return aligned.join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
+    counted = aligned.withColumn("n_links", F.size("links").cast("bigint")).drop("links")
+    return counted.join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
 
 
 def document_token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -177,6 +178,5 @@ def document_token_alignment(spark: SparkSession, data_dir: str, tokenizers: str
     aligned = align_tokenizers(spark.read.parquet(f"{data_dir}/documents.parquet"), f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     written = staged(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"), "token-alignment")
-    n_links = F.size("links").cast("bigint")
-    return with_link_counts(written).select(
-        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256")
+    return with_link_counts(written).select(  # a group has one link, between the tokens that end it
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
