@@ -33,10 +33,10 @@ def seat_price_changelog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_parsed(spark, parsed_prices(spark, data_dir), "seat-prices").rows.select("line_no", "op", "order_id", "seat_price", "price_time")
 
 
-def price_records(changes: DataFrame) -> DataFrame:
-    """Insert and update-after lines as plain appended price records."""
+def price_records(changes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Insert and update-after lines as plain appended price records, with the columns in ``keep``."""
     return changes.where(F.col("op").isin(*ADDING)).select(
-        F.col("order_id").alias("price_order_id"), *PRICE_COLUMNS)
+        F.col("order_id").alias("price_order_id"), *PRICE_COLUMNS, *(keep or []))
 
 
 def price_at_order_time(orders: DataFrame, changes: DataFrame) -> DataFrame:
