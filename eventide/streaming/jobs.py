@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.times import floor_time, plus_seconds, time_bucket, window_bounds
+from eventide.operators.changelog import snapshot
 from eventide.operators.keyed import route
 from eventide.operators.scan import Scan, keyed_scan, seq_bucket
 from eventide.plans.rates import (
@@ -151,27 +152,38 @@ def category_top5_sales_changelog(spark: SparkSession, data_dir: str) -> DataFra
 def inactivity_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
                       timeout_seconds: float = 60.0, delay_seconds: float = 10.0,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Event-time inactivity alerts with timers; an alert fires once the watermark passes a
-    user's last row plus the timeout, so alerts after a user's last action appear too.
+    """Event-time inactivity alerts with timers, appended as a changelog that late rows correct.
 
-    Rows behind the watermark are dropped by Spark before they reach the timers.
+    A user's last alert so far fires once the watermark passes it. The watermark only drives
+    timers: it is set on a column that goes no further, so no row is dropped for being late.
     """
-    rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).select(
-        "user_id", "action_id", "event_time", F.unix_micros("event_time").alias("event_us"))
-    # copies of a record share its event time, so the watermark also bounds their dedupe state
-    alerts = rows.withWatermark("event_time", f"{int(delay_seconds)} seconds") \
-        .dropDuplicatesWithinWatermark(["action_id"]).groupBy("user_id") \
-        .transformWithStateInPandas(
-            statefulProcessor=InactivityTimer("user_id", "event_us", "action_id", int(timeout_seconds * 1_000_000)),
-            outputStructType="user_id long, alert_us long, count long", outputMode="Append", timeMode="EventTime")
-    typed = alerts.select("user_id", F.timestamp_micros("alert_us").alias("alert_time"), "count")
+    rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger))
+    rows = rows.withWatermark("event_time", f"{int(delay_seconds)} seconds").select(
+        "user_id", "action_id", F.unix_micros("event_time").alias("event_us"))
+    alerts = once_per_action(rows).groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=InactivityTimer("user_id", "event_us", int(timeout_seconds * 1_000_000)),
+        outputStructType="user_id long, op string, alert_us long, count long", outputMode="Append", timeMode="EventTime")
+    typed = alerts.select("user_id", "op", F.timestamp_micros("alert_us").alias("alert_time"), "count")
     return append_to_parquet(typed, out, checkpoint)
 
 
+def read_alerts(spark: SparkSession, out: str, checkpoint: str, timeout_seconds: float = 60.0) -> DataFrame:
+    """The alerts as they stand if no more rows come: those written and not retracted, and each
+    user's last one, which waits in state until the watermark passes it."""
+    written = snapshot(spark.read.parquet(out), None, [])
+    state = spark.read.format("statestore").option("stateVarName", "visits").load(checkpoint)
+    waiting = state.where("NOT value.alerted").select(
+        F.col("key.user_id").alias("user_id"),
+        plus_seconds(F.timestamp_micros(F.array_max("value.last")), timeout_seconds).alias("alert_time"),
+        F.aggregate("value.rows", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("count"))
+    return written.select("user_id", "alert_time", "count").unionByName(waiting)
+
+
 def stream_user_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every sixty seconds without activity of a user, those after the last action included."""
     folder = _run(spark, "stream_user_inactivity_alerts", lambda out, ck: inactivity_stream(
         spark, table_source(data_dir, "user_actions"), table_schema(spark, data_dir, "user_actions"), out, ck))
-    return spark.read.parquet(f"{folder}/out")
+    return read_alerts(spark, f"{folder}/out", f"{folder}/checkpoint")
 
 
 # ---- Spark's own stateful operators -------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -151,43 +152,65 @@ class TopN(StatefulProcessor):
 
 
 class InactivityTimer(StatefulProcessor):
-    """Event-time inactivity alerts: a timer ``timeout`` after a key's latest row fires an
-    alert with the key's running count, unless a newer row moved the timer first.
+    """Event-time inactivity alerts that late rows can still correct.
+
+    A visit is a run of a key's rows no more than ``timeout`` apart. It gives one alert,
+    ``timeout`` after its last row, with the key's rows up to then: at once if a later visit is
+    known, else when a timer fires. State holds the visits. A late row can lengthen, join or add
+    visits and raises all later counts; alerts that no longer hold are retracted (``-D``).
 
     Times are microseconds; alerts carry the exact time, timers the next whole millisecond.
     """
 
-    def __init__(self, key: str, time_us: str, seq: str, timeout_us: int):
-        self.key, self.time_us, self.seq, self.timeout_us = key, time_us, seq, timeout_us
+    def __init__(self, key: str, time_us: str, timeout_us: int):
+        self.key, self.time_us, self.timeout_us = key, time_us, timeout_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("activity", "count long, last_us long, timer_ms long")
+        self.visits = handle.getValueState("visits", "first array<bigint>, last array<bigint>, rows array<bigint>, alerted boolean")
+
+    def _load(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+        if not self.visits.exists():
+            return *(np.zeros(0, np.int64) for _ in range(3)), False
+        first, last, rows, alerted = self.visits.get()
+        return np.array(first, np.int64), np.array(last, np.int64), np.array(rows, np.int64), alerted
+
+    def _alerts(self, last: np.ndarray, rows: np.ndarray, alerted: bool) -> set[tuple[int, int]]:
+        due = len(last) if alerted else max(len(last) - 1, 0)
+        return set(zip((last + self.timeout_us).tolist()[:due], rows.cumsum().tolist()[:due]))
+
+    def _out(self, key, changes: list[tuple[str, int, int]]) -> pd.DataFrame:
+        out = pd.DataFrame(changes, columns=["op", "alert_us", "count"]).astype({"alert_us": "int64", "count": "int64"})
+        return out.assign(**{self.key: int(key[0])})[[self.key, "op", "alert_us", "count"]]
+
+    def _timer(self, last: int) -> int:
+        return -(-(last + self.timeout_us) // 1000)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values([self.time_us, self.seq], kind="stable")
-        count, last, timer = self.state.get() if self.state.exists() else (0, None, None)
-        out = []
-        pending = timer is not None  # whether the alert for the latest row is still to come
-        for t in pdf[self.time_us].tolist():
-            if pending and t > last + self.timeout_us:
-                out.append((key[0], last + self.timeout_us, count))
-            count += 1
-            if last is None or t > last:
-                last, pending = t, True
-        if timer is not None:
-            self.handle.deleteTimer(timer)
-        timer = -(-(last + self.timeout_us) // 1000) if pending else None
-        if pending:
-            self.handle.registerTimer(timer)
-        self.state.update((count, last, timer))
-        yield pd.DataFrame(out, columns=[self.key, "alert_us", "count"], dtype="int64")
+        first, last, count, alerted = self._load()
+        before = self._alerts(last, count, alerted)
+        pending = int(last[-1]) if len(last) and not alerted else None
+        times = np.concatenate([part[self.time_us].to_numpy(np.int64) for part in rows])
+        # New rows are visits of one row each until they are joined with those that are near.
+        starts, ends = np.concatenate((first, times)), np.concatenate((last, times))
+        order = np.argsort(starts, kind="stable")
+        starts, reach = starts[order], np.maximum.accumulate(ends[order])
+        opens = np.flatnonzero(np.append(True, starts[1:] > reach[:-1] + self.timeout_us))
+        counts = np.concatenate((count, np.ones(len(times), np.int64)))[order]
+        alerted = alerted and int(reach[-1]) == int(last[-1])
+        first, last, count = starts[opens], np.maximum.reduceat(reach, opens), np.add.reduceat(counts, opens)
+        self.visits.update((first.tolist(), last.tolist(), count.tolist(), alerted))
+        if pending is not None:
+            self.handle.deleteTimer(self._timer(pending))
+        if not alerted:
+            self.handle.registerTimer(self._timer(int(last[-1])))
+        now = self._alerts(last, count, alerted)
+        yield self._out(key, [("-D", *a) for a in sorted(before - now)] + [("+I", *a) for a in sorted(now - before)])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        count, last, timer = self.state.get()
-        self.state.update((count, last, None))
-        yield pd.DataFrame([(key[0], last + self.timeout_us, count)],
-                           columns=[self.key, "alert_us", "count"], dtype="int64")
+        first, last, count, _ = self._load()
+        self.visits.update((first.tolist(), last.tolist(), count.tolist(), True))
+        yield self._out(key, [("+I", int(last[-1]) + self.timeout_us, int(count.sum()))])
 
     def close(self) -> None:
         pass

@@ -168,13 +168,14 @@ def test_buffered_export_sends_whole_chunks_once(spark, data_dir):
     same(chunks.drop("chunk"), activity.actions(spark, data_dir), ["action_id"])
 
 
-def test_stream_alerts_are_batch_alerts_up_to_the_watermark(spark, data_dir):
-    stream = rows_of(jobs.stream_user_inactivity_alerts(spark, data_dir).select("user_id", "alert_time", "count"))
-    batch = activity.user_inactivity_alerts(spark, data_dir).select("user_id", "alert_time", "count")
-    last = activity.actions(spark, data_dir).agg(F.max("event_time")).first()[0]
-    due = rows_of(batch.where(F.col("alert_time") <= F.lit(last) - F.expr("INTERVAL 10 SECONDS")))
-    assert not stream - rows_of(batch)
-    assert not due - stream
+def test_stream_alerts_equal_batch_alerts(spark, data_dir):
+    same(jobs.stream_user_inactivity_alerts(spark, data_dir), activity.user_inactivity_alerts(spark, data_dir), ["user_id", "alert_time", "count"])
+
+
+def test_late_rows_correct_alerts(spark, data_dir):
+    root = in_any_order(spark, data_dir, "user_actions", "action_id",
+                        lambda feed, schema, job: jobs.inactivity_stream(spark, feed, schema, f"{job}/out", f"{job}/checkpoint"))
+    same(jobs.read_alerts(spark, f"{root}/out", f"{root}/checkpoint"), activity.user_inactivity_alerts(spark, data_dir), ["user_id", "alert_time", "count"])
 
 
 def test_buffered_export_calls_the_receiver_per_chunk(spark, data_dir):
