@@ -1,6 +1,6 @@
-"""Streaming joins whose written results are corrected when late rows arrive.
+"""Streaming joins that take late rows up, correcting written results where they must.
 
-Neither job waits for late rows or drops them. Each micro-batch appends new results under its
+No job here waits for late rows or drops them. Each micro-batch appends new results under its
 own batch id, and the read functions leave out what later batches have replaced, so the table
 does not depend on the order of arrival or on how the input is split into runs.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.times import plus_seconds
+from eventide.functions.times import plus_seconds, time_bucket
 from eventide.operators.joins import session_ids
-from eventide.plans.rates import latest_tick_snapshot, value_orders_at_ticks
+from eventide.plans.rates import latest_tick_snapshot, ticks_after_orders, value_orders_at_ticks
 from eventide.session import job_folder
 from eventide.streaming.jobs import two_feeds
 from eventide.streaming.runtime import BatchLedger, await_done, table_schema, table_source
@@ -150,3 +150,54 @@ def stream_order_value_asof_ticks(spark: SparkSession, data_dir: str) -> DataFra
         spark, table_source(data_dir, "currency_orders"), table_schema(spark, data_dir, "currency_orders"),
         table_source(data_dir, "rate_ticks"), table_schema(spark, data_dir, "rate_ticks"), root))
     return read_tick_values(spark, root)
+
+
+# ---- interval join ------------------------------------------------------------------------
+
+DAY_SECONDS = 86400.0
+DATED_ORDER_SCHEMA = _schema(order_id=LONG, currency=TEXT, amount=T.IntegerType(), order_time=TIME, day=LONG)
+DATED_TICK_SCHEMA = T.StructType([*TICK_SCHEMA.fields, T.StructField("day", LONG)])
+ORDER_TICK_SCHEMA = T.StructType([*DATED_ORDER_SCHEMA.fields[:4], *[f for f in TICK_SCHEMA.fields if f.name != "currency"]])
+
+
+def _days(df: DataFrame, time: str, before: float, after: float) -> list[int]:
+    """The days that the rows' times reach with a margin in seconds; as many as the feed spans at most."""
+    near = F.sequence(time_bucket(plus_seconds(F.col(time), -before), DAY_SECONDS), time_bucket(plus_seconds(F.col(time), after), DAY_SECONDS))
+    return [r[0] for r in df.where(F.col(time).isNotNull()).select(F.explode(near)).distinct().collect()]
+
+
+def order_tick_interval_stream(spark: SparkSession, orders_source: str, orders_schema: T.StructType, ticks_source: str,
+                               ticks_schema: T.StructType, root: str, minutes: float = 45.0) -> StreamingQuery:
+    """Pair each order with the ticks of its currency in the ``minutes`` after it, whenever either arrives.
+
+    Both feeds are kept by day. A micro-batch joins its orders with the ticks, and its ticks with
+    the earlier orders, of those days only that its own rows reach. Pairs never change, so each
+    is appended once, and the kept days are not read again while no row for them arrives.
+    """
+    ledger = BatchLedger(spark, root)
+    feed = two_feeds(spark, ("o", orders_source, orders_schema, F.col("order_id")), ("t", ticks_source, ticks_schema, F.col("tick_id")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for name, side, schema, time in (("orders", "o", DATED_ORDER_SCHEMA, "order_time"), ("ticks", "t", DATED_TICK_SCHEMA, "update_time")):
+            rows = batch.where((F.col("_side") == side) & F.col(f"{side}.currency").isNotNull()).select(f"{side}.*")
+            ledger.write(rows.withColumn("day", time_bucket(F.col(time), DAY_SECONDS)).select(*schema.fieldNames()), name, batch_id, by="day")
+        batch.unpersist()
+        orders, ticks = ledger.read_batch("orders", batch_id, DATED_ORDER_SCHEMA), ledger.read_batch("ticks", batch_id, DATED_TICK_SCHEMA)
+        all_ticks = ledger.read_all("ticks", DATED_TICK_SCHEMA, batch_id).where(F.col("day").isin(_days(orders, "order_time", 0, minutes * 60)))
+        earlier = ledger.read_all("orders", DATED_ORDER_SCHEMA, batch_id - 1).where(F.col("day").isin(_days(ticks, "update_time", minutes * 60, 0)))
+        pairs = ticks_after_orders(orders.drop("day"), all_ticks.drop("day"), minutes).unionByName(
+            ticks_after_orders(earlier.drop("day"), ticks.drop("day"), minutes))
+        ledger.write(pairs.select(*ORDER_TICK_SCHEMA.fieldNames()), "pairs", batch_id)
+
+    return (feed.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+def stream_order_rate_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop order with every rate tick of its currency published within 45 minutes after it."""
+    root = job_folder(spark, "stream_order_rate_interval_join")
+    await_done(order_tick_interval_stream(
+        spark, table_source(data_dir, "currency_orders"), table_schema(spark, data_dir, "currency_orders"),
+        table_source(data_dir, "rate_ticks"), table_schema(spark, data_dir, "rate_ticks"), root))
+    return BatchLedger(spark, root).read_all("pairs", ORDER_TICK_SCHEMA)

@@ -201,42 +201,6 @@ def stream_orders_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/out")
 
 
-def order_tick_interval_stream(spark: SparkSession, orders_source: str, orders_schema: T.StructType,
-                               ticks_source: str, ticks_schema: T.StructType, out: str, checkpoint: str,
-                               minutes: float = 45.0, delay: str = "1 day",
-                               bucket_seconds: float = 3600.0) -> StreamingQuery:
-    """Stream-stream interval join of orders with ticks in [order_time, order_time + minutes].
-
-    Watermarks on both sides bound the join state: an order waits at most ``minutes`` plus
-    the delay for its ticks, and ticks are kept only while an order could still match.
-
-    A handful of currencies would make the join state a few huge keys, each scanned for
-    every arriving row. The join key is therefore (currency, hour bucket): a tick belongs to
-    the bucket of its update time, and an order is copied into each bucket its range
-    reaches (one or two), so every pair is found once, in the tick's bucket.
-    """
-    width = int(bucket_seconds * 1_000_000)
-    orders = read_stream(spark, orders_source, orders_schema).withWatermark("order_time", delay) \
-        .dropDuplicatesWithinWatermark(["order_id"]).select("order_id", "currency", "amount", "order_time")
-    first = F.floor(F.unix_micros("order_time") / width)
-    last = F.floor(F.unix_micros(plus_seconds(F.col("order_time"), minutes * 60)) / width)
-    orders = orders.withColumn("_bucket", F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"))))
-    ticks = read_stream(spark, ticks_source, ticks_schema).withWatermark("update_time", delay).select(
-        F.col("currency").alias("_tick_currency"), "tick_id", "conversion_rate", "update_time",
-        F.floor(F.unix_micros("update_time") / width).cast("bigint").alias("_tick_bucket"))
-    cond = ((F.col("currency") == F.col("_tick_currency")) & (F.col("_bucket") == F.col("_tick_bucket"))
-            & F.col("update_time").between(F.col("order_time"), plus_seconds(F.col("order_time"), minutes * 60)))
-    joined = orders.join(ticks, cond, "inner").drop("_tick_currency", "_bucket", "_tick_bucket")
-    return append_to_parquet(joined, out, checkpoint)
-
-
-def stream_order_rate_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _run(spark, "stream_order_rate_interval_join", lambda out, ck: order_tick_interval_stream(
-        spark, table_source(data_dir, "currency_orders"), table_schema(spark, data_dir, "currency_orders"),
-        table_source(data_dir, "rate_ticks"), table_schema(spark, data_dir, "rate_ticks"), out, ck))
-    return spark.read.parquet(f"{folder}/out")
-
-
 # ---- exact per-record watermarks with foreachBatch ----------------------------------------
 
 MAX_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType())])

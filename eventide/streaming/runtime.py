@@ -89,8 +89,10 @@ class BatchLedger:
     def path(self, name: str, batch_id: int | str) -> str:
         return f"{self.root}/{name}/batch_id={batch_id}"
 
-    def write(self, df: DataFrame, name: str, batch_id: int | str) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+    def write(self, df: DataFrame, name: str, batch_id: int | str, by: str | None = None) -> None:
+        """Write a batch's rows, in one folder for each value of column ``by`` if that is given."""
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(by) if by else writer).parquet(self.path(name, batch_id))
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm

@@ -6,7 +6,7 @@ import datetime as dt
 
 from eventide.plans import rates, reference_sql
 from eventide.streaming import corrections
-from eventide.streaming.runtime import await_done, table_schema
+from eventide.streaming.runtime import BatchLedger, await_done, table_schema
 from tests.compare import assert_same, duck
 from tests.test_streaming import data_dir, land, same, split_into_runs  # data_dir is a fixture
 
@@ -49,3 +49,9 @@ def test_tick_values_over_runs(spark, data_dir):
                      lambda spark, t, ts, o, os, job: corrections.order_tick_value_stream(spark, o, os, t, ts, job))
     want = rates.order_value_asof_ticks(spark, data_dir)
     same(corrections.read_tick_values(spark, root), want, want.columns)
+
+
+def test_order_tick_pairs_over_runs(spark, data_dir):
+    root = over_runs(spark, data_dir, [("currency_orders", "order_id"), ("rate_ticks", "tick_id")], corrections.order_tick_interval_stream)
+    want = rates.order_rate_interval_join(spark, data_dir)
+    same(BatchLedger(spark, root).read_all("pairs", corrections.ORDER_TICK_SCHEMA), want, want.columns)

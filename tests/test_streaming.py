@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import activity, rates, sales
 from eventide.sources.actions import clean_actions
-from eventide.streaming import jobs
+from eventide.streaming import corrections, jobs
 from eventide.streaming.runtime import BatchLedger, await_done, table_schema
 from tests.compare import rows_of
 
@@ -50,7 +50,7 @@ def test_versioned_view_equals_batch_changelog(spark, data_dir):
 
 
 def test_interval_stream_equals_batch_join(spark, data_dir):
-    stream = jobs.stream_order_rate_interval_join(spark, data_dir)
+    stream = corrections.stream_order_rate_interval_join(spark, data_dir)
     same(stream, rates.order_rate_interval_join(spark, data_dir), stream.columns)
 
 
