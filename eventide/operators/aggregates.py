@@ -65,25 +65,26 @@ def expiring_sum(df: DataFrame, keys: list[str], value: str, clock: str, ttl_sec
 
 
 def idle_count_changelog(df: DataFrame, keys: list[str], clock: str, idle_seconds: float, order: list[str],
-                         bucket: Column, trigger: list[tuple[str, str]]) -> DataFrame:
+                         bucket: Column, trigger: list[tuple[str, str]], weight: str | None = None) -> DataFrame:
     """Per-key row count as a changelog that restarts after ``idle_seconds`` without rows.
 
     A row that opens a count emits ``+I`` of 1 (no retraction of the old count); any other
     row emits ``-U`` of the previous count (sub 0) and ``+U`` of the new one (sub 1).
-    ``trigger`` maps input columns to the output columns naming the causing row.
+    ``trigger`` maps input columns to the output columns naming the causing row. ``weight`` names
+    a column with the rows that a row stands for, such as a count carried over.
     """
-    first = keyed_scan(df, keys, order, bucket, [Scan("_prev_clock", "last_before", F.col(clock)),
-                                                  Scan("_n", "count", F.lit(1))])
+    rows = F.col(weight) if weight else F.lit(1).cast("bigint")
+    first = keyed_scan(df, keys, order, bucket, [Scan("_prev_clock", "last_before", F.col(clock)), Scan("_n", "sum", rows)])
     idle = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(idle_seconds))
     opens = F.col("_prev_clock").isNull() | (F.col(clock) >= F.col("_prev_clock") + idle)
-    second = keyed_scan(first.withColumn("_open", opens).withColumn("_base", F.when(opens, F.col("_n") - 1)),
+    second = keyed_scan(first.withColumn("_open", opens).withColumn("_base", F.when(opens, F.col("_n") - rows)),
                         keys, order, bucket, [Scan("_base_last", "last", F.col("_base"))])
     cnt = F.col("_n") - F.col("_base_last")
 
     def change(sub: int, op: str, value: Column) -> Column:
         return F.struct(F.lit(sub).alias("sub"), F.lit(op).alias("op"), value.cast("bigint").alias("cnt"))
 
-    emits = F.when(F.col("_open"), F.array(change(0, INSERT, F.lit(1)))).otherwise(
+    emits = F.when(F.col("_open"), F.array(change(0, INSERT, cnt))).otherwise(
         F.array(change(0, UPDATE_BEFORE, cnt - 1), change(1, UPDATE_AFTER, cnt)))
     out = second.select(*[F.col(src).alias(dst) for src, dst in trigger], *keys, F.explode(emits).alias("e"))
     return out.select(*[dst for _, dst in trigger], "e.sub", *keys, "e.op", "e.cnt")
@@ -150,28 +151,17 @@ def approx_distinct(df: DataFrame, keys: list[str], value: str, name: str, lg_co
     return agg.select(*keys, F.hll_sketch_estimate("_sketch").cast("bigint").alias(name), "_rows")
 
 
-def prefix_sum_metric(df: DataFrame, keys: list[str], value: str, order: list[str], bucket: Column) -> DataFrame:
-    """Sum of every intermediate per-key running total except each key's first, and the plain total.
-
-    Values 1, 2, 3 under one key give 3 + 6 = 9 against a total of 6.
-    """
-    scanned = keyed_scan(df.where(F.col(value).isNotNull()), keys, order, bucket,
-                         [Scan("_rs", "sum", F.col(value).cast("bigint")), Scan("_pos", "count", F.lit(1))])
-    return scanned.agg(F.coalesce(F.sum(F.when(F.col("_pos") > 1, F.col("_rs"))), F.lit(0)).cast("bigint").alias("metric"),
-                       F.sum(F.col(value).cast("bigint")).alias("total"))
-
-
-def group_sums_with_metric(df: DataFrame, keys: list[str], value: str, order: list[str], bucket: Column,
-                           name: str = "running_sum_metric") -> tuple[DataFrame, Observation]:
-    """Per-key sums with the running-total metric attached as a named observation.
+def sums_with_metric(df: DataFrame, keys: list[str], value: str, order: list[str], bucket: Column,
+                     name: str = "running_sum_metric") -> tuple[DataFrame, Observation]:
+    """Per-key sums, and a named job metric: the sum of all intermediate running totals but each key's first.
 
-    The metric is available from the returned ``Observation`` once an action on the sums
-    has run.
+    Values 1, 2, 3 under one key give 3 + 6 = 9 against a total of 6. The observation holds both,
+    as ``metric`` and ``total``, once an action on the sums has run. They are observed on the
+    finished sums, so a task that runs again is not counted twice.
     """
     scanned = keyed_scan(df.where(F.col(value).isNotNull()), keys, order, bucket,
                          [Scan("_rs", "sum", F.col(value).cast("bigint")), Scan("_pos", "count", F.lit(1))])
-    obs = Observation(name)
-    observed = scanned.observe(obs, F.coalesce(F.sum(F.when(F.col("_pos") > 1, F.col("_rs"))), F.lit(0)).cast("bigint").alias("metric"),
-                               F.sum(F.col(value).cast("bigint")).alias("total"))
-    sums = observed.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias("sum"))
-    return sums, obs
+    sums = scanned.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias("sum"), F.sum(F.when(F.col("_pos") > 1, F.col("_rs"))).alias("_metric"))
+    observation = Observation(name)
+    observed = sums.observe(observation, F.coalesce(F.sum("_metric"), F.lit(0)).alias("metric"), F.sum("sum").alias("total"))
+    return observed.select(*keys, "sum"), observation

@@ -49,7 +49,8 @@ def window_firings(audited: DataFrame, keys: list[str], arrival: str, lateness_s
     A row is on time if its window had not closed on arrival. A late row re-fires its window
     if the watermark is still inside [window_end, window_end + lateness); later rows are
     dropped. Firing 1 holds the window's on-time rows; each re-firing row, in arrival order,
-    adds a firing that holds every on-time and earlier re-firing row plus itself.
+    adds a firing that holds every on-time and earlier re-firing row plus itself. ``fired_by``
+    names that row, and is null for firing 1 on the watermark.
     """
     wm = F.col("watermark_before")
     on_time = wm.isNull() | (F.col("window_end") > wm)
@@ -63,7 +64,7 @@ def window_firings(audited: DataFrame, keys: list[str], arrival: str, lateness_s
     refires = rows.where("_refire").select(*win, F.col(arrival).alias("_fire_by"))
     rank = F.row_number().over(Window.partitionBy(*win).orderBy("_fire_by"))
     refires = refires.withColumn("_k", rank).join(has_on_time, win).withColumn("firing", F.col("_k") + F.col("_base"))
-    first = rows.where("_on_time").select(*win, F.lit(1).alias("firing"), arrival)
+    first = rows.where("_on_time").select(*win, F.lit(1).alias("firing"), arrival, F.lit(None).cast("bigint").alias("fired_by"))
     members = rows.select(*win, arrival, "_on_time")
     later = refires.join(members, win).where(F.col("_on_time") | (F.col(arrival) <= F.col("_fire_by")))
-    return first.unionByName(later.select(*win, "firing", arrival))
+    return first.unionByName(later.select(*win, "firing", arrival, F.col("_fire_by").alias("fired_by")))

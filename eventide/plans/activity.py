@@ -21,8 +21,9 @@ from eventide.operators.keyed import block_by_control, first_rule, inactivity_al
 from eventide.operators.lateness import on_time_window_sums, watermark_audit, window_firings
 from eventide.operators.scan import seq_bucket
 from eventide.plans.search import parsed_searches
+from eventide.session import job_folder
 from eventide.sources.actions import clean_actions
-from eventide.sources.tables import Parsed, read_table, store_parsed
+from eventide.sources.tables import Parsed, read_table, store_parsed, stored, stored_routes
 
 # Ranges of the arrival sequence scanned as one unit; bounds the rows of one window task.
 ACTION_ID_BUCKET = 1 << 20
@@ -133,12 +134,13 @@ def action_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_action_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every action routed 'main' (keyed by user) or 'late' (its window had closed on arrival)."""
+    """Every action routed 'main' (keyed by user) or 'late' (its window had closed on arrival), each route written as a table."""
     audited = audited_actions(spark, data_dir)
     late = F.col("window_closed")
-    return audited.select("action_id", F.when(late, F.lit("late")).otherwise(F.lit("main")).alias("route"),
-                          F.when(late, F.lit("late")).otherwise(F.col("user_id").cast("string")).alias("key"),
-                          "window_start", "window_end")
+    routed = audited.select("action_id", F.when(late, F.lit("late")).otherwise(F.lit("main")).alias("route"),
+                            F.when(late, F.lit("late")).otherwise(F.col("user_id").cast("string")).alias("key"),
+                            "window_start", "window_end")
+    return stored_routes(routed, job_folder(spark, "late-split"))
 
 
 def on_time_value_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,9 @@ def on_time_value_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_refirings_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = window_firings(audited_actions(spark, data_dir), ["user_id"], "action_id", ALLOWED_LATENESS_SECONDS)
+    audited = audited_actions(spark, data_dir).select("user_id", "window_start", "window_end", "action_id", "watermark_before")
+    audited = stored(audited, job_folder(spark, "audited-actions"))  # read several times
+    out = window_firings(audited, ["user_id"], "action_id", ALLOWED_LATENESS_SECONDS)
     return out.select("user_id", "window_start", F.col("firing").cast("int").alias("firing"), "action_id")
 
 
@@ -162,11 +166,11 @@ def localize_action_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_side_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main output for every action and an alerting side output for errors, in one pass."""
+    """Main output for every action and an alerting side output for errors, written as two tables in one pass."""
     rows = actions(spark, data_dir).select("action_id", "user_id", "action")
     label = F.concat(F.lit("sideout-"), F.col("action_id").cast("string"))
     routed = route(rows, [("main", F.lit(True), F.lit(None)), ("side", F.col("action") == "error", label)])
-    return routed.select("route", "action_id", "user_id", "action", "label")
+    return stored_routes(routed.select("route", "action_id", "user_id", "action", "label"), job_folder(spark, "routed-actions"))
 
 
 def purchase_first_signup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

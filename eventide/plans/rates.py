@@ -23,7 +23,7 @@ from eventide.operators.scan import Scan, keyed_scan, seq_bucket
 from eventide.session import job_folder
 from eventide.sources.cdc import decode_rate_changelog
 from eventide.sources.orders import first_arrival
-from eventide.sources.tables import Parsed, read_table, store_parsed, stored
+from eventide.sources.tables import Parsed, read_table, replace_hours, store_parsed, stored
 
 # Width of the time buckets that spread a hot currency over tasks in ordered scans.
 RATE_BUCKET_SECONDS = 600.0
@@ -143,14 +143,19 @@ def value_orders(orders: DataFrame, intervals: DataFrame, how: str = "inner",
     return joined.withColumn("value", value).select(*VALUED_COLUMNS)
 
 
+def valued_orders(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+    """The shop's orders at the rate valid when they were placed; with ``how="left"``, also those without one."""
+    return value_orders(currency_orders_first_arrival(spark, data_dir), rate_version_intervals(spark, data_dir), how)
+
+
 def order_value_asof_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = currency_orders_first_arrival(spark, data_dir)
-    return value_orders(orders, rate_version_intervals(spark, data_dir), "inner")
+    """Write and return the table of orders that had a rate when they were placed, with their value."""
+    return stored(valued_orders(spark, data_dir), job_folder(spark, "valued-orders"))
 
 
 def order_value_asof_cdc_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = currency_orders_first_arrival(spark, data_dir)
-    return value_orders(orders, rate_version_intervals(spark, data_dir), "left")
+    """Write and return the table of all orders, with their value where a rate was valid."""
+    return stored(valued_orders(spark, data_dir, "left"), job_folder(spark, "valued-orders"))
 
 
 #: Whole seconds since the epoch have at most this many bits until the year 2242.
@@ -241,18 +246,12 @@ def hourly_revenue(valued: DataFrame) -> DataFrame:
         F.sum("value").cast("decimal(38,2)").alias("total_value"))
 
 
-def replace_hours(revenue: DataFrame, folder: str) -> DataFrame:
-    """Write hourly revenue into the table at ``folder`` and return the table.
+def hourly_currency_revenue(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Bring the hourly revenue table up to date and return it.
 
-    The hours in ``revenue`` replace those in the table, and all other hours stay as they are.
+    ``table`` is its folder, which a scheduled job passes each time; without it the job starts a new table.
     """
-    hours = revenue.withColumn("hour", F.floor(F.unix_micros("hour_start") / 3_600_000_000).cast("bigint"))
-    hours.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(folder)
-    return revenue.sparkSession.read.schema(hours.schema).parquet(folder).drop("hour")
-
-
-def hourly_currency_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replace_hours(hourly_revenue(order_value_asof_cdc(spark, data_dir)), job_folder(spark, "hourly-revenue"))
+    return replace_hours(hourly_revenue(valued_orders(spark, data_dir)), table or job_folder(spark, "hourly-revenue"))
 
 
 def daily_spend(valued: DataFrame) -> DataFrame:
@@ -262,7 +261,7 @@ def daily_spend(valued: DataFrame) -> DataFrame:
 
 
 def daily_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_spend(order_value_asof_cdc(spark, data_dir))
+    return daily_spend(valued_orders(spark, data_dir))
 
 
 # ---- ticks --------------------------------------------------------------------------------

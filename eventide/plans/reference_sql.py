@@ -544,3 +544,12 @@ FEED_INTAKE_REPORT_SQL = " UNION ALL ".join([
     _intake("seat_price_log", "line_no", f"SELECT line_no FROM ({PARSED_PRICES})"),
     _intake("score_changes", "line_no", f"SELECT line_no FROM ({PARSED_SCORES})"),
 ])
+
+STREAM_SHOP_TRAFFIC_REPORT_SQL = """
+WITH traffic AS (
+    SELECT DISTINCT 'v' AS kind, view_id AS id, view_time AS seen_at, user_id, 0 AS value FROM shop_views
+    UNION ALL SELECT DISTINCT 'p', purchase_id, purchase_time, user_id, value FROM shop_purchases)
+SELECT date_trunc('hour', seen_at) AS hour_start, count(*) FILTER (kind = 'v') AS views, count(*) FILTER (kind = 'p') AS purchases,
+       count(DISTINCT user_id) AS visitors, CAST(coalesce(sum(value), 0) AS BIGINT) AS revenue
+FROM traffic GROUP BY ALL
+"""

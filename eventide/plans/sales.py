@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.aggregates import approx_distinct, distinct_set, prefix_sum_metric
+from eventide.operators.aggregates import approx_distinct, distinct_set, sums_with_metric
 from eventide.operators.ranking import top_n
 from eventide.operators.scan import seq_bucket
-from eventide.sources.tables import read_table
+from eventide.session import job_folder
+from eventide.sources.tables import read_table, stored
 
 # Ranges of report_id scanned as one unit in per-category running totals.
 REPORT_ID_BUCKET = 1 << 20
@@ -51,6 +52,9 @@ def category_top5_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_running_sum_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running-total metric over per-category sales in report order, and the plain total."""
-    return prefix_sum_metric(sales(spark, data_dir), ["category"], "sales", ["report_id"],
-                             seq_bucket("report_id", REPORT_ID_BUCKET))
+    """Write the sales per category, and return the job metric reported with them: the sum of all
+    intermediate running totals in report order, beside the plain total."""
+    sums, metric = sums_with_metric(sales(spark, data_dir), ["category"], "sales", ["report_id"],
+                                    seq_bucket("report_id", REPORT_ID_BUCKET))
+    stored(sums, job_folder(spark, "category-sums"))
+    return spark.createDataFrame([(metric.get["metric"], metric.get["total"])], "metric bigint, total bigint")

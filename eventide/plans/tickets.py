@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from eventide.functions.changelog import ADDING, weight
 from eventide.functions.times import utc_day
 from eventide.operators.joins import asof_join, interval_join, regular_join
+from eventide.session import job_folder
 from eventide.sources.changelog_csv import parse_seat_price_log
-from eventide.sources.tables import Parsed, read_table, store_parsed
+from eventide.sources.tables import Parsed, read_table, store_parsed, stored
 
 ORDER_COLUMNS = ["order_id", "movie_id", "order_time"]
 PRICE_COLUMNS = ["line_no", "seat_price", "price_time"]
@@ -53,10 +54,16 @@ def price_at_order_time(orders: DataFrame, changes: DataFrame) -> DataFrame:
                      bucket_seconds=None, carry_cols=["op"])
 
 
-def ticket_price_asof_left(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_at_order_time(read_table(spark, data_dir, "ticket_orders"), parsed_prices(spark, data_dir).rows)
 
 
+def ticket_price_asof_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the priced orders and the bad price lines as tables; returns the priced orders."""
+    prices = store_parsed(spark, parsed_prices(spark, data_dir), "seat-prices").rows
+    return stored(price_at_order_time(read_table(spark, data_dir, "ticket_orders"), prices), job_folder(spark, "priced-tickets"))
+
+
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     orders = read_table(spark, data_dir, "ticket_orders").select(*ORDER_COLUMNS)
     return orders, price_records(parsed_prices(spark, data_dir).rows)
@@ -128,4 +135,4 @@ def top_movies_per_day(priced: DataFrame, n: int = 5) -> DataFrame:
 
 
 def top_movies_by_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_movies_per_day(ticket_price_asof_left(spark, data_dir))
+    return top_movies_per_day(priced_orders(spark, data_dir))

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import job_folder
+from eventide.functions.times import time_bucket
+from eventide.session import job_folder, path_exists
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,29 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored_routes(df: DataFrame, folder: str, route: str = "route") -> DataFrame:
+    """Write each route's rows to a folder of its own, in one pass; returns all of them as read back."""
+    df.write.mode("overwrite").partitionBy(route).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def replace_hours(rows: DataFrame, folder: str) -> DataFrame:
+    """Put hourly rows (with ``hour_start``) into the table at ``folder`` and return the table.
+
+    The hours in ``rows`` replace those in the table, and all other hours stay as they are. The
+    table is kept by day, and only days with replaced hours are written again.
+    """
+    spark = rows.sparkSession
+    new = stored(rows.withColumn("day", time_bucket(F.col("hour_start"), 86400.0)), f"{job_folder(spark, 'replaced-hours')}/new")
+    if path_exists(spark, folder):
+        days = [r[0] for r in new.select("day").distinct().collect()]  # as many as the rows span
+        others = spark.read.schema(new.schema).parquet(folder).where(F.col("day").isin(days)).join(
+            new.select("hour_start").distinct(), "hour_start", "left_anti").select(*new.columns)
+        new = stored(new.unionByName(others), f"{job_folder(spark, 'replaced-hours')}/all")
+    new.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
+    return spark.read.schema(new.schema).parquet(folder).select(*rows.columns)
+
+
 def store_parsed(spark: SparkSession, parsed: Parsed, job: str) -> Parsed:
     """Write a parser's rows and its quarantine as tables of a fresh run of ``job``."""
     folder = job_folder(spark, job)

@@ -54,7 +54,7 @@ ARRIVAL_BUCKET_SECONDS = 60.0
 SEQ_BUCKET = 1 << 20
 
 
-def _usable_actions(raw: DataFrame) -> DataFrame:
+def usable_actions(raw: DataFrame) -> DataFrame:
     usable = F.col("user_id").isNotNull() & F.col("action").isNotNull() & F.col("event_time").isNotNull()
     return raw.where(usable).withColumn("action", normalise_action(F.col("action")))
 
@@ -70,7 +70,7 @@ def _run(spark: SparkSession, job: str, start: Callable[[str, str], StreamingQue
 def running_count_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-user running count of cleaned actions in action_id order, written exactly once."""
-    rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).select(
+    rows = usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).select(
         "action_id", "user_id").dropDuplicates(["action_id"])
     counted = rows.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=RunningCount("action_id", "user_id"),
@@ -89,7 +89,7 @@ def pair_mean_stream(spark: SparkSession, source: str, schema: T.StructType, out
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-user integer mean of each consecutive pair of valued actions; the unpaired half
     waits in state."""
-    rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).where(
+    rows = usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).where(
         F.col("value").isNotNull()).select("action_id", "user_id", "value").dropDuplicates(["action_id"])
     means = rows.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=PairMean("action_id", "user_id", "value"),
@@ -157,7 +157,7 @@ def inactivity_stream(spark: SparkSession, source: str, schema: T.StructType, ou
     A user's last alert so far fires once the watermark passes it. The watermark only drives
     timers: it is set on a column that goes no further, so no row is dropped for being late.
     """
-    rows = _usable_actions(read_stream(spark, source, schema, max_files_per_trigger))
+    rows = usable_actions(read_stream(spark, source, schema, max_files_per_trigger))
     rows = rows.withWatermark("event_time", f"{int(delay_seconds)} seconds").select(
         "user_id", "action_id", F.unix_micros("event_time").alias("event_us"))
     alerts = once_per_action(rows).groupBy("user_id").transformWithStateInPandas(
@@ -206,18 +206,18 @@ def stream_orders_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType())])
 
 
-def _carried_max(ledger: BatchLedger, batch_id: int):
+def carried_max(ledger: BatchLedger, batch_id: int):
     rows = ledger.read_batch("maxima", batch_id - 1, MAX_SCHEMA).collect()
     return rows[0]["max_time"] if rows else None
 
 
-def _write_max(ledger: BatchLedger, spark: SparkSession, batch_id: int, rows: DataFrame, time_col: str, prev) -> None:
+def write_max(ledger: BatchLedger, spark: SparkSession, batch_id: int, rows: DataFrame, time_col: str, prev) -> None:
     batch_max = rows.agg(F.max(time_col).alias("m")).select(
         F.greatest(F.col("m"), F.lit(prev).cast("timestamp")).alias("max_time"))
     ledger.write(batch_max, "maxima", batch_id)
 
 
-def _watermark_before(rows: DataFrame, time_col: str, order: list[str], bucket, prev, delay_seconds: float) -> DataFrame:
+def watermark_before(rows: DataFrame, time_col: str, order: list[str], bucket, prev, delay_seconds: float) -> DataFrame:
     """Add ``_wm``: greatest ``time_col`` of all earlier records (this batch and before) minus delay."""
     scanned = keyed_scan(rows, [], order, bucket, [Scan("_mb", "max_before", F.col(time_col))])
     best = F.greatest(F.col("_mb"), F.lit(prev).cast("timestamp"))
@@ -244,15 +244,15 @@ def search_window_count_stream(spark: SparkSession, source: str, schema: T.Struc
         ledger.write(parsed.quarantine, "quarantine", batch_id)
         rows = parsed.rows.select("kafka_partition", "kafka_offset", "received_at", "search_time", "user_id",
                                   *window_bounds(F.col("search_time"), 10.0))
-        prev = _carried_max(ledger, batch_id)
-        marked = _watermark_before(rows, "search_time", ["received_at", "kafka_partition", "kafka_offset"],
+        prev = carried_max(ledger, batch_id)
+        marked = watermark_before(rows, "search_time", ["received_at", "kafka_partition", "kafka_offset"],
                                    time_bucket(F.col("received_at"), ARRIVAL_BUCKET_SECONDS), prev, 0.0)
         kept = marked.where(F.col("_wm").isNull() | (F.col("window_end") > F.col("_wm")))
         counts = kept.groupBy("user_id", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
         pending = ledger.read_batch("pending", batch_id - 1, SEARCH_COUNT_SCHEMA)
         merged = counts.unionByName(pending).groupBy("user_id", "window_end").agg(F.sum("cnt").alias("cnt")).persist()
-        _write_max(ledger, spark, batch_id, rows, "search_time", prev)
-        now = _carried_max(ledger, batch_id + 1)
+        write_max(ledger, spark, batch_id, rows, "search_time", prev)
+        now = carried_max(ledger, batch_id + 1)
         closed = F.lit(now).cast("timestamp").isNotNull() & (F.col("window_end") <= F.lit(now).cast("timestamp"))
         ledger.write(merged.where(closed), "out", batch_id)
         ledger.write(merged.where(~closed), "pending", batch_id)
@@ -319,13 +319,13 @@ def ticket_price_stream(spark: SparkSession, orders_source: str, orders_schema:
         batch = batch.persist()
         parsed = parse_seat_price_log(batch.where("_side = 'p'").select("p.*"))
         ledger.write(parsed.quarantine, "quarantine", batch_id)
-        prev = _carried_max(ledger, batch_id)
-        marked = _watermark_before(parsed.rows, "price_time", ["line_no"], seq_bucket("line_no", SEQ_BUCKET),
+        prev = carried_max(ledger, batch_id)
+        marked = watermark_before(parsed.rows, "price_time", ["line_no"], seq_bucket("line_no", SEQ_BUCKET),
                                    prev, delay_seconds)
         kept = marked.where(F.col("_wm").isNull() | (F.col("price_time") > F.col("_wm"))).drop("_wm")
         ledger.write(kept, "prices", batch_id)
-        _write_max(ledger, spark, batch_id, parsed.rows, "price_time", prev)
-        now = _carried_max(ledger, batch_id + 1)
+        write_max(ledger, spark, batch_id, parsed.rows, "price_time", prev)
+        now = carried_max(ledger, batch_id + 1)
         wm = plus_seconds(F.lit(now).cast("timestamp"), -delay_seconds)
         orders = batch.where("_side = 'o'").select("o.order_id", "o.movie_id", "o.user_id", "o.order_time")
         waiting = orders.unionByName(ledger.read_batch("pending", batch_id - 1, TICKET_SCHEMA)).persist()
@@ -395,15 +395,15 @@ def order_value_stream(spark: SparkSession, orders_source: str, orders_schema: T
         ledger.write(decoded.quarantine, "quarantine", batch_id)
         records = decoded.rows.where(F.col("sub") == 0).select("kafka_partition", "kafka_offset", "received_at",
                                                               "version_time")
-        prev = _carried_max(ledger, batch_id)
-        marked = _watermark_before(records, "version_time", ["received_at", "kafka_partition", "kafka_offset"],
+        prev = carried_max(ledger, batch_id)
+        marked = watermark_before(records, "version_time", ["received_at", "kafka_partition", "kafka_offset"],
                                    time_bucket(F.col("received_at"), ARRIVAL_BUCKET_SECONDS), prev, delay_seconds)
         kept_ids = marked.where(F.col("_wm").isNull() | (F.col("version_time") > F.col("_wm"))).select(
             "kafka_partition", "kafka_offset")
         kept = decoded.rows.join(kept_ids, ["kafka_partition", "kafka_offset"], "left_semi")
         ledger.write(kept.select(*[f.name for f in CHANGE_SCHEMA.fields]), "changes", batch_id)
-        _write_max(ledger, spark, batch_id, records, "version_time", prev)
-        now = _carried_max(ledger, batch_id + 1)
+        write_max(ledger, spark, batch_id, records, "version_time", prev)
+        now = carried_max(ledger, batch_id + 1)
         wm = plus_seconds(F.lit(now).cast("timestamp"), -delay_seconds)
         orders = batch.where("_side = 'o'").select("o.*")
         waiting = orders.unionByName(ledger.read_batch("pending", batch_id - 1, ORDER_SCHEMA)).persist()
@@ -492,14 +492,14 @@ def late_split_stream(spark: SparkSession, source: str, schema: T.StructType, ro
     raw = once_per_action(read_stream(spark, source, schema, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _usable_actions(batch).select(
+        rows = usable_actions(batch).select(
             "action_id", "user_id", "event_time", *window_bounds(F.col("event_time"), window_seconds)).persist()
-        prev = _carried_max(ledger, batch_id)
+        prev = carried_max(ledger, batch_id)
         wm = plus_seconds(F.lit(prev).cast("timestamp"), -delay_seconds)
         late = wm.isNotNull() & (F.col("window_end") <= wm)
         ledger.write(rows.where(~late), "main", batch_id)
         ledger.write(rows.where(late), "late", batch_id)
-        _write_max(ledger, spark, batch_id, rows, "event_time", prev)
+        write_max(ledger, spark, batch_id, rows, "event_time", prev)
         rows.unpersist()
 
     return (raw.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
@@ -545,7 +545,7 @@ def buffered_export_stream(spark: SparkSession, source: str, schema: T.StructTyp
     count_schema = T.StructType([T.StructField("sent", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _usable_actions(batch).select(*EXPORT_SCHEMA.fieldNames())
+        rows = usable_actions(batch).select(*EXPORT_SCHEMA.fieldNames())
         waiting = ledger.read_batch("remainder", batch_id - 1, EXPORT_SCHEMA)
         sent_rows = ledger.read_batch("sent", batch_id - 1, count_schema).collect()
         sent = sent_rows[0]["sent"] if sent_rows else 0
@@ -652,7 +652,7 @@ def click_search_window_stream(spark: SparkSession, actions_source: str, actions
     Activity can arrive days late, so there is no watermark: both sides stay in the join
     state on disk, spread by user and window, and every pair is found.
     """
-    clicks = (_usable_actions(read_stream(spark, actions_source, actions_schema))
+    clicks = (usable_actions(read_stream(spark, actions_source, actions_schema))
               .where(F.col("action") == "click")
               .select("user_id", "action_id", F.col("event_time").alias("click_time"))
               .dropDuplicates(["action_id"])
@@ -690,7 +690,7 @@ def routing_stream(spark: SparkSession, source: str, schema: T.StructType, root:
     raw = once_per_action(read_stream(spark, source, schema, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _usable_actions(batch).select("action_id", "user_id", "action").persist()
+        rows = usable_actions(batch).select("action_id", "user_id", "action").persist()
         label = F.concat(F.lit("sideout-"), F.col("action_id").cast("string"))
         routed = route(rows, [("main", F.lit(True), F.lit(None)), ("side", F.col("action") == "error", label)])
         for name in ("main", "side"):
@@ -725,7 +725,7 @@ def _tag(df: DataFrame, seq: str, control: F.Column) -> DataFrame:
 
 
 def _stream_actions(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
-    return _usable_actions(once_per_action(read_stream(spark, source, schema)))
+    return usable_actions(once_per_action(read_stream(spark, source, schema)))
 
 
 def _rule_stream(spark: SparkSession, source: str, schema: T.StructType, kind: str) -> DataFrame:
@@ -798,7 +798,7 @@ def running_sum_stream(spark: SparkSession, source: str, schema: T.StructType, o
                        ttl_seconds: float | None = None) -> StreamingQuery:
     """Per-user running value sum in action_id order; with ``ttl_seconds``, a sum expires when
     the user's next valued action arrives (by received_at) that long after the previous one."""
-    rows = _usable_actions(read_stream(spark, source, schema))
+    rows = usable_actions(read_stream(spark, source, schema))
     if ttl_seconds is not None:
         rows = rows.where(F.col("value").isNotNull())
     rows = rows.select("action_id", "user_id", "value", F.unix_micros("received_at").alias("clock_us")).dropDuplicates(["action_id"])
@@ -902,7 +902,7 @@ def latest_action_window_stream(spark: SparkSession, source: str, schema: T.Stru
     ledger = BatchLedger(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _usable_actions(batch).select("*", *window_bounds(F.col("event_time"), window_seconds))
+        rows = usable_actions(batch).select("*", *window_bounds(F.col("event_time"), window_seconds))
         ledger.write(_latest_action(rows), "parts", batch_id)
 
     return (read_stream(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(handle)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.session import path_exists
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -94,23 +96,17 @@ class BatchLedger:
         writer = df.write.mode("overwrite")
         (writer.partitionBy(by) if by else writer).parquet(self.path(name, batch_id))
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
     def read_batch(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
         """What batch ``batch_id`` wrote under ``name`` (empty if it wrote nothing)."""
         path = self.path(name, batch_id)
-        if batch_id < 0 or not self._exists(path):
+        if batch_id < 0 or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
     def read_all(self, name: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
         """Union of every batch written under ``name`` (up to ``upto`` when given)."""
         path = f"{self.root}/{name}"
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.StringType())])).parquet(path)
         if upto is not None:
@@ -120,7 +116,7 @@ class BatchLedger:
     def last_batch(self, name: str) -> int:
         """Highest numeric batch id written under ``name``, or -1."""
         path = f"{self.root}/{name}"
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return -1
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from eventide.plans import rates, reference_sql
-from eventide.streaming import corrections
+from eventide.streaming import corrections, shop_traffic
 from eventide.streaming.runtime import BatchLedger, await_done, table_schema
 from tests.compare import assert_same, duck
 from tests.test_streaming import data_dir, land, same, split_into_runs  # data_dir is a fixture
@@ -55,3 +55,9 @@ def test_order_tick_pairs_over_runs(spark, data_dir):
     root = over_runs(spark, data_dir, [("currency_orders", "order_id"), ("rate_ticks", "tick_id")], corrections.order_tick_interval_stream)
     want = rates.order_rate_interval_join(spark, data_dir)
     same(BatchLedger(spark, root).read_all("pairs", corrections.ORDER_TICK_SCHEMA), want, want.columns)
+
+
+def test_traffic_report_over_runs(spark, data_dir):
+    root = over_runs(spark, data_dir, [("shop_views", "view_id"), ("shop_purchases", "purchase_id")],
+                     lambda *a: shop_traffic.shop_traffic_stream(*a, f"{a[-1]}/report"))
+    assert_same(spark.read.parquet(f"{root}/report").drop("day"), duck(data_dir), reference_sql.STREAM_SHOP_TRAFFIC_REPORT_SQL)
