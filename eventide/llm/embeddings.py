@@ -21,8 +21,9 @@ from eventide.llm.staging import connected_components, staged
 
 #: Vectors for which one pivot is drawn, and the most pivots in all: they are sent to every task.
 PER_PIVOT, MOST_PIVOTS = 2000, 4000
-BLOCK = 256
-SLACK = 1e-9
+BLOCK = 1024
+#: What rounding can hide in the distance of a vector that is very near a pivot.
+SLACK = 1e-6
 
 
 def usable() -> Column:
@@ -65,7 +66,7 @@ def with_cells(vectors: DataFrame, reach: float) -> DataFrame:
 def join_cells(cells: DataFrame, cosine: float) -> DataFrame:
     """node, links (other vectors linked with it) and near (a node that it is joined with, or itself)."""
     sizes = cells.groupBy("space", "cell").agg(F.sum(F.col("home").cast("int")).alias("homes"), F.count("*").alias("members"))
-    dealt = cells.join(F.broadcast(sizes), ["space", "cell"])  # a row for each pivot or label
+    dealt = cells.join(sizes, ["space", "cell"])
     home_blocks, all_blocks = F.ceil(F.col("homes") / BLOCK), F.ceil(F.col("members") / BLOCK)
     home_block, block = F.pmod(F.xxhash64("node"), home_blocks), F.pmod(F.xxhash64("node", F.lit(1)), all_blocks)
 

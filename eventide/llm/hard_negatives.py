@@ -118,7 +118,7 @@ def search_blocks(rows: DataFrame, anchors: DataFrame, count: int, same_label: b
     """
     sizes = rows.groupBy("space").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # a row for each length of vectors
     asking = anchors.groupBy("space").agg(F.ceil(F.count("*") / ANCHORS).alias("parts"))
-    sizes = F.broadcast(sizes.join(asking, "space"))
+    sizes = sizes.join(asking, "space")
 
     def upto(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))

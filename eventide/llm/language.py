@@ -54,7 +54,7 @@ def fit(rows: np.ndarray, langs: np.ndarray, landmarks: int = 256, ridge: float
     return names, (to_space @ solved).astype(np.float32)
 
 
-def learn(labelled: DataFrame, per_language: int = 500) -> tuple[list[str], np.ndarray]:
+def train_model(labelled: DataFrame, per_language: int = 500) -> tuple[list[str], np.ndarray]:
     """Fit on about ``per_language`` whole texts of each language, drawn by a hash of the text.
 
     Copies of a text count and enter once. The driver gets one bit per n-gram bucket and text, a kilobyte each, however long the texts are.
@@ -109,5 +109,5 @@ def predict_language(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Da
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document, learned from the documents that are not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = learn(docs.where(~held_out(F.col("doc_id"))))
+    model = train_model(docs.where(~held_out(F.col("doc_id"))))
     return predict_language(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

@@ -126,7 +126,7 @@ def resample(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, temp
     """doc_id, log_weight and kept for every row; kept ones are the Gumbel top-k.
 
     labels has doc_id and wanted; of more than ``max_labels`` rows, about as many are drawn to
-    learn from. k is the number of documents on the wanted side of the weight that best parts
+    train on. k is the number of documents on the wanted side of the weight that best parts
     the labels. ``temperature`` sets how much chance has a say: near 0 the weights decide, at 1
     it is plain importance resampling. Null and empty texts have log weight 0. Without labels of
     both kinds, or if no weight parts them, all documents are kept. Repeated rows each take part;

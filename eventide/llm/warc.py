@@ -176,7 +176,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                             rows, held = [], 0
                 yield frame(rows)
 
-    return manifest.select("file").repartition("file").mapInPandas(read, RECORDS)
+    files = manifest.select("file")  # a row for each archive, so Spark would read them all in one task
+    return files.repartition(max(files.count(), 1)).mapInPandas(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+import time
 
 import numpy as np
 import pytest
@@ -158,6 +159,26 @@ def test_secrets_leave_templates_and_references(value):
     assert secrets.secret_spans(f"db_pwd = {value}") == []
 
 
+@pytest.mark.parametrize("line", [  # made up for the test
+    r'db_pwd = "{}\"x"', r'{\"db_pwd\": \"{}\"}', 'db_pwd = """{}"""', "db_pwd = `{}`", 'db_pwd = "{}" + "tail"', 'db_pwd = (\n    "{}"\n)',
+    "db_pwd: |\n  {}\nnext: 1", "<db_pwd>{}</db_pwd>", 'db_pwd = os.getenv("DB_PWD", "{}")', 'seed = "{}"\ndb_pwd = f"{seed}"', 'seed = "{}"\ndb_pwd = "${seed}"'])
+def test_secrets_in_every_kind_of_literal(line):
+    text = line.replace("{}", "Zx81Qw90ErTy")
+    (span,) = secrets.assigned_literals(text)
+    assert text[slice(*span)].startswith("Zx81Qw90ErTy")
+
+
+def test_secrets_leave_measures():
+    assert secrets.assigned_literals("token_count = 12345678\nmax_password_length: 10000000") == []
+
+
+@pytest.mark.parametrize("part", ["a = ", "a=", 'a = "', "a: b | ", "a: b<", 'token="\\"', "'''", '= """', "x: (", "<a>", "a: |\n", "=", "a ? ", "a[", ")] = ", 'f("a", '])
+def test_secrets_take_time_in_proportion(part):
+    start = time.process_time()
+    secrets.secret_spans(part * (1_000_000 // len(part)) + "(")
+    assert time.process_time() - start < 20
+
+
 def test_secrets_leave_types_and_comparisons():
     # The values below are made up for the test.
     assert secrets.assigned_literals('name: str = "Zx81Qw90ErTy"\napi_token: str\n') == []
@@ -174,19 +195,19 @@ def test_language_of_held_out_texts(spark, docs, rows, none):
     pick = np.random.default_rng(3)
     made = [(i, " ".join(pick.choice(sounds[lang], 12)), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
     labelled = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
-    model = language.learn(labelled.where("doc_id < 100"))
+    model = language.train_model(labelled.where("doc_id < 100"))
     told = language.predict_language(labelled, model).join(labelled, "doc_id").where("doc_id >= 100")
     assert told.where("lang_pred = lang").count() == 100
     odd = {r["doc_id"]: r["lang_pred"] for r in language.predict_language(docs, model).collect()}
     assert (odd[4], odd[5], odd[6]) == ("und", "und", "und") and odd[3] in sounds
-    assert language.predict_language(docs, language.learn(none)).where("lang_pred = 'und'").count() == len(rows)
+    assert language.predict_language(docs, language.train_model(none)).where("lang_pred = 'und'").count() == len(rows)
 
 
 def test_language_learns_from_each_text_once(spark, monkeypatch):
     made = [(" ".join(passage(0, 30)), "aa")] * 1000 + [(" ".join(passage(i, 30)), "aa") for i in range(1, 101)]
     seen = []
     monkeypatch.setattr(language, "fit", lambda rows, langs: seen.append(len(rows)))
-    language.learn(spark.createDataFrame(made, "text string, lang string"), per_language=200)
+    language.train_model(spark.createDataFrame(made, "text string, lang string"), per_language=200)
     assert seen == [101]
 
 
@@ -231,6 +252,7 @@ def test_archives_round_trip(spark):
             (5, "u", long), (None, "u", long + "é")]
     folder = job_folder(spark, "archives-test")
     manifest = warc.write_archives(spark.createDataFrame(made, "page_id bigint, url string, html string"), folder, shard_bytes=300, file_bytes=1)
+    assert warc.read_archives(manifest, folder).select(F.spark_partition_id()).distinct().count() > 1
     got = [tuple(r) for r in warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()]
     want = [(i, len((h or "").encode()), hashlib.sha256((h or "").encode()).hexdigest(), *(("revisit", 1) if h == long and i != 1 else ("response", None)))
             for i, _, h in made]
