@@ -553,3 +553,33 @@ SELECT date_trunc('hour', seen_at) AS hour_start, count(*) FILTER (kind = 'v') A
        count(DISTINCT user_id) AS visitors, CAST(coalesce(sum(value), 0) AS BIGINT) AS revenue
 FROM traffic GROUP BY ALL
 """
+
+def _once(feed: str, key: str, time: str, detail: str, value: str) -> str:
+    """The records of a feed with a user, each once, in the shape of histories."""
+    return f"""SELECT DISTINCT '{feed}' AS feed, {key}::VARCHAR AS record, user_id, {time} AS happened_at, {detail}::VARCHAR AS detail, {value}::BIGINT AS value
+        FROM {feed} WHERE user_id IS NOT NULL"""
+
+
+_USER_RECORDS = " UNION ALL ".join([
+    f"SELECT 'user_actions' AS feed, action_id::VARCHAR AS record, user_id, event_time AS happened_at, action AS detail, value FROM ({CLEAN_ACTIONS})",
+    f"SELECT 'search_log', kafka_partition || '-' || kafka_offset, user_id, search_time, word, NULL FROM ({PARSED_SEARCHES})",
+    _once("currency_orders", "order_id", "order_time", "currency", "amount"), _once("ticket_orders", "order_id", "order_time", "movie_id", "NULL"),
+    _once("shop_views", "view_id", "view_time", "NULL", "NULL"), _once("shop_purchases", "purchase_id", "purchase_time", "NULL", "value")])
+
+USER_TIMELINE_SQL = f"""SELECT feed, record, user_id, row_number() OVER w AS position, happened_at, lag(happened_at) OVER w AS previous_at, detail, value
+    FROM ({_USER_RECORDS}) WINDOW w AS (PARTITION BY user_id ORDER BY happened_at, feed, record)"""
+
+USER_RETENTION_SQL = f"""
+WITH days AS (SELECT DISTINCT user_id, CAST(happened_at AT TIME ZONE 'UTC' AS DATE) AS day FROM ({_USER_RECORDS})),
+     starts AS (SELECT user_id, min(day) AS cohort FROM days GROUP BY user_id),
+     sizes AS (SELECT cohort, count(*) AS cohort_users FROM starts GROUP BY cohort)
+SELECT cohort, (day - cohort)::INTEGER AS day_number, any_value(cohort_users) AS cohort_users, count(*) AS active_users
+FROM days JOIN starts USING (user_id) JOIN sizes USING (cohort) GROUP BY ALL"""
+
+SEAT_PRICE_CHANGELOG_AUDIT_SQL = f"""
+SELECT *, CASE WHEN op = '+I' AND coalesce(previous_op, '-D') = '-D' THEN NULL WHEN op = '+U' AND previous_op = '-U' THEN NULL
+               WHEN op IN ('-U', '-D') AND previous_op IN ('+I', '+U') THEN if(seat_price = previous_seat_price, NULL, 'price')
+               ELSE 'order' END AS problem
+FROM (SELECT line_no, order_id, op, seat_price, lag(line_no) OVER w AS previous_line_no, lag(op) OVER w AS previous_op,
+             lag(seat_price) OVER w AS previous_seat_price FROM ({PARSED_PRICES}) WINDOW w AS (PARTITION BY order_id ORDER BY line_no))
+WHERE problem IS NOT NULL"""

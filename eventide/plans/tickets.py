@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.changelog import ADDING, weight
+from eventide.functions.changelog import ADDING, DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE, weight
 from eventide.functions.times import utc_day
 from eventide.operators.joins import asof_join, interval_join, regular_join
+from eventide.operators.scan import Scan, keyed_scan
 from eventide.session import job_folder
 from eventide.sources.changelog_csv import parse_seat_price_log
 from eventide.sources.tables import Parsed, read_table, store_parsed, stored
@@ -34,6 +35,28 @@ def seat_price_changelog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_parsed(spark, parsed_prices(spark, data_dir), "seat-prices").rows.select("line_no", "op", "order_id", "seat_price", "price_time")
 
 
+def changelog_contradictions(changes: DataFrame) -> DataFrame:
+    """Changes that do not fit the change before them for the same order, with that change.
+
+    An insert opens an order or follows a delete; a retraction follows an insert or update-after
+    and repeats its price; an update-after follows an update-before. ``problem`` is ``order`` if
+    the change may not stand there, and ``price`` if only the price differs.
+    """
+    own = changes.select("line_no", "order_id", "op", "seat_price")
+    before = F.struct(F.col("line_no").alias("previous_line_no"), F.col("op").alias("previous_op"), F.col("seat_price").alias("previous_seat_price"))
+    lines = keyed_scan(own, ["order_id"], ["line_no"], None, [Scan("_before", "last_before", before)]).select(*own.columns, "_before.*")
+    op, last = F.col("op"), F.coalesce("previous_op", F.lit(DELETE))  # an order without lines is as one deleted
+    fits = F.when(op == INSERT, last == DELETE).when(op == UPDATE_AFTER, last == UPDATE_BEFORE).otherwise(last.isin(*ADDING))
+    retracts = op.isin(UPDATE_BEFORE, DELETE)
+    problem = F.when(~fits, "order").when(retracts & (F.col("seat_price") != F.col("previous_seat_price")), "price")
+    return lines.withColumn("problem", problem).where("problem IS NOT NULL")
+
+
+def seat_price_changelog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid seat price lines that contradict the line before them for the same order."""
+    return changelog_contradictions(parsed_prices(spark, data_dir).rows)
+
+
 def price_records(changes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Insert and update-after lines as plain appended price records, with the columns in ``keep``."""
     return changes.where(F.col("op").isin(*ADDING)).select(
