@@ -7,6 +7,8 @@ all-against-all or processed in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,13 +197,14 @@ def session_ids(df: DataFrame, keys: list[str], time: str, gap_seconds: float, o
 
 def session_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                  gap_seconds: float, left_cols: dict[str, str], right_cols: dict[str, str],
-                 bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: float = DEFAULT_BUCKET_SECONDS, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Pair left and right rows of a key that fall in one session formed over both inputs.
 
     Sessions are found on the union of both sides (a gap over ``gap_seconds`` splits
     them); every left row pairs with every right row of its session, and one-sided
     sessions give nothing. Output: key, session_start, session_end (last time + gap), then
-    the renamed columns of each side.
+    the renamed columns of each side. The sessions are read three times; ``keep`` may write them
+    and return them as read back, so that they are formed once.
     """
     lt = left.select(F.col(key).alias("_key"), F.col(left_time).alias("_t"), F.lit(0).alias("_side"),
                      F.struct(*[F.col(c).alias(n) for c, n in left_cols.items()]).alias("_l"))
@@ -209,6 +212,7 @@ def session_join(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
                       F.struct(*[F.col(c).alias(n) for c, n in right_cols.items()]).alias("_r"))
     both = lt.unionByName(rt, allowMissingColumns=True)
     sess = session_ids(both, ["_key"], "_t", gap_seconds, ["_side"], bucket_seconds)
+    sess = keep(sess) if keep else sess
     bounds = sess.groupBy("_key", "session_start").agg(
         plus_seconds(F.max("_t"), gap_seconds).alias("session_end"),
         F.max(F.col("_side") == 0).alias("_has_l"), F.max(F.col("_side") == 1).alias("_has_r"))

@@ -190,7 +190,7 @@ def view_purchase_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_join(views, purchases, "user_id", "event_time", "event_time", 5.0,
                         {"action_id": "view_id", "event_time": "view_time"},
                         {"action_id": "purchase_id", "event_time": "purchase_time", "value": "purchase_value"},
-                        bucket_seconds=EVENT_BUCKET_SECONDS)
+                        bucket_seconds=EVENT_BUCKET_SECONDS, keep=lambda sessions: stored(sessions, job_folder(spark, "sessions")))
 
 
 def click_search_window_join(spark: SparkSession, data_dir: str) -> DataFrame:

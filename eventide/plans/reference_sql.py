@@ -583,3 +583,14 @@ SELECT *, CASE WHEN op = '+I' AND coalesce(previous_op, '-D') = '-D' THEN NULL W
 FROM (SELECT line_no, order_id, op, seat_price, lag(line_no) OVER w AS previous_line_no, lag(op) OVER w AS previous_op,
              lag(seat_price) OVER w AS previous_seat_price FROM ({PARSED_PRICES}) WINDOW w AS (PARTITION BY order_id ORDER BY line_no))
 WHERE problem IS NOT NULL"""
+
+SHOP_VISITS_SQL = """
+WITH feed AS (SELECT DISTINCT view_id AS id, user_id, view_time AS seen_at, false AS purchase, NULL AS value FROM shop_views WHERE user_id IS NOT NULL
+              UNION ALL SELECT DISTINCT purchase_id, user_id, purchase_time, true, value FROM shop_purchases WHERE user_id IS NOT NULL),
+     marked AS (SELECT *, seen_at > lag(seen_at) OVER (PARTITION BY user_id ORDER BY seen_at) + INTERVAL 5 SECOND AS opens FROM feed),
+     visits AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY seen_at) AS visit FROM marked),
+     bought AS (SELECT *, min(seen_at) FILTER (WHERE purchase) OVER (PARTITION BY user_id, visit) AS first_purchase_at FROM visits)
+SELECT user_id, min(seen_at) AS session_start, max(seen_at) + INTERVAL 5 SECOND AS session_end, count(*) FILTER (WHERE NOT purchase) AS views,
+       count(*) FILTER (WHERE purchase) AS purchases, coalesce(sum(value), 0)::BIGINT AS revenue, first_purchase_at,
+       CASE WHEN first_purchase_at IS NOT NULL THEN count(*) FILTER (WHERE NOT purchase AND seen_at <= first_purchase_at) END AS views_before_purchase
+FROM bought GROUP BY user_id, visit, first_purchase_at"""
