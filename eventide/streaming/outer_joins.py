@@ -92,12 +92,12 @@ class KeyedResult(StatefulProcessor):
         seen = set(kept)
         new = []
         for part in rows:
-            for row in part[["is_price", "arrival", "id", "time", "price"]].astype(object).itertuples(index=False):
-                row = (bool(row[0]), int(row[1]), int(row[2]), int(row[3]), None if pd.isna(row[4]) else int(row[4]))
+            for *row, price in zip(*(part[c].tolist() for c in ("is_price", "arrival", "id", "time", "price"))):
+                row = (*row, int(price) if row[0] else None)  # an order has no price
                 if row not in seen:
                     seen.add(row)
                     new.append(row)
-        (revision,) = self.revision.get() if self.revision.exists() else (0,)
+        (revision,) = self.revision.get() if kept and self.revision.exists() else (0,)
         if new:
             self.rows.appendList(new)
             before, now = set(self.result(kept)), self.result(kept + new)
@@ -106,10 +106,8 @@ class KeyedResult(StatefulProcessor):
             else:
                 revision += 1
                 self.revision.update((revision,))
-            out = pd.DataFrame(now, columns=["op", "changed", "movie_id", "order_us", "line_no", "seat_price", "price_us"])
-            out.insert(0, "revision", revision)
-            out.insert(0, "key", int(key[0]))
-            yield out.astype({c: "Int64" for c in ("changed", "movie_id", "order_us", "line_no", "seat_price", "price_us")})
+            columns = ["key", "revision", "op", "changed", "movie_id", "order_us", "line_no", "seat_price", "price_us"]
+            yield pd.DataFrame([(int(key[0]), revision, *row) for row in now], columns=columns, dtype=object)
 
     def close(self) -> None:
         pass
