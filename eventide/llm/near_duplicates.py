@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.blocks import lowest_reachable, pair_tasks
@@ -89,23 +89,43 @@ def links_of(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent
     return 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
 
 
-def exact_links(groups: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links a, b that join all alike documents of each candidate group (node, component)."""
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    members = groups.join(sizes, "component")
-    packs = F.greatest(F.ceil(F.lit(groups.count()) / BLOCK), F.lit(1))
+def compared_together(groups: DataFrame, alike: DataFrame) -> DataFrame:
+    """Sets of documents (node, unit, members) whose texts have to be compared with one another.
+
+    A candidate group is one unit as a rule. Chance matches can chain many unlike documents into
+    a large group, though, while few of them share any one band. Such a group is cut into a unit
+    for each band value, if that sends fewer texts: every candidate pair still shares a unit.
+    """
+    def sent(members: str) -> Column:
+        return F.col(members) * F.ceil(F.col(members) / BLOCK)
+
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component")
+    banded = sized.where(F.col("members") > BLOCK).join(alike.select(F.col("doc_id").alias("node"), "bands"), "node").select(
+        "node", "component", "members", F.explode("bands").alias("band")).distinct()
+    shared = staged(banded.groupBy("component", "members", "band").agg(F.count("*").alias("in_band")).where("in_band > 1"), "near-buckets")
+    chained = shared.groupBy("component", "members").agg(F.sum(sent("in_band")).alias("cut")).where(F.col("cut") < sent("members"))
+    cut = banded.join(shared.join(chained, "component", "leftsemi").select("band", "in_band"), "band").select(
+        "node", F.col("band").alias("unit"), F.col("in_band").alias("members"))
+    whole = sized.join(chained, "component", "leftanti").select("node", F.col("component").alias("unit"), "members")
+    return staged(whole.unionByName(cut), "near-units")
+
+
+def exact_links(units: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links a, b that join all alike documents of each unit (node, unit, members)."""
+    packs = F.greatest(F.ceil(F.lit(units.count()) / BLOCK), F.lit(1))
     blocks = F.ceil(F.col("members") / BLOCK)
-    # Small groups share tasks; a large one is dealt to a task for each pair of its blocks.
-    task = F.when(F.col("members") <= BLOCK, F.array(F.pmod(F.xxhash64("component"), packs))).otherwise(
-        F.transform(pair_tasks(F.pmod(F.xxhash64("node"), blocks), blocks), lambda t: F.xxhash64("component", t)))
+    # Small units share tasks; a large one is dealt to a task for each pair of its blocks.
+    task = F.when(F.col("members") <= BLOCK, F.array(F.pmod(F.xxhash64("unit"), packs))).otherwise(
+        F.transform(pair_tasks(F.pmod(F.xxhash64("node"), blocks), blocks), lambda t: F.xxhash64("unit", t)))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-    # A merge join at every size: the groups grow with the corpus, so they are never sent to all tasks.
-    dealt = members.hint("merge").join(texts, "node").select("node", "component", "text", F.explode(task).alias("task"))
+    # A merge join at every size: the units grow with the corpus, so they are never sent to all tasks.
+    dealt = units.hint("merge").join(texts, "node").select("node", "unit", "text", F.explode(task).alias("task"))
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        rows = rows.drop_duplicates("node").sort_values(["component", "node"], ignore_index=True)
-        for _, group in rows.groupby("component"):
+        # Of rows that share an id, the least text stands for the document in every task.
+        rows = rows.sort_values(["unit", "node", "text"], ignore_index=True).drop_duplicates(["unit", "node"])
+        for _, group in rows.groupby("unit"):
             shingles, owner = shingle_sets(group["text"], length)
             low = lowest_reachable(links_of(shingles, owner, np.bincount(owner, minlength=len(group)), percent))
             nodes = group["node"].to_numpy()
@@ -134,7 +154,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     lowest = F.min("doc_id").over(Window.partitionBy("band"))
     candidates = banded.select("doc_id", lowest.alias("lowest")).where("doc_id != lowest")
     groups = staged(connected_components(candidates, "near-candidates"), "near-groups")
-    linked = connected_components(exact_links(groups, docs, length, percent), "near-links")
+    linked = connected_components(exact_links(compared_together(groups, alike), docs, length, percent), "near-links")
     sets = alike.join(linked, alike["doc_id"] == linked["node"], "left").select(
         *whole_set, F.coalesce("component", "doc_id").alias("component_id"))
     found = rows.where("doc_id IS NOT NULL AND bands IS NOT NULL").select("doc_id", "n_shingles", *whole_set).join(sets, whole_set)

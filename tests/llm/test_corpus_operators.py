@@ -69,6 +69,21 @@ def test_large_group_is_compared_in_blocks(spark):
     assert [r[0] for r in got.select("component_id").distinct().collect()] == [0]
 
 
+def test_chained_group_is_compared_by_band(spark, monkeypatch):
+    """A long chain of made-up texts, each much like the next but under the limit: few texts share a band, and the links stay exact."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    words = [f"w{i}" for i in range(4300)]
+    texts = [" ".join(words[i * 12:i * 12 + 100]) for i in range(280)]
+    texts += [text + " more" for text in texts[::7]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sent = []
+    monkeypatch.setattr(near_duplicates, "exact_links", lambda units, *rest, links=near_duplicates.exact_links: (
+        sent.append(units.groupBy("unit").count().agg(F.max("count"), F.sum("count")).first()), links(units, *rest))[1])
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 2).collect()}
+    assert got == {**{i: i for i in range(280)}, **{280 + i: 7 * i for i in range(40)}}
+    assert sent[0][0] < 20
+
+
 def test_contamination_matches_search(spark, docs, rows, none):
     items = [(7, " ".join(passage(1, 120)[:20])), (10, "one"), (None, "nothing like it"), (11, None), (12, "!"), (7, "kaban kaban")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
