@@ -273,6 +273,35 @@ def latest_tick_snapshot(ticks: DataFrame) -> DataFrame:
     return best.select("currency", "t.tick_id", "t.conversion_rate", "t.update_time")
 
 
+def summary_by_day(ticks: DataFrame, bucket_seconds: float = RATE_BUCKET_SECONDS) -> DataFrame:
+    """Opening, highest, lowest, closing and time-weighted mean rate of each currency and UTC day.
+
+    A tick holds until the next one of its currency, the last one to the end of the last day in
+    the table; of ticks at one time, the last published holds. A tick counts on each day it holds.
+    """
+    day_micros = 86_400_000_000
+    last = ticks.agg(F.max(F.unix_date(utc_day(F.col("update_time"))))).first()[0] or 0
+    at_time = ticks.dropna(subset=["currency", "update_time"]).groupBy("currency", "update_time").agg(
+        F.max_by(F.struct("conversion_rate"), "tick_id").alias("tick"))
+    held = keyed_scan(at_time, ["currency"], ["update_time"], time_bucket(F.col("update_time"), bucket_seconds),
+                      [Scan("next_time", "next", F.col("update_time"))]).select(
+        "currency", F.col("tick.conversion_rate").alias("rate"), F.unix_micros("update_time").alias("start"),
+        F.coalesce(F.unix_micros("next_time"), F.lit((last + 1) * day_micros)).alias("end"))
+    day_of = lambda micros: F.floor(micros / F.lit(day_micros)).cast("int")
+    by_day = held.withColumn("day", F.explode(F.sequence(day_of(F.col("start")), day_of(F.col("end") - 1))))
+    midnight = F.col("day").cast("bigint") * day_micros
+    seconds = (F.least("end", midnight + day_micros) - F.greatest("start", midnight)) / 1e6
+    known = F.when(F.col("rate").isNotNull(), seconds)
+    return by_day.groupBy("currency", F.date_from_unix_date("day").alias("day")).agg(
+        F.min_by(F.struct("rate"), "start")["rate"].alias("open_rate"), F.max("rate").alias("high_rate"), F.min("rate").alias("low_rate"),
+        F.max_by(F.struct("rate"), "start")["rate"].alias("close_rate"),
+        (F.sum(F.col("rate").cast("double") * known) / F.sum(known)).alias("avg_rate"))
+
+
+def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary_by_day(read_table(spark, data_dir, "rate_ticks"))
+
+
 def rate_ticks_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_tick_snapshot(read_table(spark, data_dir, "rate_ticks"))
 

@@ -594,3 +594,31 @@ SELECT user_id, min(seen_at) AS session_start, max(seen_at) + INTERVAL 5 SECOND
        count(*) FILTER (WHERE purchase) AS purchases, coalesce(sum(value), 0)::BIGINT AS revenue, first_purchase_at,
        CASE WHEN first_purchase_at IS NOT NULL THEN count(*) FILTER (WHERE NOT purchase AND seen_at <= first_purchase_at) END AS views_before_purchase
 FROM bought GROUP BY user_id, visit, first_purchase_at"""
+
+DAILY_PLAYER_LEADERBOARD_SQL = f"""
+WITH changes AS (SELECT (received_at AT TIME ZONE 'UTC')::DATE AS day, name, if(op IN ('+I', '+U'), 1, -1) AS w, score
+                 FROM ({PARSED_SCORES.replace("line_no", "received_at")})),
+     days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS day
+              FROM (SELECT (received_at AT TIME ZONE 'UTC')::DATE AS d FROM score_changes)),
+     totals AS (SELECT d.day, name, sum(w * score)::BIGINT AS total FROM days d JOIN changes c ON c.day <= d.day GROUP BY ALL HAVING sum(w) > 0),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY total DESC, name) AS rank FROM totals QUALIFY rank <= 5)
+SELECT r.day, r.rank, r.name, r.total, p.rank AS previous_rank FROM ranked r LEFT JOIN ranked p ON p.name = r.name AND p.day = r.day - 1"""
+
+DAILY_RATE_SUMMARY_SQL = """
+WITH kept AS (SELECT * FROM rate_ticks WHERE currency IS NOT NULL AND update_time IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY currency, update_time ORDER BY tick_id DESC) = 1),
+     days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS day FROM (SELECT date_trunc('day', update_time AT TIME ZONE 'UTC') AS d FROM rate_ticks)),
+     held AS (SELECT currency, conversion_rate AS rate, update_time AT TIME ZONE 'UTC' AS since,
+                     coalesce(lead(update_time AT TIME ZONE 'UTC') OVER (PARTITION BY currency ORDER BY update_time), TIMESTAMP '9999-01-01') AS until FROM kept),
+     parts AS (SELECT *, epoch(least(until, day + INTERVAL 1 DAY)) - epoch(greatest(since, day)) AS seconds
+               FROM held JOIN days ON since < day + INTERVAL 1 DAY AND until > day)
+SELECT currency, day::DATE AS day, arg_min_null(rate, since) AS open_rate, max(rate) AS high_rate, min(rate) AS low_rate, arg_max_null(rate, since) AS close_rate,
+       sum(rate::DOUBLE * seconds) / sum(seconds) FILTER (rate IS NOT NULL) AS avg_rate
+FROM parts GROUP BY ALL"""
+
+RELATED_SEARCH_WORDS_SQL = f"""
+WITH held AS (SELECT DISTINCT word, user_id FROM ({PARSED_SEARCHES})), sizes AS (SELECT word, count(*) AS size FROM held GROUP BY word),
+     pairs AS (SELECT a.word, b.word AS related_word, count(*) AS common_users FROM held a JOIN held b ON a.user_id = b.user_id AND a.word <> b.word GROUP BY ALL),
+     alike AS (SELECT p.*, common_users / (a.size + b.size - common_users) AS similarity FROM pairs p JOIN sizes a USING (word) JOIN sizes b ON b.word = p.related_word)
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY similarity DESC, related_word) AS rank, related_word, common_users, similarity
+FROM alike QUALIFY rank <= 5"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.times import floor_time, time_bucket, utc_day, window_bounds
 from eventide.operators.aggregates import approx_distinct, idle_count_changelog
+from eventide.operators.overlap import most_overlapping
 from eventide.operators.ranking import top_n
 from eventide.sources.search_log import parse_search_log
 from eventide.sources.tables import Parsed, read_table, store_parsed
@@ -66,6 +67,12 @@ def trending_search_words_hourly(spark: SparkSession, data_dir: str) -> DataFram
     return trending_words(parsed_searches(spark, data_dir).rows)
 
 
+def related_search_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word, the five others whose searchers overlap most with its own."""
+    return most_overlapping(parsed_searches(spark, data_dir).rows, "word", "user_id", 5).select(
+        "word", "rank", F.col("related").alias("related_word"), F.col("common").alias("common_users"), "similarity")
+
+
 def search_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = parsed_searches(spark, data_dir).rows.select(utc_day(F.col("search_time")).alias("day"), "word", "user_id")
     out = approx_distinct(rows, ["day", "word"], "user_id", "approx_users")
