@@ -70,3 +70,14 @@ def test_padding_is_retracted_once(spark, tmp_path):
     left_log = [("+I", 10, 1, None), ("-D", 20, 1, None), ("+I", 20, 1, 1), ("+I", 30, 1, 2), ("+I", 10, 2, 3), ("+I", 10, 3, None)]
     assert logs["left"] == sorted(left_log, key=str)
     assert logs["full"] == sorted([*left_log, ("+I", 5, None, 3), ("-D", 10, None, 3), ("+I", 40, None, 4)], key=str)
+
+
+@pytest.mark.parametrize("result, rows", [(outer_joins.full_changes, 500_000)])
+def test_many_order_ids_are_joined_as_tables(spark, result, rows):
+    """Orders 0 to 199,999 and prices of 100,000 to 299,999, each a second after its order."""
+    ids = spark.range(200_000).withColumn("second", F.lit(10_000_000).cast("bigint"))
+    orders = ids.selectExpr("id AS key", "false AS is_price", "second AS arrival", "id", "second AS time", "cast(null AS int) AS price")
+    prices = ids.selectExpr("id + 100000 AS key", "true AS is_price", "second + 1000000 AS arrival", "id", "second + 1000000 AS time", "5 AS price")
+    made = result(orders.unionByName(prices))
+    assert made.count() == rows
+    assert made.where("op = '+I' AND order_us IS NOT NULL AND price_us IS NOT NULL").count() == 100_000
