@@ -72,7 +72,7 @@ def test_padding_is_retracted_once(spark, tmp_path):
     assert logs["full"] == sorted([*left_log, ("+I", 5, None, 3), ("-D", 10, None, 3), ("+I", 40, None, 4)], key=str)
 
 
-@pytest.mark.parametrize("result, rows", [(outer_joins.full_changes, 500_000), (outer_joins.quoted_around, 300_000)])
+@pytest.mark.parametrize("result, rows", [(outer_joins.left_changes, 400_000), (outer_joins.full_changes, 500_000), (outer_joins.quoted_around, 300_000)])
 def test_many_order_ids_are_joined_as_tables(spark, result, rows):
     """Orders 0 to 199,999 and prices of 100,000 to 299,999, each a second after its order."""
     ids = spark.range(200_000).withColumn("second", F.lit(10_000_000).cast("bigint"))
