@@ -41,17 +41,22 @@ def pairs_after_rule(data: DataFrame, rules: DataFrame, key: str, data_seq: str,
         "*", *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in carried]).drop("_prev")
 
 
+def idle_ends(df: DataFrame, key: str, time: str, timeout_seconds: float, tie: str, bucket: Column) -> DataFrame:
+    """``inactivity_alerts`` with a column ``is_last`` that marks the alert after each key's last row."""
+    scanned = keyed_scan(df, [key], [time, tie], bucket, [Scan("count", "count", F.lit(1)),
+                                                          Scan("_next", "next", F.col(time))])
+    due = plus_seconds(F.col(time), timeout_seconds)
+    return scanned.where(F.col("_next").isNull() | (F.col("_next") > due)).select(
+        key, due.alias("alert_time"), F.col("count").cast("bigint").alias("count"), F.col("_next").isNull().alias("is_last"))
+
+
 def inactivity_alerts(df: DataFrame, key: str, time: str, timeout_seconds: float, tie: str, bucket: Column) -> DataFrame:
     """Alert when a key has no row for more than ``timeout_seconds`` of event time.
 
     A row whose next row (by time, then ``tie``) is more than the timeout later, or that has
     no next row, alerts at its time plus the timeout, with the key's row count so far.
     """
-    scanned = keyed_scan(df, [key], [time, tie], bucket, [Scan("count", "count", F.lit(1)),
-                                                          Scan("_next", "next", F.col(time))])
-    due = plus_seconds(F.col(time), timeout_seconds)
-    return scanned.where(F.col("_next").isNull() | (F.col("_next") > due)).select(
-        key, due.alias("alert_time"), F.col("count").cast("bigint").alias("count"))
+    return idle_ends(df, key, time, timeout_seconds, tie, bucket).drop("is_last")
 
 
 def route(df: DataFrame, routes: list[tuple[str, Column, Column]], route_col: str = "route",
