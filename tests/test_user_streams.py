@@ -44,8 +44,10 @@ def single(stream, **options):
     (single(jobs.running_sum_stream), activity.user_running_value_sum),
     (single(jobs.running_sum_stream, ttl_seconds=10.0), activity.user_expiring_value_sum),
     (control("block"), activity.blocked_user_actions_filter),
-    (single(jobs.first_signup_stream), activity.purchase_first_signup_enrich)],
-    ids=["watch", "sum", "expiring", "block", "signup"])
+    (single(jobs.first_signup_stream), activity.purchase_first_signup_enrich),
+    (single(jobs.running_count_stream), activity.user_running_count),
+    (single(jobs.pair_mean_stream), activity.user_pair_mean)],
+    ids=["watch", "sum", "expiring", "block", "signup", "count", "pairs"])
 def test_three_runs_equal_the_batch_job(spark, feeds, tmp_path, start, job):
     actions, rules = (spark.read.parquet(f"{feeds}/{t}.parquet") for t in ("user_actions", "control_rules"))
     for i in range(3):
