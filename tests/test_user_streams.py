@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import activity
 from eventide.streaming import jobs
-from eventide.streaming.runtime import await_done
+from eventide.streaming.runtime import BatchLedger, await_done
 from tests.test_streaming import land, same
 
 ACTIONS = "action_id bigint, user_id bigint, action string, event_time timestamp, received_at timestamp, value bigint, city string, context string"
@@ -67,3 +67,18 @@ def test_many_users_are_handled_as_tables(spark):
     assert jobs.unblocked(rows, nobody).count() == 200_000
     assert jobs.watched_pairs(rows, nobody).where("action_id = prev_action_id + 200000").count() == 200_000
     assert jobs.last_watched(rows, nobody, None).where("action_id >= 600000").count() == 200_000
+
+
+def test_last_alert_comes_with_the_watermark_and_is_corrected(spark, tmp_path):
+    """User 1 is idle from the start, user 2 comes much later, and then a late row of user 1."""
+    at = lambda s: dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
+    logs = []
+    for i, (user, second) in enumerate([(1, 0), (2, 1000), (1, 30)]):
+        part = spark.createDataFrame([(i, user, "view", at(second), at(i), 1, "", "")], ACTIONS)
+        land(spark, part, f"{tmp_path}/staging/a{i}", f"{tmp_path}/a")
+        await_done(jobs.inactivity_stream(spark, f"{tmp_path}/a", part.schema, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        log = BatchLedger(spark, f"{tmp_path}/out").read_batch("changes", i, jobs.ALERT_CHANGE_SCHEMA)
+        logs.append(sorted((r.op, r.user_id, int(r.alert_time.timestamp() - at(0).timestamp()), r["count"]) for r in log.collect()))
+    assert logs == [[], [("+I", 1, 60, 1)], [("+I", 1, 90, 2), ("-D", 1, 60, 1)]]
+    alerts = jobs.read_alerts(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sorted((r.user_id, r["count"]) for r in alerts.collect()) == [(1, 2), (2, 1)]
