@@ -28,6 +28,8 @@ from eventide.llm.text_arrays import joined, mixed, slices, word_hashes
 ANCHOR = 3
 SHARD_CHARS = 1 << 24
 CUT_CHARS = 1 << 24
+#: Words searched at a time; more only if they all belong to one anchor.
+INDEX_WORDS = 1 << 18
 #: Odd, so that its powers have inverses among 64-bit numbers.
 _BASE = 0x9E3779B97F4A7C15
 _LAST = np.uint64(np.iinfo(np.uint64).max)
@@ -86,18 +88,19 @@ def cut_batch(batch: pd.DataFrame, length: int, shards: int) -> Iterator[dict]:
     """What a batch sends to each shard, and the repeats already plain from equal runs inside it (shard -1)."""
     batch = batch.sort_values("doc_id", ignore_index=True)
     parts, before = [], 0
-    for part in slices(batch):
+    for part in slices(batch):  # a run lies in one text, so runs are found slice by slice
         words, owner = word_hashes(*joined(part["text"], lower=False))
-        parts.append((words >> np.uint64(24), owner + before))  # 40 bits tell the words of two alike windows apart
-        before += len(part)
-    hashes, owner = (np.concatenate(arrays) for arrays in zip(*parts))
-    starts, windows, anchors = anchored_runs(hashes, owner, length)
+        words >>= np.uint64(24)  # 40 bits tell the words of two alike windows apart
+        starts, windows, anchors = anchored_runs(words, owner, length)
+        at = (starts - np.searchsorted(owner, owner[starts])).astype(np.int32)
+        parts.append((words, starts + before, windows, anchors, at, part["doc_id"].to_numpy(np.int64)[owner[starts]],
+                      run_hashes(words, starts, windows + length - 1)))
+        before += len(words)
+    hashes, starts, windows, anchors, at, docs, whole = (np.concatenate(arrays) for arrays in zip(*parts))
+    del parts
     if not len(starts):
         return
-    docs = batch["doc_id"].to_numpy(np.int64)[owner[starts]]
-    at = (starts - np.searchsorted(owner, owner[starts])).astype(np.int32)
     words = windows + length - 1
-    whole = run_hashes(hashes, starts, words)
     _, first, same = np.unique(whole, return_index=True, return_inverse=True)
     again = docs[first][same] < docs  # runs come by document, so the first one is the earliest
     yield {"shard": -1, "docs": packed(docs[again]), "at": packed(at[again]), "windows": packed(windows[again].astype(np.int32))}
@@ -143,19 +146,18 @@ def earliest_holders(hashes: np.ndarray, docs: np.ndarray, windows: np.ndarray,
     return earliest
 
 
-def repeats_in_shard(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Windows of a shard that a smaller doc_id holds too, as runs: doc_id, at, windows."""
-    docs, at, windows = unpacked(rows["docs"], "i8"), unpacked(rows["at"], "i4"), unpacked(rows["windows"], "i4").astype(np.int64)
-    if rows["shard"].iloc[0] < 0:
-        return pd.DataFrame({"doc_id": docs, "at": at, "windows": windows})
+def parts_by_anchor(anchors: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+    """Runs in parts of about ``INDEX_WORDS`` words, with all runs of an anchor in one part."""
+    order = np.argsort(anchors, kind="stable")
+    opens = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
+    part = (np.cumsum(words[order]) - words[order])[opens] // INDEX_WORDS
+    return np.split(order, opens[np.flatnonzero(np.diff(part)) + 1])
+
+
+def repeats_among(hashes: np.ndarray, docs: np.ndarray, at: np.ndarray, windows: np.ndarray, length: int) -> pd.DataFrame:
+    """Windows of some runs that a smaller doc_id among them holds too, as runs: doc_id, at, windows."""
     words = windows + length - 1
-    hashes = np.concatenate([unpacked(rows["vocabulary"].iloc[i:i + 1], "u8")[unpacked(rows["codes"].iloc[i:i + 1], "u4")] for i in range(len(rows))])
-    # Runs whose anchor no second document has cannot repeat anything.
-    _, least, most = groups_of(unpacked(rows["anchors"], "u4"), docs)
     begin = np.cumsum(words) - words
-    docs, at, windows, words, begin = (values[least != most] for values in (docs, at, windows, words, begin))
-    if not len(docs):
-        return pd.DataFrame({"doc_id": docs, "at": at, "windows": windows})
     # Equal runs are indexed and searched once, as the first of them.
     first, _, _ = groups_of(run_hashes(hashes, begin, words), docs)
     distinct, which = np.unique(first, return_inverse=True)
@@ -169,6 +171,30 @@ def repeats_in_shard(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": docs[run[late[opens]]], "at": place[opens], "windows": np.diff(np.append(opens, len(late)))})
 
 
+def repeats_in_shard(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Windows of a shard that a smaller doc_id holds too, as runs: doc_id, at, windows."""
+    docs, at, windows = unpacked(rows["docs"], "i8"), unpacked(rows["at"], "i4"), unpacked(rows["windows"], "i4").astype(np.int64)
+    if rows["shard"].iloc[0] < 0:
+        return pd.DataFrame({"doc_id": docs, "at": at, "windows": windows})
+    words = windows + length - 1
+    hashes, filled = np.empty(int(words.sum()), np.uint64), 0
+    for i in range(len(rows)):
+        codes = unpacked(rows["codes"].iloc[i:i + 1], "u4")
+        hashes[filled:filled + len(codes)] = unpacked(rows["vocabulary"].iloc[i:i + 1], "u8")[codes]
+        filled += len(codes)
+    anchors, begin = unpacked(rows["anchors"], "u4"), np.cumsum(words) - words
+    # Runs whose anchor no second document has cannot repeat anything.
+    _, least, most = groups_of(anchors, docs)
+    shared = np.flatnonzero(least != most)
+    found = [pd.DataFrame({"doc_id": docs[:0], "at": at[:0], "windows": windows[:0]})]
+    # Equal windows have equal anchors, so the runs of some anchors are searched without all others.
+    for part in parts_by_anchor(anchors[shared], words[shared]):
+        runs = shared[part]
+        if len(runs):
+            found.append(repeats_among(hashes[spread(begin[runs], words[runs])], docs[runs], at[runs], windows[runs], length))
+    return pd.concat(found, ignore_index=True)
+
+
 def repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
     """Runs of windows that an earlier document holds too: doc_id, at (first word) and windows."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from eventide.llm.full_text_index import FullTextIndex
-from eventide.llm.repeated_passages import remove_repeats
+from eventide.llm.repeated_passages import cut_batch, remove_repeats, repeats_in_shard
 
 
 def without_repeats(docs, length):
@@ -63,3 +65,17 @@ def test_index_finds_every_place():
         for s in starts:
             places = [int(t) for t in starts if (codes[t:t + length] == codes[s:s + length]).all()]
             assert found.get(int(s), [int(s)]) == places
+
+
+def test_a_shard_is_searched_in_parts():
+    """Memory depends on the words searched at a time, not on all 800,000 words of the shard."""
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 1 << 30, 2000)) for _ in range(200)]
+    texts += [f"{i} {text} {i}" for i, text in enumerate(texts)]
+    sent = pd.DataFrame([row for i in (0, 200) for row in cut_batch(pd.DataFrame({"doc_id": range(i, i + 200), "text": texts[i:i + 200]}), 13, 1)])
+    tracemalloc.start()
+    found = repeats_in_shard(sent[sent["shard"] == 0], 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["doc_id"].nunique() == 200
+    assert peak < 80 << 20
