@@ -82,3 +82,20 @@ def test_last_alert_comes_with_the_watermark_and_is_corrected(spark, tmp_path):
     assert logs == [[], [("+I", 1, 60, 1)], [("+I", 1, 90, 2), ("-D", 1, 60, 1)]]
     alerts = jobs.read_alerts(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     assert sorted((r.user_id, r["count"]) for r in alerts.collect()) == [(1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize("start", [
+    single(jobs.inactivity_stream)],
+    ids=["alerts"])
+def test_redelivered_actions_count_once_without_a_state_of_ids(spark, feeds, tmp_path, start):
+    """All actions come, then the later half again beside new copies of the earlier one."""
+    actions, rules = (spark.read.parquet(f"{feeds}/{t}.parquet") for t in ("user_actions", "control_rules"))
+    land(spark, rules, f"{tmp_path}/staging/r", f"{tmp_path}/r")
+    counts = []
+    for i, part in enumerate((actions, actions.where("action_id >= 600"), actions.where("action_id < 600"))):
+        land(spark, part, f"{tmp_path}/staging/a{i}", f"{tmp_path}/a")
+        await_done(start(spark, f"{tmp_path}/a", actions.schema, f"{tmp_path}/r", rules.schema, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        out = f"{tmp_path}/out/changes" if (tmp_path / "out" / "changes").exists() else f"{tmp_path}/out"
+        counts.append(spark.read.parquet(out).count())
+    assert counts[0] > 20 and len(set(counts)) == 1
+    assert not (tmp_path / "checkpoint" / "state").exists()
