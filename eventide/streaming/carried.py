@@ -19,7 +19,7 @@ from eventide.operators.scan import seq_bucket
 from eventide.session import job_folder
 from eventide.sources.search_log import parse_search_log
 from eventide.streaming.jobs import (
-    ARRIVAL_BUCKET_SECONDS, SEQ_BUCKET, carried_max, once_per_action, usable_actions, watermark_before, write_max)
+    ARRIVAL_BUCKET_SECONDS, SEQ_BUCKET, carried_max, usable_actions, watermark_before, write_max)
 from eventide.streaming.runtime import BatchLedger, await_done, read_stream, table_schema, table_source
 
 
@@ -46,10 +46,10 @@ def window_refiring_stream(spark: SparkSession, source: str, schema: T.StructTyp
     windows that can still fire are carried on.
     """
     ledger = BatchLedger(spark, root)
-    raw = once_per_action(read_stream(spark, source, schema, max_files_per_trigger))
+    raw = usable_actions(read_stream(spark, source, schema, max_files_per_trigger)).select("user_id", "action_id", "event_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = usable_actions(batch).select("user_id", "action_id", "event_time", *window_bounds(F.col("event_time"), window_seconds)).persist()
+        rows = ledger.write_new(batch, "rows", batch_id, "action_id").select("*", *window_bounds(F.col("event_time"), window_seconds))
         before = carried_max(ledger, batch_id)
         write_max(ledger, spark, batch_id, rows, "event_time", before)
         since = F.lit(rows.agg(F.min("action_id")).first()[0]).cast("bigint")
@@ -57,7 +57,6 @@ def window_refiring_stream(spark: SparkSession, source: str, schema: T.StructTyp
         members = marked.withColumnRenamed("_wm", "watermark_before").select(*MEMBER_SCHEMA.fieldNames())
         members = members.unionByName(ledger.read_batch("members", batch_id - 1, MEMBER_SCHEMA))
         ledger.write(members, "seen", batch_id)
-        rows.unpersist()
         members = ledger.read_batch("seen", batch_id, MEMBER_SCHEMA)
         closed_before, closed_now = (plus_seconds(F.lit(m).cast("timestamp"), -delay_seconds) for m in (before, carried_max(ledger, batch_id + 1)))
         end = plus_seconds(F.col("window_start"), window_seconds)

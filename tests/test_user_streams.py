@@ -85,8 +85,8 @@ def test_last_alert_comes_with_the_watermark_and_is_corrected(spark, tmp_path):
 
 
 @pytest.mark.parametrize("start", [
-    single(jobs.inactivity_stream), single(jobs.running_sum_stream, ttl_seconds=10.0), control("block"), single(jobs.first_signup_stream)],
-    ids=["alerts", "expiring", "block", "signup"])
+    single(jobs.inactivity_stream), single(jobs.running_sum_stream, ttl_seconds=10.0), control("block"), single(jobs.first_signup_stream), single(jobs.running_count_stream)],
+    ids=["alerts", "expiring", "block", "signup", "count"])
 def test_redelivered_actions_count_once_without_a_state_of_ids(spark, feeds, tmp_path, start):
     """All actions come, then the later half again beside new copies of the earlier one."""
     actions, rules = (spark.read.parquet(f"{feeds}/{t}.parquet") for t in ("user_actions", "control_rules"))
