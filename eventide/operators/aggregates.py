stream_search_count_changelog_idle: shuffle each search once for its count

Symptom: The job shuffled 164 MB (207 MB read) for 400,000 searches in a table of 9 MB.
Evidence: Two nested ordered scans each ran their input twice, so the searches were parsed and shuffled again for every step, and every user's every minute was carried through three more shuffles.
Fix: Parsed searches are kept for the batch and shuffled once by user and minute. Only minutes with a search within the idle time of an edge are compared with other minutes, and only users still counting are grouped at the end of a batch. idle_count_changelog now takes the bucket width in seconds.
Effect: at 1 GB of input CPU 880 -> 573 s, shuffle 1.82 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 2431 -> 1331 s, shuffle 10.52 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 1 GB of input CPU 895 -> 560 s, shuffle 1.82 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventide.functions.changelog import DELETE, INSERT, UPDATE_AFTER, UPDATE_BEFORE, weight
+from eventide.functions.times import plus_seconds, time_bucket
 from eventide.operators.scan import Scan, keyed_scan
 
 
@@ -65,31 +66,62 @@ def expiring_sum(df: DataFrame, keys: list[str], value: str, clock: str, ttl_sec
 
 
 def idle_count_changelog(df: DataFrame, keys: list[str], clock: str, idle_seconds: float, order: list[str],
-                         bucket: Column, trigger: list[tuple[str, str]], weight: str | None = None) -> DataFrame:
+                         bucket_seconds: float, trigger: list[tuple[str, str]], weight: str | None = None) -> DataFrame:
     """Per-key row count as a changelog that restarts after ``idle_seconds`` without rows.
 
     A row that opens a count emits ``+I`` of 1 (no retraction of the old count); any other
     row emits ``-U`` of the previous count (sub 0) and ``+U`` of the new one (sub 1).
     ``trigger`` maps input columns to the output columns naming the causing row. ``weight`` names
-    a column with the rows that a row stands for, such as a count carried over.
+    a column with the rows that a row stands for, such as a count carried over. ``order`` begins
+    with ``clock``.
+
+    Rows are counted per key and time bucket, so they are shuffled once and hot keys stay spread.
+    A count goes on into a later bucket only across less than ``idle_seconds``, so only buckets
+    with rows that near to an edge are compared with each other.
     """
     rows = F.col(weight) if weight else F.lit(1).cast("bigint")
-    first = keyed_scan(df, keys, order, bucket, [Scan("_prev_clock", "last_before", F.col(clock)), Scan("_n", "sum", rows)])
-    idle = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(idle_seconds))
-    opens = F.col("_prev_clock").isNull() | (F.col(clock) >= F.col("_prev_clock") + idle)
-    second = keyed_scan(first.withColumn("_open", opens).withColumn("_base", F.when(opens, F.col("_n") - rows)),
-                        keys, order, bucket, [Scan("_base_last", "last", F.col("_base"))])
-    cnt = F.col("_n") - F.col("_base_last")
+    part = ["_key", "_bucket"]
+    staged = df.withColumn("_key", F.struct(*keys)).withColumn("_bucket", time_bucket(F.col(clock), bucket_seconds))
+    counted = keyed_scan(staged, part, order, None, [Scan("_prev_clock", "last_before", F.col(clock)), Scan("_n", "sum", rows)])
+    # Null for the first row of a bucket: whether that one opens a count depends on earlier buckets.
+    opens = F.col(clock).isNull() | (F.col(clock) >= plus_seconds(F.col("_prev_clock"), idle_seconds))
+    counted = keyed_scan(counted.withColumn("_open", opens), part, order, None,
+                         [Scan("_base", "last", F.when(F.col("_open"), F.col("_n") - rows))])
+
+    carried = _counts_carried(counted.groupBy(*part).agg(
+        F.min(clock).alias("_first"), F.max(clock).alias("_last"), F.max("_n").alias("_rows"), F.max("_base").alias("_base")),
+        idle_seconds, bucket_seconds)
+    joined = counted.join(carried, part, "left")
+    opened = F.coalesce("_open", F.col("_carried").isNull())
+    cnt = F.col("_n") - F.coalesce("_base", -F.col("_carried"), F.lit(0))
 
     def change(sub: int, op: str, value: Column) -> Column:
         return F.struct(F.lit(sub).alias("sub"), F.lit(op).alias("op"), value.cast("bigint").alias("cnt"))
 
-    emits = F.when(F.col("_open"), F.array(change(0, INSERT, cnt))).otherwise(
+    emits = F.when(opened, F.array(change(0, INSERT, cnt))).otherwise(
         F.array(change(0, UPDATE_BEFORE, cnt - 1), change(1, UPDATE_AFTER, cnt)))
-    out = second.select(*[F.col(src).alias(dst) for src, dst in trigger], *keys, F.explode(emits).alias("e"))
+    out = joined.select(*[F.col(src).alias(dst) for src, dst in trigger], *[F.col(f"_key.{k}").alias(k) for k in keys],
+                        F.explode(emits).alias("e"))
     return out.select(*[dst for _, dst in trigger], "e.sub", *keys, "e.op", "e.cnt")
 
 
+def _counts_carried(buckets: DataFrame, idle_seconds: float, bucket_seconds: float) -> DataFrame:
+    """The buckets whose first row goes on with an earlier count, and that count (``_carried``).
+
+    ``buckets`` has for each key and bucket the first and last time, the rows, and the rows before
+    the last opening within the bucket (``_base``, null without one).
+    """
+    reaches = lambda time, seconds: time_bucket(plus_seconds(F.col(time), seconds), bucket_seconds) != F.col("_bucket")
+    near = buckets.where(reaches("_first", -idle_seconds) | reaches("_last", idle_seconds))
+    tail = F.col("_rows") - F.coalesce("_base", F.lit(0))
+    scanned = keyed_scan(near, ["_key"], ["_bucket"], None, [Scan("_prev_last", "last_before", F.col("_last")), Scan("_total", "sum", tail)])
+    goes_on = F.coalesce(F.col("_first") < plus_seconds(F.col("_prev_last"), idle_seconds), F.lit(False))
+    restart = F.when(~goes_on | F.col("_base").isNotNull(), F.col("_total") - tail)
+    scanned = keyed_scan(scanned, ["_key"], ["_bucket"], None, [Scan("_restart", "last", restart)])
+    scanned = keyed_scan(scanned, ["_key"], ["_bucket"], None, [Scan("_carried", "last_before", F.col("_total") - F.col("_restart"))])
+    return scanned.where(goes_on).select("_key", "_bucket", "_carried")
+
+
 def changelog_totals(changes: DataFrame, keys: list[str], value: str, op: str = "op") -> DataFrame:
     """Fold a changelog of (key, value) rows into live count and total per key.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.times import floor_time, time_bucket, utc_day, window_bounds
+from eventide.functions.times import floor_time, utc_day, window_bounds
 from eventide.operators.aggregates import approx_distinct, idle_count_changelog
 from eventide.operators.overlap import most_overlapping
 from eventide.operators.ranking import top_n
@@ -83,5 +83,4 @@ def search_count_changelog_idle(spark: SparkSession, data_dir: str) -> DataFrame
     rows = parsed_searches(spark, data_dir).rows.select("kafka_partition", "kafka_offset", "received_at", "user_id")
     return idle_count_changelog(
         rows, ["user_id"], "received_at", 10.0, ["received_at", "kafka_partition", "kafka_offset"],
-        time_bucket(F.col("received_at"), ARRIVAL_BUCKET_SECONDS),
-        [("kafka_partition", "trigger_partition"), ("kafka_offset", "trigger_offset")])
+        ARRIVAL_BUCKET_SECONDS, [("kafka_partition", "trigger_partition"), ("kafka_offset", "trigger_offset")])

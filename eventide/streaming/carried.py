@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.times import plus_seconds, time_bucket, window_bounds
+from eventide.functions.times import plus_seconds, window_bounds
 from eventide.operators.aggregates import idle_count_changelog
 from eventide.operators.lateness import window_firings
 from eventide.operators.scan import seq_bucket
@@ -113,16 +113,18 @@ def idle_count_stream(spark: SparkSession, source: str, schema: T.StructType, ro
         rows = parsed.rows.select("user_id", *order, F.lit(1).cast("bigint").alias("cnt"))
         carried = ledger.read_batch("counts", batch_id - 1, COUNT_SCHEMA).select(  # ahead of records received at the same time
             "user_id", "received_at", F.lit(-1).alias("kafka_partition"), F.lit(-1).cast("bigint").alias("kafka_offset"), "cnt")
-        log = idle_count_changelog(rows.unionByName(carried), ["user_id"], "received_at", idle_seconds, order,
-                                   time_bucket(F.col("received_at"), ARRIVAL_BUCKET_SECONDS),
+        rows = rows.unionByName(carried).persist()  # parsed once, though buckets are read twice below
+        log = idle_count_changelog(rows, ["user_id"], "received_at", idle_seconds, order, ARRIVAL_BUCKET_SECONDS,
                                    [("kafka_partition", "trigger_partition"), ("kafka_offset", "trigger_offset"), ("received_at", "received_at")], weight="cnt")
         log = log.persist()
         ledger.write(log.where("trigger_partition >= 0").select(*SEARCH_COUNT_CHANGE_SCHEMA.fieldNames()), "changes", batch_id)
         now = F.lit(log.agg(F.max("received_at")).first()[0]).cast("timestamp")
         at = F.struct("received_at", "trigger_partition", "trigger_offset")
-        last = log.where("op != '-U'").groupBy("user_id").agg(F.max("received_at").alias("received_at"), F.max_by("cnt", at).alias("cnt"))
-        ledger.write(last.where(F.col("received_at") > plus_seconds(now, -idle_seconds)), "counts", batch_id)
+        live = log.where((F.col("op") != "-U") & (F.col("received_at") > plus_seconds(now, -idle_seconds)))
+        last = live.groupBy("user_id").agg(F.max("received_at").alias("received_at"), F.max_by("cnt", at).alias("cnt"))
+        ledger.write(last, "counts", batch_id)
         log.unpersist()
+        rows.unpersist()
         batch.unpersist()
 
     return (raw.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")

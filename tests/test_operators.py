@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.aggregates import idle_count_changelog
 from eventide.operators.changelog import snapshot
 from eventide.operators.joins import lookup_join
 from eventide.operators.scan import Scan, keyed_scan, seq_bucket
@@ -108,3 +111,45 @@ def test_session_ids_across_buckets(spark):
             expected[seq] = start
             prev = ts
     assert got == expected
+
+
+IDLE_COLUMNS = "user_id bigint, seq bigint, ts timestamp, n bigint"
+
+
+def at(seconds):
+    return dt.datetime(2025, 3, 1) + dt.timedelta(seconds=seconds)
+
+
+def idle_changes(rows, idle_seconds):
+    """The changelog of idle counts by a plain loop; rows without a time each open a count."""
+    last, changes = {}, []
+    for user, seq, ts, n in sorted(rows, key=lambda r: (r[2] is not None, r[2] or at(0), r[1])):
+        before, count = last.get(user, (None, 0))
+        if ts is None or before is None or ts >= before + dt.timedelta(seconds=idle_seconds):
+            changes.append((seq, 0, user, "+I", n))
+            count = 0
+        else:
+            changes += [(seq, 0, user, "-U", count + n - 1), (seq, 1, user, "+U", count + n)]
+        if ts is not None:
+            last[user] = (ts, count + n)
+    return changes
+
+
+@pytest.mark.parametrize("bucket_seconds", [4.0, 20.0, 1000.0])
+def test_idle_counts_go_on_over_buckets(spark, bucket_seconds):
+    rng = random.Random(5)
+    times = [rng.choice([1, 1, 3, 9.5, 10, 10.5, 45]) for _ in range(300)]
+    rows = [(rng.choice([1, 1, 1, 2, None]), i, at(sum(times[:i]) / 2), 1) for i in range(300)]
+    rows += [(1, 300, None, 1), (1, 301, None, 1), (3, 302, None, 1), (1, 303, rows[40][2], 1), (4, 304, at(7), 5), (4, 305, at(12), 1)]
+    df = spark.createDataFrame(rows, IDLE_COLUMNS)
+    got = idle_count_changelog(df, ["user_id"], "ts", 10.0, ["ts", "seq"], bucket_seconds, [("seq", "seq")], weight="n")
+    order = lambda r: (r[0], r[1])
+    assert sorted(map(tuple, got.collect()), key=order) == sorted(idle_changes(rows, 10), key=order)
+    assert not idle_count_changelog(df.limit(0), ["user_id"], "ts", 10.0, ["ts", "seq"], bucket_seconds, [("seq", "seq")]).count()
+
+
+def test_idle_counts_shuffle_rows_once(spark):
+    df = spark.createDataFrame([(1, 1, at(0), 1)], IDLE_COLUMNS)
+    log = idle_count_changelog(df, ["user_id"], "ts", 10.0, ["ts", "seq"], 60.0, [("seq", "seq")])
+    # The rows' own shuffle stands in both branches of the plan and runs once; two more carry counts between buckets.
+    assert log._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
