order_value_restatement: search only late rate changes by arrival time

Symptom: The job shuffled 366 MB (377 MB read) for 300,000 orders, and its CPU time grew faster than its input.
Evidence: To find the rate known when an order arrived, every rate change was copied into a block for about half of 33 lengths of arrival time, 3.4 million rows from 217,000 changes.
Fix: Changes that no later version came before are in order by version and by arrival, so two as-of joins find the last one that an order could know. Only the other, late changes are still searched by blocks.
Effect: at 1 GB of input CPU 1014 -> 778 s, shuffle 4.56 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.28 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 738 -> 155 MB; at 6 GB of input CPU 3809 -> 2225 s, shuffle 27.63 -> 9.82 GB, spill 8.30 -> 0.00 GB, read 4.31 -> 7.23 GB, longest task 75 -> 37 s, peak JVM execution memory of a task 2248 -> 436 MB; with hot keys, at 1 GB of input CPU 862 -> 753 s, shuffle 4.56 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.28 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 155 MB.

@@ -162,17 +162,41 @@ def order_value_asof_cdc_left(spark: SparkSession, data_dir: str) -> DataFrame:
 SECOND_BITS = 33
 
 
+def _by_arrival_order(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes in two parts: those that no later version of their currency came before, and the late ones.
+
+    In the first part, later versions never arrive earlier. Changes without an arrival time are left out.
+    """
+    back = [-F.unix_micros("version_time"), -F.unix_micros("received_at")]
+    marked = keyed_scan(changes.where("received_at IS NOT NULL"), ["currency"], back, -time_bucket(F.col("version_time"), RATE_BUCKET_SECONDS),
+                        [Scan("_later_from", "min_before", F.col("received_at"))])
+    marked = marked.select("currency", "version_time", *CHANGE_ORDER, "op", "conversion_rate",
+                           F.coalesce(F.col("received_at") > F.col("_later_from"), F.lit(False)).alias("late"))
+    marked = stored(marked, job_folder(marked.sparkSession, "rate-arrivals"))  # read four times
+    return marked.where("NOT late"), marked.where("late")
+
+
 def _arrived_by(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """order_id and booked, the last change of its currency at or before each order's time that had arrived with it.
 
-    This asks for the latest version time under a bound on the arrival time. Arrival seconds
-    are cut into blocks of 1, 2, 4, ... seconds; all seconds before an order's own make up at
+    Most changes arrive in the order of their versions. Of these, the last one before the order's
+    time and the last one that had arrived are found apart, and the earlier of the two is both.
+
+    For late changes this asks for the latest version time under a bound on the arrival time. Arrival
+    seconds are cut into blocks of 1, 2, 4, ... seconds; all seconds before an order's own make up at
     most one block of each length. In each of these an as-of join finds the latest version,
     and the order's own second is searched by itself.
     """
     change = F.struct("version_time", *CHANGE_ORDER, "op", "conversion_rate")
-    versions = changes.select("currency", "version_time", *CHANGE_ORDER, change.alias("change"),
-                              F.floor(F.unix_micros("received_at") / 1_000_000).cast("bigint").alias("second"))
+    in_order, late = _by_arrival_order(changes)
+    in_order = in_order.select("currency", "version_time", *CHANGE_ORDER, change.alias("change"))
+    placed = asof_join(orders.select("order_id", "currency", "order_time", "received_at"), in_order, ["currency"], "order_time", "version_time",
+                       {"change": "placed"}, version_order=CHANGE_ORDER, bucket_seconds=RATE_BUCKET_SECONDS)
+    timely = asof_join(placed, in_order, ["currency"], "received_at", "received_at", {"change": "change"},
+                       version_order=["version_time", *CHANGE_ORDER], bucket_seconds=RATE_BUCKET_SECONDS)
+
+    versions = late.select("currency", "version_time", *CHANGE_ORDER, change.alias("change"),
+                           F.floor(F.unix_micros("received_at") / 1_000_000).cast("bigint").alias("second"))
     probes = orders.select("order_id", "currency", "order_time", "received_at",
                            F.floor(F.unix_micros("received_at") / 1_000_000).cast("bigint").alias("second"))
 
@@ -187,7 +211,8 @@ def _arrived_by(orders: DataFrame, changes: DataFrame) -> DataFrame:
     now = probes.join(versions.select(F.col("currency").alias("_currency"), F.col("second").alias("_second"), "change"),
                       (F.col("currency") == F.col("_currency")) & (F.col("second") == F.col("_second"))
                       & (F.col("change.version_time") <= F.col("order_time")) & (F.col("change.received_at") <= F.col("received_at")))
-    return before.select("order_id", "change").unionByName(now.select("order_id", "change")).groupBy("order_id").agg(
+    found = timely.select("order_id", F.least("placed", "change").alias("change"))
+    return found.unionByName(before.select("order_id", "change")).unionByName(now.select("order_id", "change")).groupBy("order_id").agg(
         F.max("change").alias("booked"))
 
 
