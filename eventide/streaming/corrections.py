stream_view_purchase_session_join: form the sessions of a batch once

Symptom: The job took 2354 JVM CPU seconds a GB for 180,000 views and purchases, far more than pairing them needs.
Evidence: Sessions were grouped to find those with new rows and then joined to themselves, so each batch formed all its sessions twice, with the shuffles and sorts that this takes.
Fix: A window over each session gives its last time and whether it holds a new row, so sessions are formed once and not joined to themselves.
Effect: at 1 GB of input CPU 600 -> 518 s, shuffle 0.44 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1030 -> 763 s, shuffle 2.48 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 648 -> 499 s, shuffle 0.43 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,7 +7,7 @@ does not depend on the order of arrival or on how the input is split into runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +43,14 @@ def _standing(rows: DataFrame, visits: DataFrame) -> DataFrame:
     return joined.where("_replaced IS NULL OR version >= _replaced").select(*rows.columns)
 
 
+def _gained_sessions(rows: DataFrame, gap_seconds: float) -> DataFrame:
+    """The rows of sessions that hold a new row (``replaces`` is null), with their session's first and last time."""
+    formed = session_ids(rows, ["user_id"], "seen_at", gap_seconds, ["is_purchase", "id"])
+    session = Window.partitionBy("user_id", "session_start")
+    return formed.select("*", F.max("seen_at").over(session).alias("last_seen"),
+                         F.max(F.col("replaces").isNull()).over(session).alias("_gained")).where("_gained").drop("_gained")
+
+
 def session_join_stream(spark: SparkSession, views_source: str, views_schema: T.StructType, purchases_source: str,
                         purchases_schema: T.StructType, root: str, gap_seconds: float = 5.0) -> StreamingQuery:
     """Pair each user's views and purchases of one session, sessions formed over both feeds.
@@ -67,10 +75,7 @@ def session_join_stream(spark: SparkSession, views_source: str, views_schema: T.
         near = _standing(earlier.where((F.col("last_seen") >= plus_seconds(F.lit(first).cast("timestamp"), -gap_seconds))
                                        & (F.col("session_start") <= plus_seconds(F.lit(last).cast("timestamp"), gap_seconds))), earlier)
         rows = new.unionByName(near.select("user_id", "is_purchase", "id", "seen_at", "value", F.col("session_start").alias("replaces")))
-        formed = session_ids(rows, ["user_id"], "seen_at", gap_seconds, ["is_purchase", "id"])
-        gained = formed.groupBy("user_id", "session_start").agg(
-            F.max("seen_at").alias("last_seen"), F.max(F.col("replaces").isNull()).alias("_gained")).where("_gained").drop("_gained")
-        visits = formed.join(gained, ["user_id", "session_start"]).withColumn("version", F.lit(batch_id).cast("bigint"))
+        visits = _gained_sessions(rows, gap_seconds).withColumn("version", F.lit(batch_id).cast("bigint"))
         ledger.write(visits.select(*VISIT_SCHEMA.fieldNames()), "visits", batch_id)
         written = ledger.read_batch("visits", batch_id, VISIT_SCHEMA)
         session = ["user_id", "session_start"]

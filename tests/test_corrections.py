@@ -44,6 +44,19 @@ def test_late_view_merges_two_sessions(spark, tmp_path):
     assert sizes == [[], [(1, 1), (2, 1)], [(1, 1), (2, 1)]]
 
 
+def test_only_sessions_with_new_rows_are_written(spark):
+    at = lambda s: dt.datetime(2025, 3, 1) + dt.timedelta(seconds=s)
+    rows = [(7, False, 1, at(0), None, at(0)), (7, True, 1, at(5), 50, None), (7, True, 1, at(5), 50, None),  # a row that came twice
+            (7, False, 2, at(20), None, at(20)), (8, True, 2, at(4), None, None)]
+    df = spark.createDataFrame(rows, "user_id bigint, is_purchase boolean, id bigint, seen_at timestamp, value bigint, replaces timestamp")
+    visits = corrections._gained_sessions(df, 5.0)
+    got = sorted((r.user_id, r.is_purchase, r.id, r.session_start, r.last_seen) for r in visits.collect())
+    assert got == [(7, False, 1, at(0), at(5)), (7, True, 1, at(0), at(5)), (7, True, 1, at(0), at(5)), (8, True, 2, at(4), at(4))]
+    assert not corrections._gained_sessions(df.limit(0), 5.0).count()
+    # Sessions are formed once: no join of the rows with a second copy of them.
+    assert visits._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") <= 1
+
+
 def test_tick_values_over_runs(spark, data_dir):
     root = over_runs(spark, data_dir, [("rate_ticks", "tick_id"), ("currency_orders", "order_id")],
                      lambda spark, t, ts, o, os, job: corrections.order_tick_value_stream(spark, o, os, t, ts, job))
